@@ -1,0 +1,3 @@
+"""Index of the DuckDB reference SQL kept beside each report's code."""
+
+ORACLE_SQL: dict[str, str] = {}
