@@ -1,0 +1,46 @@
+"""Text helpers for the DuckDB reference SQL kept beside the reports.
+
+DuckDB turns decimal division and ``avg`` into doubles, so the reference
+SQL rounds ratios with integer arithmetic on values scaled to whole units,
+exactly as ``measures.round_ratio`` does in Spark.
+"""
+
+from __future__ import annotations
+
+
+def ratio(num: str, den: str, places: int = 2) -> str:
+    """SQL for ``num / den`` rounded once, half away from zero; NULL when den is 0 or NULL."""
+    n = f"CAST(({num}) * 10000 AS HUGEINT)"
+    d = f"CAST(({den}) * 10000 AS HUGEINT)"
+    unit = f"{10 ** -places:.{places}f}"
+    return (f"(CASE WHEN {d} <> 0 THEN CAST(CAST(sign({n}) * sign({d}) * "
+            f"((abs({n}) * {2 * 10 ** places} + abs({d})) // (2 * abs({d}))) AS DECIMAL(38,0)) * {unit} "
+            f"AS DECIMAL(38,{places})) END)")
+
+
+def mean(col: str, places: int = 2) -> str:
+    """SQL for the exact mean of the non-NULL values of ``col`` (aggregate)."""
+    return ratio(f"SUM({col})", f"COUNT({col})", places)
+
+
+def percent(part: str, whole: str, places: int = 2) -> str:
+    return ratio(f"({part}) * 100", whole, places)
+
+
+def plain_decimal(col: str, precision: int, scale: int) -> str:
+    """SQL for trimmed plain decimal text rounded to ``scale`` places, else NULL."""
+    return (f"(CASE WHEN regexp_full_match(trim({col}), '[+-]?[0-9]+([.][0-9]+)?') "
+            f"THEN TRY_CAST(trim({col}) AS DECIMAL({precision},{scale})) END)")
+
+
+def whole_number(col: str) -> str:
+    return f"TRY_CAST({plain_decimal(col, 38, 0)} AS BIGINT)"
+
+
+def slash_date(col: str) -> str:
+    return (f"(CASE WHEN regexp_full_match(trim({col}), '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') "
+            f"THEN CAST(try_strptime(trim({col}), '%m/%d/%Y') AS DATE) END)")
+
+
+def slug(col: str) -> str:
+    return f"upper(replace({col}, ' ', '_'))"

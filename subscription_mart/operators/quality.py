@@ -14,7 +14,7 @@ from subscription_mart.functions.parse import slash_date, whole_number
 from subscription_mart.operators.clean import profit_amount, sales_amount
 from subscription_mart.operators.lookups import DEFAULT_BROADCAST_ROWS, sized_lookup
 from subscription_mart.operators.model import fact_weight
-from subscription_mart.schemas import SALES_FEED_COLUMNS
+from subscription_mart.schemas import SALES_FEED_COLUMNS, SUBSCRIBER_FEED_COLUMNS
 
 
 def dedup_order_lines(raw_sales: DataFrame) -> DataFrame:
@@ -134,3 +134,59 @@ def fact_fanout_report(clean_sales: DataFrame, fact_revenue: DataFrame, dim_geog
         F.coalesce(F.col("fact_rows"), F.lit(0)).cast("bigint").alias("fact_rows"),
         F.coalesce(F.col("fanned_source_rows"), F.lit(0)).cast("bigint").alias("fanned_source_rows"),
         (F.coalesce(F.col("fact_rows"), F.lit(0)) - F.col("source_rows")).cast("bigint").alias("extra_rows"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+def _sql_quality() -> dict[str, str]:
+    from subscription_mart.functions.duckdb_sql import plain_decimal, slash_date, whole_number
+    from subscription_mart.operators.model import CHURN_STAR_SQL, SALES_STAR_SQL
+    feed = ", ".join(SALES_FEED_COLUMNS)
+    both = SALES_STAR_SQL + ", " + CHURN_STAR_SQL[len("WITH "):]
+    checks = {
+        "order_date": f"{slash_date('order_date')} IS NULL",
+        "sales": f"{plain_decimal('sales', 10, 2)} IS NULL",
+        "profit": f"{plain_decimal('profit', 10, 2)} IS NULL",
+        "quantity": f"{whole_number('quantity')} IS NULL",
+        "customer_id": "coalesce(trim(customer_id), '') = ''",
+    }
+    reasons = "concat_ws(',', " + ", ".join(
+        f"CASE WHEN {checks[r]} THEN '{r}' END" for r in QUARANTINE_REASONS) + ")"
+    return {
+        "dedup_order_lines": f"""
+SELECT {feed}, MIN(landed_at) AS first_landed_at,
+  arg_min(source_file, (landed_at, source_file)) AS first_source_file, COUNT(*) AS copies
+FROM order_lines GROUP BY ALL""",
+        "quarantine_sales_rows": f"""
+SELECT row_id, source_file, landed_at, order_date, sales, profit, quantity, customer_id, reasons
+FROM (SELECT *, {reasons} AS reasons FROM order_lines) r WHERE reasons <> ''""",
+        "geography_key_collisions": SALES_STAR_SQL + """
+SELECT geography_key, COUNT(*) AS variant_count,
+  list_sort(list(DISTINCT subregion) FILTER (WHERE subregion IS NOT NULL)) AS subregions
+FROM dim_geography WHERE geography_key IS NOT NULL GROUP BY geography_key HAVING COUNT(*) > 1""",
+        "product_key_collisions": SALES_STAR_SQL + """
+SELECT product_key, COUNT(*) AS variant_count,
+  list_sort(list(DISTINCT product_name) FILTER (WHERE product_name IS NOT NULL)) AS product_names
+FROM dim_product WHERE product_key IS NOT NULL GROUP BY product_key HAVING COUNT(*) > 1""",
+        "fact_fanout_report": both + """
+SELECT 'fact_revenue' AS table_name, (SELECT COUNT(*) FROM clean_sales) AS source_rows,
+  (SELECT COUNT(*) FROM fact_revenue) AS fact_rows,
+  (SELECT COUNT(*) FROM clean_sales c WHERE (SELECT COUNT(*) FROM dim_geography g WHERE g.country = c.country
+     AND g.city = c.city AND g.region = c.region) > 1) AS fanned_source_rows,
+  (SELECT COUNT(*) FROM fact_revenue) - (SELECT COUNT(*) FROM clean_sales) AS extra_rows
+UNION ALL
+SELECT 'fact_churn', (SELECT COUNT(*) FROM clean_subscribers), (SELECT COUNT(*) FROM fact_churn),
+  (SELECT coalesce(SUM(n), 0) FROM (SELECT COUNT(*) AS n FROM clean_subscribers GROUP BY customer_id
+     HAVING COUNT(*) > 1) r),
+  (SELECT COUNT(*) FROM fact_churn) - (SELECT COUNT(*) FROM clean_subscribers)""",
+        "subscriber_upsert": f"""
+SELECT trim(customerid) AS customer_id, {", ".join(c for c in SUBSCRIBER_FEED_COLUMNS[1:])}, source_file, landed_at
+FROM (SELECT *, row_number() OVER (PARTITION BY trim(customerid) ORDER BY landed_at DESC, source_file DESC,
+        {", ".join(c + " DESC NULLS LAST" for c in SUBSCRIBER_FEED_COLUMNS[1:])}) AS rn
+      FROM subscriber_snapshot WHERE coalesce(trim(customerid), '') <> '') r
+WHERE rn = 1""",
+    }
+
+
+# DuckDB SQL stating what each data-quality job returns.
+QUALITY_SQL = _sql_quality()

@@ -1,3 +1,28 @@
-"""Index of the DuckDB reference SQL kept beside each report's code."""
+"""Index of the DuckDB reference SQL kept beside each report's code.
 
-ORACLE_SQL: dict[str, str] = {}
+Each statement runs over the landed tables registered as views named
+``order_lines``, ``subscriber_snapshot`` and ``landing_lines`` and states
+what the report returns.  Reports without a fixed answer (samples,
+sketches, models) and tables carrying load times or generated keys have
+no entry; their tests check laws instead.
+"""
+
+from subscription_mart.operators.kpi import KPI_REPORTS_SQL
+from subscription_mart.operators.profile import PROFILE_SQL
+from subscription_mart.operators.quality import QUALITY_SQL
+from subscription_mart.operators.reconcile import RECONCILE_SQL
+from subscription_mart.operators.scorecards import SCORECARDS_SQL
+from subscription_mart.sources.landing import LANDING_SQL
+from subscription_mart.streaming.high_loss_alerts import STREAMING_HIGH_LOSS_ALERTS_SQL
+from subscription_mart.streaming.monthly_revenue import STREAMING_MONTHLY_REVENUE_SQL
+
+ORACLE_SQL: dict[str, str] = {
+    **KPI_REPORTS_SQL,
+    **PROFILE_SQL,
+    **QUALITY_SQL,
+    **RECONCILE_SQL,
+    **SCORECARDS_SQL,
+    **LANDING_SQL,
+    "streaming_monthly_revenue": STREAMING_MONTHLY_REVENUE_SQL,
+    "streaming_high_loss_alerts": STREAMING_HIGH_LOSS_ALERTS_SQL,
+}

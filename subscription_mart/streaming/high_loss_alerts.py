@@ -71,3 +71,19 @@ def start_high_loss_alerts(lines_stream: DataFrame, target: str, checkpoint: str
     elif available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
+
+
+def _sql_alerts() -> str:
+    from subscription_mart.functions.duckdb_sql import plain_decimal
+    sales, profit = plain_decimal("sales", 10, 2), plain_decimal("profit", 10, 2)
+    return f"""
+SELECT row_id, order_id, customer_id, sales_amount, profit_amount, landed_at AS first_landed_at
+FROM (SELECT row_id, order_id, trim(customer_id) AS customer_id, {sales} AS sales_amount, {profit} AS profit_amount,
+        landed_at, row_number() OVER (PARTITION BY row_id ORDER BY landed_at, source_file) AS rn
+      FROM order_lines
+      WHERE NOT coalesce({sales} = 0, false) AND {profit} < -1000) a
+WHERE rn = 1"""
+
+
+# DuckDB SQL for the alert table after the whole sales table has streamed.
+STREAMING_HIGH_LOSS_ALERTS_SQL = _sql_alerts()

@@ -1,0 +1,26 @@
+"""Every report with reference SQL returns exactly what the SQL states."""
+
+from __future__ import annotations
+
+import pytest
+
+from conftest import data_dir, duck_for
+from subscription_mart.plans import jobs
+from subscription_mart.reference_sql import ORACLE_SQL
+from support import assert_same_rows
+
+DATA_SETS = ["sf0.01", "odd"]
+
+
+@pytest.fixture(scope="module")
+def duck():
+    return {name: duck_for(data_dir(name)) for name in DATA_SETS}
+
+
+@pytest.mark.parametrize("data_set", DATA_SETS)
+@pytest.mark.parametrize("report", sorted(ORACLE_SQL))
+def test_report_matches_reference_sql(spark, duck, report, data_set):
+    result = getattr(jobs, report)(spark, data_dir(data_set))
+    expected = duck[data_set].sql(ORACLE_SQL[report])
+    assert result.columns == expected.columns
+    assert_same_rows(result.collect(), expected.fetchall())
