@@ -42,9 +42,16 @@ def is_plain_decimal(text: Column | str) -> Column:
 
 
 def slash_date(text: Column | str) -> Column:
-    """Trimmed month/day/year text as a date; impossible dates are NULL."""
+    """Trimmed month/day/year text as a date; impossible dates are NULL.
+
+    The validated parts are reordered to year-month-day, which Spark casts
+    to a date without a pattern formatter (same result as the pattern
+    ``M/d/yyyy``, at a fraction of the cost per row).
+    """
     t = F.trim(_col(text))
-    return F.when(t.rlike(SLASH_DATE_PATTERN), F.try_to_date(t, SLASH_DATE_FORMAT))
+    parts = F.split(t, "/")
+    iso = F.concat_ws("-", parts[2], parts[0], parts[1])
+    return F.when(t.rlike(SLASH_DATE_PATTERN), iso.try_cast(T.DateType()))
 
 
 def blank_to_null(text: Column | str) -> Column:

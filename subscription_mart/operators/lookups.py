@@ -2,10 +2,11 @@
 
 A dimension built with ``distinct`` over a large table looks as large as
 that table to the planner, so Spark would shuffle the fact to join it.  A
-lookup is therefore materialised once into the shared checkpoint folder
-(which also cuts its lineage), counted, and marked for broadcast only when
-it is within a row bound.  Beyond the bound the join stays a shuffle join,
-where adaptive execution splits skewed keys.
+lookup is therefore written once as a table in the shared checkpoint folder
+(which also cuts its lineage and survives the loss of an executor), counted
+from the stored files, and marked for broadcast only when it is within a
+row bound.  Beyond the bound the join stays a shuffle join, where adaptive
+execution splits skewed keys.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from subscription_mart.session import checkpoint_dir
+from subscription_mart.session import work_path
 
 # Lookups up to this many rows are broadcast to every task.
 DEFAULT_BROADCAST_ROWS = 200_000
@@ -21,8 +22,9 @@ DEFAULT_BROADCAST_ROWS = 200_000
 
 def sized_lookup(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """``df`` materialised once, with a broadcast hint when it has at most ``max_rows`` rows."""
-    checkpoint_dir(df.sparkSession)
-    stored = df.checkpoint(eager=True)
+    path = work_path(df.sparkSession, "lookups/table")
+    df.write.parquet(path)
+    stored = df.sparkSession.read.parquet(path)
     if stored.count() <= max_rows:
         return F.broadcast(stored)
     return stored

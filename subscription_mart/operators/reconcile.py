@@ -49,9 +49,9 @@ def gold_row_counts(dim_customer: DataFrame, dim_product: DataFrame, dim_geograp
 def churn_distribution(clean_subscribers: DataFrame) -> DataFrame:
     """Rows per normalised churn flag and their share of all clean rows."""
     counts = clean_subscribers.groupBy("churn_flag").agg(F.count(F.lit(1)).alias("customer_count"))
-    total = F.sum("customer_count").over(Window.partitionBy())
+    counts = counts.withColumn("all_rows", F.sum("customer_count").over(Window.partitionBy()))
     return counts.select("churn_flag", "customer_count",
-                         percent_of("customer_count", total).alias("percentage"))
+                         percent_of("customer_count", "all_rows").alias("percentage"))
 
 
 def tier_category_sales(clean_sales: DataFrame) -> DataFrame:

@@ -110,10 +110,10 @@ def revenue_split(fact_revenue: DataFrame, dim_geography: DataFrame, dim_product
                 .agg(exact_sum("sales_amount").alias("revenue"))
                 .select(F.lit("industry").alias("dimension"), "value", "revenue"))
     split = region.unionByName(category).unionByName(industry)
-    total = F.sum("revenue").over(Window.partitionBy("dimension"))
+    split = split.withColumn("dimension_revenue", F.sum("revenue").over(Window.partitionBy("dimension")))
     return split.select(
         "dimension", "value", F.col("revenue").cast("decimal(38,2)").alias("revenue"),
-        percent_of("revenue", total).alias("share_pct"),
+        percent_of("revenue", "dimension_revenue").alias("share_pct"),
     ).orderBy("dimension", F.col("revenue").desc_nulls_first())
 
 

@@ -9,6 +9,7 @@ one row per text line.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 ORDER_LINES = "order_lines"
 SUBSCRIBER_SNAPSHOT = "subscriber_snapshot"
@@ -20,7 +21,19 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, name))
+    """A landed table, spread over the session's cores when it has fewer splits than cores.
+
+    Cleaning does its parsing per row; an input stored as one or two
+    Parquet row groups would otherwise be parsed by one task.  Large inputs
+    already have more splits than cores and are read as they are.
+    """
+    df = spark.read.parquet(table_path(data_dir, name))
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        # Hashing the row position spreads rows evenly without the sort a
+        # round-robin exchange needs to stay deterministic on retry.
+        df = df.repartition(cores, F.monotonically_increasing_id())
+    return df
 
 
 def read_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
