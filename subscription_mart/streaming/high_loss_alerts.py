@@ -36,11 +36,28 @@ def high_loss_lines(lines: DataFrame) -> DataFrame:
         "landed_at", "source_file")
 
 
+def _earliest(rows: pd.DataFrame) -> pd.DataFrame:
+    return rows.sort_values(["landed_at", "source_file"], kind="mergesort").head(1)
+
+
 def _alert_once(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(batches), ignore_index=True)
-    if state.exists or rows.empty:
+    """Emit the earliest row of a row id the first time it is seen.
+
+    The rows of one id arrive in Arrow-sized chunks; only the earliest row
+    so far is kept, so memory stays bounded however many copies arrive.
+    """
+    if state.exists:
+        for _ in batches:
+            pass
+        return
+    first = None
+    for chunk in batches:
+        if chunk.empty:
+            continue
+        candidate = _earliest(chunk)
+        first = candidate if first is None else _earliest(pd.concat([first, candidate], ignore_index=True))
+    if first is None:
         return
-    first = rows.sort_values(["landed_at", "source_file"], kind="mergesort").head(1)
     state.update((True,))
     yield first[["row_id", "order_id", "customer_id", "sales_amount", "profit_amount", "landed_at"]].rename(
         columns={"landed_at": "first_landed_at"})

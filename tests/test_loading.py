@@ -117,3 +117,20 @@ def test_landed_files_round_trip(spark, scratch):
     got = csv_lines.read_landed_files(spark, scratch).collect()
     expected = [(name, i + 1, line) for name, lines in files.items() for i, line in enumerate(lines)]
     assert sorted(tuple(r) for r in got) == sorted(expected)
+
+
+def test_bulk_csv_reader_matches_line_parser(spark, scratch):
+    from subscription_mart.sources import csv_files
+    header = ",".join(SALES_FEED_COLUMNS)
+    files = {"sales_feed_1.csv": [header, '1,"a,b",,"q ""x"""', "2," + ",".join(["v"] * 20)],
+             "sales_feed_2.csv": [header], "notes.csv": ["x"]}
+    write_files(scratch, files)
+    bulk = csv_files.read_sales_csv(spark, scratch)
+    lines = csv_lines.read_landed_files(spark, scratch)
+    parsed = csv_lines.parse_sales_records(lines).drop("source_line")
+    assert_same_rows(bulk.collect(), parsed.collect())
+    manifest = {r.file_name: tuple(r)[1:] for r in csv_files.file_manifest(spark, scratch).collect()}
+    size = sum(len(line.encode()) + 1 for line in files["sales_feed_1.csv"])
+    assert manifest["sales_feed_1.csv"] == ("sales", size, 3, 2)
+    assert manifest["sales_feed_2.csv"][2:] == (1, 0)
+    assert manifest["notes.csv"][0] is None
