@@ -1,0 +1,29 @@
+"""Silver and gold tables equal the reference SQL's tables, load times and generated keys aside."""
+
+from __future__ import annotations
+
+import pytest
+
+from conftest import data_dir, duck_for
+from subscription_mart.operators.model import CHURN_STAR_SQL, SALES_STAR_SQL
+from subscription_mart.plans import jobs
+from support import assert_same_rows
+
+GENERATED = {"silver_loaded_at", "gold_loaded_at", "revenue_key", "churn_key"}
+TABLES = [
+    ("clean_sales", SALES_STAR_SQL), ("dim_product", SALES_STAR_SQL), ("dim_geography", SALES_STAR_SQL),
+    ("dim_date", SALES_STAR_SQL), ("fact_revenue", SALES_STAR_SQL),
+    ("clean_subscribers", CHURN_STAR_SQL), ("dim_customer", CHURN_STAR_SQL), ("fact_churn", CHURN_STAR_SQL),
+]
+
+
+@pytest.mark.parametrize("data_set", ["sf0.01", "odd"])
+@pytest.mark.parametrize("table,star", TABLES, ids=[t for t, _ in TABLES])
+def test_table_matches_reference_sql(spark, table, star, data_set):
+    result = getattr(jobs, table)(spark, data_dir(data_set))
+    columns = [c for c in result.columns if c not in GENERATED]
+    expected = duck_for(data_dir(data_set)).sql(star + f"SELECT {', '.join(columns)} FROM {table}")
+    assert_same_rows(result.select(*columns).collect(), expected.fetchall())
+    keys = [c for c in ("revenue_key", "churn_key") if c in result.columns]
+    for key in keys:
+        assert result.select(key).distinct().count() == result.count()
