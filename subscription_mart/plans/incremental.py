@@ -3,15 +3,17 @@
 Each run picks up only files not loaded by an earlier run, parses them by
 the CSV rules of the bulk load and appends their records.  This is a
 Structured Streaming file source with an ``availableNow`` trigger: the
-checkpoint records every file name already read, and the Parquet sink's
-commit log makes a batch visible exactly once, so a run stopped at any
-point and restarted neither loses nor repeats a record, and a run with no
-new file adds nothing.  A file is known by its name: a rewritten file
-under a known name is not read again, a copy under a new name is.
-
-Each landed file is read whole by one task so that its lines keep their
-numbers (``source_line``); landed feed files are bounded by the size the
-exporting system writes.
+checkpoint records every file already read, so a known name is never read
+again (a copy under a new name is), and a run with no new file adds
+nothing.
+
+Every micro-batch writes its records to its own folder, ``batch=<id>``,
+replacing that folder.  A run stopped after writing but before committing
+the batch replays it under the same id with the same files, so the folder
+is rewritten, not duplicated: no record is lost or repeated.
+
+Files are read split-parallel and their lines numbered without reading
+any file whole (``sources.csv_lines.number_lines``).
 """
 
 from __future__ import annotations
@@ -19,15 +21,17 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from subscription_mart.schemas import (
     SALES_FEED_COLUMNS,
     SALES_FILE_PREFIX,
     SUBSCRIBER_FEED_COLUMNS,
     SUBSCRIBER_FILE_PREFIX,
+    text_schema,
 )
-from subscription_mart.sources.csv_lines import parse_records, text_to_lines
+from subscription_mart.session import path_exists
+from subscription_mart.sources.csv_lines import file_lines, number_lines, parse_records
 
 
 @dataclass(frozen=True)
@@ -41,23 +45,36 @@ SALES_FEED = Feed("sales", SALES_FILE_PREFIX, SALES_FEED_COLUMNS)
 SUBSCRIBER_FEED = Feed("subscribers", SUBSCRIBER_FILE_PREFIX, SUBSCRIBER_FEED_COLUMNS)
 
 
-def landed_records_stream(spark: SparkSession, landing_dir: str, feed: Feed) -> DataFrame:
-    """Records of the feed's CSV files in ``landing_dir`` as a stream."""
-    files = (spark.readStream.format("text").option("wholetext", True)
-             .load(f"{landing_dir.rstrip('/')}/{feed.file_prefix}*.csv")
-             .select(F.col("_metadata.file_name").alias("file_name"), "value"))
-    return parse_records(text_to_lines(files), feed.columns)
+def landed_lines_stream(spark: SparkSession, landing_dir: str, feed: Feed,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """Lines of the feed's CSV files in ``landing_dir`` as a stream."""
+    reader = spark.readStream.format("text")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return file_lines(reader.load(f"{landing_dir.rstrip('/')}/{feed.file_prefix}*.csv"))
+
+
+def read_bronze(spark: SparkSession, target: str, feed: Feed) -> DataFrame:
+    """The bronze table written by ``load_new_files`` (empty if nothing was loaded yet)."""
+    schema = text_schema(feed.columns).add("source_file", T.StringType()).add("source_line", T.LongType())
+    if not path_exists(spark, target):
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(target).select(*schema.fieldNames())
 
 
 def load_new_files(spark: SparkSession, landing_dir: str, target: str, checkpoint: str,
-                   feed: Feed = SALES_FEED) -> DataFrame:
+                   feed: Feed = SALES_FEED, max_files_per_trigger: int | None = None) -> DataFrame:
     """Append the feed's files not yet loaded to the bronze table at ``target``; return the table."""
-    records = landed_records_stream(spark, landing_dir, feed)
-    query = (records.writeStream.format("parquet")
-             .outputMode("append").option("path", target).option("checkpointLocation", checkpoint)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        records = parse_records(number_lines(batch), feed.columns)
+        records.write.mode("overwrite").parquet(f"{target.rstrip('/')}/batch={batch_id:012d}")
+
+    query = (landed_lines_stream(spark, landing_dir, feed, max_files_per_trigger).writeStream
+             .foreachBatch(write_batch).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return spark.read.schema(records.schema).parquet(target)
+    return read_bronze(spark, target, feed)
 
 
 def load_new_landed_files(spark: SparkSession, landing_dir: str, bronze_root: str,

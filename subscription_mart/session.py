@@ -61,3 +61,10 @@ def work_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the checkpoint folder for one run's tables."""
     root = checkpoint_dir(spark).rstrip("/")
     return f"{root}/subscription-mart/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (any Hadoop-supported store)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)

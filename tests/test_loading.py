@@ -134,3 +134,26 @@ def test_bulk_csv_reader_matches_line_parser(spark, scratch):
     assert manifest["sales_feed_1.csv"] == ("sales", size, 3, 2)
     assert manifest["sales_feed_2.csv"][2:] == (1, 0)
     assert manifest["notes.csv"][0] is None
+
+
+def test_lines_keep_numbers_across_many_splits(spark, scratch):
+    header = ",".join(SALES_FEED_COLUMNS)
+    big = [header] + [f"{i},ORD-{i},1/{1 + i % 28}/2021" + "," * (i % 5) for i in range(1, 800)]
+    write_files(f"{scratch}/landing", {"sales_feed_big.csv": big, "sales_feed_small.csv": [header, "1,a"]})
+    previous = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    try:
+        lines = csv_lines.read_landed_files(spark, f"{scratch}/landing")
+        assert spark.read.text(f"{scratch}/landing").rdd.getNumPartitions() > 5
+        got = sorted((r.file_name, r.line_number, r.line) for r in lines.collect())
+        loaded = load_new_files(spark, f"{scratch}/landing", f"{scratch}/bronze", f"{scratch}/ckpt", SALES_FEED)
+        loaded_rows = sorted((r.source_file, r.source_line, r.row_id) for r in loaded.collect())
+    finally:
+        for key, value in previous.items():
+            spark.conf.set(key, value)
+    expected = sorted([("sales_feed_big.csv", i + 1, line) for i, line in enumerate(big)]
+                      + [("sales_feed_small.csv", 1, header), ("sales_feed_small.csv", 2, "1,a")])
+    assert got == expected
+    assert loaded_rows == sorted([("sales_feed_big.csv", i + 1, str(i)) for i in range(1, 800)]
+                                 + [("sales_feed_small.csv", 2, "1")])
