@@ -16,7 +16,7 @@ from subscription_mart.sources.landing import LANDING_SQL
 from subscription_mart.streaming.high_loss_alerts import STREAMING_HIGH_LOSS_ALERTS_SQL
 from subscription_mart.streaming.monthly_revenue import STREAMING_MONTHLY_REVENUE_SQL
 
-ORACLE_SQL: dict[str, str] = {
+REFERENCE_SQL: dict[str, str] = {
     **KPI_REPORTS_SQL,
     **PROFILE_SQL,
     **QUALITY_SQL,

@@ -6,7 +6,7 @@ import pytest
 
 from conftest import data_dir, duck_for
 from subscription_mart.plans import jobs
-from subscription_mart.reference_sql import ORACLE_SQL
+from subscription_mart.reference_sql import REFERENCE_SQL
 from support import assert_same_rows
 
 DATA_SETS = ["sf0.01", "odd"]
@@ -18,9 +18,9 @@ def duck():
 
 
 @pytest.mark.parametrize("data_set", DATA_SETS)
-@pytest.mark.parametrize("report", sorted(ORACLE_SQL))
+@pytest.mark.parametrize("report", sorted(REFERENCE_SQL))
 def test_report_matches_reference_sql(spark, duck, report, data_set):
     result = getattr(jobs, report)(spark, data_dir(data_set))
-    expected = duck[data_set].sql(ORACLE_SQL[report])
+    expected = duck[data_set].sql(REFERENCE_SQL[report])
     assert result.columns == expected.columns
     assert_same_rows(result.collect(), expected.fetchall())
