@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from subscription_mart.functions.measures import percent_of
 from subscription_mart.functions.parse import slash_date, whole_number
 from subscription_mart.operators.clean import profit_amount, sales_amount
 from subscription_mart.operators.lookups import DEFAULT_BROADCAST_ROWS, sized_lookup
@@ -136,10 +137,35 @@ def fact_fanout_report(clean_sales: DataFrame, fact_revenue: DataFrame, dim_geog
         (F.coalesce(F.col("fact_rows"), F.lit(0)) - F.col("source_rows")).cast("bigint").alias("extra_rows"))
 
 
+
+# Days between order date and landing from which a line counts as late.
+LATE_AFTER_DAYS = 30
+
+
+def late_landing_lines(raw_sales: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
+    """Per landing month: lines landed, lines with a valid order date, late lines and the longest lag.
+
+    A line is late when it lands ``late_after_days`` or more days after its
+    order date.  Late lines restate months already reported, so this shows
+    how far back a monthly refresh has to reach.
+    """
+    order_date = slash_date(F.col("order_date"))
+    lag = F.datediff(F.to_date("landed_at"), order_date)
+    grouped = raw_sales.groupBy(F.year("landed_at").alias("landing_year"),
+                                F.month("landed_at").alias("landing_month")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count(order_date).alias("dated_lines"),
+        F.count_if(lag >= late_after_days).alias("late_lines"),
+        F.max(lag).alias("max_lag_days"))
+    return grouped.select(
+        "landing_year", "landing_month", "lines", "dated_lines", "late_lines",
+        percent_of("late_lines", "dated_lines").alias("late_pct"),
+        F.col("max_lag_days").cast("int")).orderBy("landing_year", "landing_month")
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 def _sql_quality() -> dict[str, str]:
-    from subscription_mart.functions.duckdb_sql import plain_decimal, slash_date, whole_number
+    from subscription_mart.functions.duckdb_sql import percent, plain_decimal, slash_date, whole_number
     from subscription_mart.operators.model import CHURN_STAR_SQL, SALES_STAR_SQL
     feed = ", ".join(SALES_FEED_COLUMNS)
     both = SALES_STAR_SQL + ", " + CHURN_STAR_SQL[len("WITH "):]
@@ -152,7 +178,18 @@ def _sql_quality() -> dict[str, str]:
     }
     reasons = "concat_ws(',', " + ", ".join(
         f"CASE WHEN {checks[r]} THEN '{r}' END" for r in QUARANTINE_REASONS) + ")"
+    date = slash_date("order_date")
+    late = f"""
+SELECT landing_year, landing_month, lines, dated_lines, late_lines, {percent('late_lines', 'dated_lines')} AS late_pct,
+  max_lag_days
+FROM (SELECT CAST(year(landed_at) AS INT) AS landing_year, CAST(month(landed_at) AS INT) AS landing_month,
+        COUNT(*) AS lines, COUNT({date}) AS dated_lines,
+        COUNT(*) FILTER (WHERE date_diff('day', {date}, CAST(landed_at AS DATE)) >= 30) AS late_lines,
+        CAST(MAX(date_diff('day', {date}, CAST(landed_at AS DATE))) AS INT) AS max_lag_days
+      FROM order_lines GROUP BY 1, 2) g
+ORDER BY landing_year, landing_month"""
     return {
+        "late_landing_lines": late,
         "dedup_order_lines": f"""
 SELECT {feed}, MIN(landed_at) AS first_landed_at,
   arg_min(source_file, (landed_at, source_file)) AS first_source_file, COUNT(*) AS copies

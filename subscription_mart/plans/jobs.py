@@ -122,6 +122,10 @@ def subscriber_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_subscribers(read_subscriber_snapshot(spark, data_dir), work_path(spark, "silver/subscribers_current"))
 
 
+def late_landing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.late_landing_lines(read_order_lines(spark, data_dir))
+
+
 def geography_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.geography_key_collisions(_sales(spark, data_dir).dim_geography)
 
@@ -272,6 +276,14 @@ def ltv_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpi.ltv_by_segment(c.fact_churn_compact, c.dim_customer)
 
 
+def customer_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    return kpi.customer_concentration(_sales(spark, data_dir).fact_revenue)
+
+
+def discount_band_margin(spark: SparkSession, data_dir: str) -> DataFrame:
+    return kpi.discount_band_margin(_sales(spark, data_dir).fact_revenue)
+
+
 # ------------------------------------------------------------------ scorecards
 
 def scorecard_executive(spark: SparkSession, data_dir: str) -> DataFrame:
