@@ -12,6 +12,11 @@ from pyspark.sql import functions as F
 from subscription_mart.functions.parse import is_plain_decimal, whole_number
 
 
+def raw_preview(raw: DataFrame, n: int = 5) -> DataFrame:
+    """Any ``n`` rows of a raw table, as stored (a quick look after a load)."""
+    return raw.limit(n)
+
+
 def null_counts(raw: DataFrame, counted: dict[str, str]) -> DataFrame:
     """One row: ``total_rows`` and, per output name, the NULLs of a raw column."""
     return raw.agg(

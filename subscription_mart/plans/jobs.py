@@ -29,6 +29,7 @@ from subscription_mart.sources.tables import (
     read_order_lines,
     read_subscriber_snapshot,
     stream_table,
+    table_path,
 )
 from subscription_mart.streaming import high_loss_alerts, monthly_revenue
 
@@ -65,7 +66,7 @@ def landing_file_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Any five raw sales rows, as stored."""
-    return read_order_lines(spark, data_dir).limit(5)
+    return profile.raw_preview(spark.read.parquet(table_path(data_dir, ORDER_LINES)))
 
 
 def bronze_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
