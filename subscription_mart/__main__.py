@@ -34,7 +34,7 @@ def main() -> None:
     spark = build_session()
     result = getattr(jobs, args.job)(spark, args.data_dir)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("errorifexists").parquet(args.out)
     else:
         result.show(args.show, truncate=False)
 

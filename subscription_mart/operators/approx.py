@@ -37,7 +37,7 @@ def approx_unique_customers_monthly(fact_revenue: DataFrame) -> DataFrame:
 def approx_revenue_by_region(fact_revenue: DataFrame, dim_geography: DataFrame,
                              lookup_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Exact revenue and estimated distinct orders and customers per region and subregion."""
-    geo = sized_lookup(dim_geography.select("geography_key", "region", "subregion"), lookup_rows)
+    geo = sized_lookup(dim_geography, lookup_rows).select("geography_key", "region", "subregion")
     grouped = fact_revenue.select("geography_key", "order_id", "customer_id", "sales_amount").join(
         geo, "geography_key").groupBy("region", "subregion").agg(
         exact_sum("sales_amount").alias("total_revenue"),

@@ -7,10 +7,15 @@ lookup is therefore written once as a table in the shared checkpoint folder
 from the stored files, and marked for broadcast only when it is within a
 row bound.  Beyond the bound the join stays a shuffle join, where adaptive
 execution splits skewed keys.
+
+A lookup already stored by this function is returned as it is, so a
+dimension shared by several joins of one job is written once.
 """
 
 from __future__ import annotations
 
+import weakref
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,12 +24,19 @@ from subscription_mart.session import work_path
 # Lookups up to this many rows are broadcast to every task.
 DEFAULT_BROADCAST_ROWS = 200_000
 
+_stored: weakref.WeakSet = weakref.WeakSet()
+
 
 def sized_lookup(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``df`` materialised once, with a broadcast hint when it has at most ``max_rows`` rows."""
+    """``df`` materialised once, with a broadcast hint when it has at most ``max_rows`` rows.
+
+    Select the columns a join needs from the result; the hint stays with it.
+    """
+    if df in _stored:
+        return df
     path = work_path(df.sparkSession, "lookups/table")
     df.write.parquet(path)
     stored = df.sparkSession.read.parquet(path)
-    if stored.count() <= max_rows:
-        return F.broadcast(stored)
-    return stored
+    result = F.broadcast(stored) if stored.count() <= max_rows else stored
+    _stored.add(result)
+    return result

@@ -52,7 +52,8 @@ def _churn_pipeline() -> Pipeline:
     ])
 
 
-def churn_model(clean_subscribers: DataFrame, seed: int = 42, model_path: str | None = None) -> ChurnModelResult:
+def churn_model(clean_subscribers: DataFrame, seed: int = 42, model_path: str | None = None,
+                overwrite_model: bool = False) -> ChurnModelResult:
     """Train on a seeded 80% of labelled rows, report held-out AUC, score every row.
 
     Rows whose churn flag is neither YES nor NO are scored but never
@@ -75,7 +76,8 @@ def churn_model(clean_subscribers: DataFrame, seed: int = 42, model_path: str |
     auc = BinaryClassificationEvaluator(rawPredictionCol="churn_probability", labelCol="label",
                                         metricName="areaUnderROC").evaluate(holdout)
     if model_path:
-        model.write().overwrite().save(model_path)
+        writer = model.write().overwrite() if overwrite_model else model.write()
+        writer.save(model_path)
     scores = scored.select(
         "customer_id", "churn_probability",
         (F.col("churn_probability") >= 0.5).cast("int").alias("predicted_churn"),

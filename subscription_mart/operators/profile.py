@@ -76,18 +76,17 @@ def date_format_sample(raw_sales: DataFrame, n: int = 10) -> DataFrame:
 
 
 def numeric_ranges(raw_sales: DataFrame) -> DataFrame:
-    """Minimum, maximum and mean of sales and profit parsed as whole numbers."""
-    sales = whole_number(F.col("sales"))
-    profit = whole_number(F.col("profit"))
-    parsed = raw_sales.select(sales.alias("s"), profit.alias("p"))
-
-    def mean(c: str):
-        return (F.sum(F.col(c).cast("decimal(38,0)")).cast("double") / F.count(c)).alias(f"avg_{'sales' if c == 's' else 'profit'}")
-
-    return parsed.agg(
-        F.min("s").alias("min_sales"), F.max("s").alias("max_sales"), mean("s"),
-        F.min("p").alias("min_profit"), F.max("p").alias("max_profit"), mean("p"),
-    )
+    """Minimum, maximum and mean of sales and profit parsed as whole numbers.
+
+    Means are of the rounded whole numbers, summed exactly before dividing.
+    """
+    parsed = raw_sales.select(whole_number(F.col("sales")).alias("sales"),
+                              whole_number(F.col("profit")).alias("profit"))
+    stats = []
+    for c in ("sales", "profit"):
+        mean = F.sum(F.col(c).cast("decimal(38,0)")).cast("double") / F.count(c)
+        stats += [F.min(c).alias(f"min_{c}"), F.max(c).alias(f"max_{c}"), mean.alias(f"avg_{c}")]
+    return parsed.agg(*stats)
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

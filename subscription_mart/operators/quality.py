@@ -16,6 +16,7 @@ from subscription_mart.operators.clean import profit_amount, sales_amount
 from subscription_mart.operators.lookups import DEFAULT_BROADCAST_ROWS, sized_lookup
 from subscription_mart.operators.model import fact_weight
 from subscription_mart.schemas import SALES_FEED_COLUMNS, SUBSCRIBER_FEED_COLUMNS
+from subscription_mart.sources.sinks import publish_table
 
 
 def dedup_order_lines(raw_sales: DataFrame) -> DataFrame:
@@ -69,14 +70,14 @@ def quarantine_sales_rows(raw_sales: DataFrame) -> DataFrame:
 def route_sales_rows(raw_sales: DataFrame, target: str) -> dict[str, DataFrame]:
     """Write quarantined and validated lines in one pass and check they add up.
 
-    Lines are written once, partitioned by ``route`` ('quarantine' or
-    'validated'), so the raw table is scanned a single time.  Returns the
+    Lines are published once as a new version of ``target``, partitioned
+    by ``route`` ('quarantine' or 'validated'), so the raw table is scanned
+    a single time.  Returns the
     two stored tables; raises if their rows do not add up to the input.
     """
     routed = quarantine_reasons(raw_sales).withColumn(
         "route", F.when(F.col("reasons") == "", F.lit("validated")).otherwise(F.lit("quarantine")))
-    routed.write.mode("overwrite").partitionBy("route").parquet(target)
-    stored = raw_sales.sparkSession.read.parquet(target)
+    stored = publish_table(routed, target, partition_by=["route"])
     counts = {r["route"]: r["n"] for r in stored.groupBy("route").agg(F.count(F.lit(1)).alias("n")).collect()}
     expected = raw_sales.count()
     if sum(counts.values()) != expected:

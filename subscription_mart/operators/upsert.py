@@ -4,22 +4,21 @@ Each run merges new extract rows into the stored current state: a matched
 id is updated when the new row landed later, a new id is inserted, and an
 older or repeated extract changes nothing.  The merge is one grouped
 aggregation over state plus new rows (latest row per id, map-side
-partial), written as a new version folder; the previous version stays
-intact until the new one is complete, so a stopped run loses nothing.
+partial), published as a new version of the state table; the previous
+version stays current until the new one is complete, so a stopped run
+loses nothing.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subscription_mart.functions.parse import blank_to_null
 from subscription_mart.schemas import SUBSCRIBER_FEED_COLUMNS
+from subscription_mart.sources.sinks import current_version, publish_table
 
 STATE_COLUMNS = ["customer_id", *SUBSCRIBER_FEED_COLUMNS[1:], "source_file", "landed_at"]
-_VERSION_PREFIX = "version="
 
 
 def subscriber_updates(raw_subscribers: DataFrame) -> DataFrame:
@@ -41,26 +40,6 @@ def latest_per_subscriber(rows: DataFrame) -> DataFrame:
     return latest.select("m.row.*")
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-
-def current_version(spark: SparkSession, state_path: str) -> str | None:
-    """Folder of the latest complete version of the state table, if any."""
-    fs, root = _fs(spark, state_path)
-    if not fs.exists(root):
-        return None
-    complete = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(_VERSION_PREFIX):
-            if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                complete.append(name)
-    return f"{state_path.rstrip('/')}/{max(complete)}" if complete else None
-
-
 def read_state(spark: SparkSession, state_path: str) -> DataFrame | None:
     version = current_version(spark, state_path)
     return spark.read.parquet(version) if version else None
@@ -72,9 +51,4 @@ def merge_subscribers(raw_subscribers: DataFrame, state_path: str) -> DataFrame:
     updates = subscriber_updates(raw_subscribers)
     state = read_state(spark, state_path)
     candidates = updates if state is None else state.select(*STATE_COLUMNS).unionByName(updates)
-    merged = latest_per_subscriber(candidates)
-    previous = current_version(spark, state_path)
-    number = int(previous.rsplit(_VERSION_PREFIX, 1)[1].split("-")[0]) + 1 if previous else 1
-    target = f"{state_path.rstrip('/')}/{_VERSION_PREFIX}{number:08d}-{uuid.uuid4().hex[:8]}"
-    merged.write.mode("errorifexists").parquet(target)
-    return spark.read.parquet(target)
+    return publish_table(latest_per_subscriber(candidates), state_path)

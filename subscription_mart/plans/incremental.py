@@ -7,10 +7,10 @@ checkpoint records every file already read, so a known name is never read
 again (a copy under a new name is), and a run with no new file adds
 nothing.
 
-Every micro-batch writes its records to its own folder, ``batch=<id>``,
-replacing that folder.  A run stopped after writing but before committing
-the batch replays it under the same id with the same files, so the folder
-is rewritten, not duplicated: no record is lost or repeated.
+Every micro-batch writes its records to its own folder, ``batch=<id>``.
+A run stopped before committing a batch replays it under the same id with
+the same files: a folder already complete is kept, a partly written one is
+rewritten, so no record is lost or repeated.
 
 Files are read split-parallel and their lines numbered without reading
 any file whole (``sources.csv_lines.number_lines``).
@@ -67,8 +67,12 @@ def load_new_files(spark: SparkSession, landing_dir: str, target: str, checkpoin
     """Append the feed's files not yet loaded to the bronze table at ``target``; return the table."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        folder = f"{target.rstrip('/')}/batch={batch_id:012d}"
+        if path_exists(spark, f"{folder}/_SUCCESS"):
+            return
+        # A replayed batch rewrites only what its own interrupted attempt left behind.
         records = parse_records(number_lines(batch), feed.columns)
-        records.write.mode("overwrite").parquet(f"{target.rstrip('/')}/batch={batch_id:012d}")
+        records.write.mode("overwrite").parquet(folder)
 
     query = (landed_lines_stream(spark, landing_dir, feed, max_files_per_trigger).writeStream
              .foreachBatch(write_batch).option("checkpointLocation", checkpoint)

@@ -22,7 +22,7 @@ from subscription_mart.plans.marts import (
 )
 from subscription_mart.session import work_path
 from subscription_mart.sources import csv_lines, landing
-from subscription_mart.sources.sinks import publish_table
+from subscription_mart.sources.sinks import publish_table, read_published
 from subscription_mart.sources.tables import (
     ORDER_LINES,
     read_landing_lines,
@@ -357,7 +357,7 @@ def streaming_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     query = monthly_revenue.start_monthly_revenue(
         stream_table(spark, data_dir, ORDER_LINES), f"{run}/table", f"{run}/checkpoint")
     query.awaitTermination()
-    return spark.read.parquet(f"{run}/table")
+    return read_published(spark, f"{run}/table")
 
 
 def streaming_high_loss_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

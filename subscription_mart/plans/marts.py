@@ -18,7 +18,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from subscription_mart.operators import clean, model
-from subscription_mart.operators.lookups import DEFAULT_BROADCAST_ROWS
+from subscription_mart.operators.lookups import DEFAULT_BROADCAST_ROWS, sized_lookup
 from subscription_mart.operators.reconcile import row_counts
 from subscription_mart.sources.sinks import publish_table
 
@@ -40,7 +40,8 @@ class SalesMart:
 
     @cached_property
     def dim_geography(self) -> DataFrame:
-        return model.dim_geography(self.clean_sales)
+        """Stored once (and marked for broadcast when small): the fact and reports join it."""
+        return sized_lookup(model.dim_geography(self.clean_sales), self.lookup_rows)
 
     @cached_property
     def dim_date(self) -> DataFrame:

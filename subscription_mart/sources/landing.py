@@ -49,10 +49,9 @@ def landing_manifest(lines: DataFrame) -> DataFrame:
 
 
 def _header_matches(fields: Column, count: Column, expected: list[str]) -> Column:
+    """The header has exactly the expected names, in order, spaces trimmed and case ignored."""
     same_names = reduce(lambda a, b: a & b, [
-        F.coalesce(F.lower(F.trim(fields[name_pos])) == expected[i], F.lit(False))
-        for i, name_pos in enumerate(f"c{j}" for j in range(len(expected)))
-    ])
+        F.coalesce(F.lower(F.trim(fields[f"c{i}"])) == name, F.lit(False)) for i, name in enumerate(expected)])
     return (count == len(expected)) & same_names
 
 

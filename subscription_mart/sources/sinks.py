@@ -1,18 +1,59 @@
-"""Publishing tables.
+"""Publishing tables as versions.
 
-A published table replaces its earlier version (drop-then-create has the
-same effect) and is read back, so later steps start from stored data with
-exact sizes instead of recomputing the lineage.
+A published table is a folder of versions, ``<table>/version=<stamp>``.
+Publishing writes a new version next to the earlier ones, and readers take
+the newest complete version (one whose write committed its ``_SUCCESS``
+marker).  A table is therefore replaced in one step: readers see the old
+version or the new one, never a half-written mix, and a publish that stops
+midway leaves the previous version current.  Nothing is deleted; keeping
+or removing old versions is a retention choice outside the jobs.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import time
+import uuid
 
+from pyspark.sql import DataFrame, SparkSession
 
-def publish_table(df: DataFrame, target: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as Parquet at ``target``, replacing what was there, and read it back."""
-    writer = df.write.mode("overwrite")
+VERSION_PREFIX = "version="
+
+
+def _hadoop(spark: SparkSession):
+    jvm = spark.sparkContext._jvm
+    return jvm.org.apache.hadoop.fs.Path, spark.sparkContext._jsc.hadoopConfiguration()
+
+
+def current_version(spark: SparkSession, table: str) -> str | None:
+    """Folder of the newest complete version of the table at ``table``, if any."""
+    path_class, conf = _hadoop(spark)
+    root = path_class(table)
+    fs = root.getFileSystem(conf)
+    if not fs.exists(root):
+        return None
+    complete = [status.getPath().getName() for status in fs.listStatus(root)
+                if status.isDirectory() and status.getPath().getName().startswith(VERSION_PREFIX)
+                and fs.exists(path_class(status.getPath(), "_SUCCESS"))]
+    return f"{table.rstrip('/')}/{max(complete)}" if complete else None
+
+
+def read_published(spark: SparkSession, table: str) -> DataFrame:
+    """The newest complete version of a published table."""
+    version = current_version(spark, table)
+    if version is None:
+        raise FileNotFoundError(f"no published version under {table}")
+    return spark.read.parquet(version)
+
+
+def new_version_path(table: str) -> str:
+    """A fresh version folder for the table; later calls sort after earlier ones."""
+    return f"{table.rstrip('/')}/{VERSION_PREFIX}{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
+
+
+def publish_table(df: DataFrame, table: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Publish ``df`` as the new version of ``table`` and return it, read back from storage."""
+    target = new_version_path(table)
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)

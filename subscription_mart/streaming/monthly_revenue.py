@@ -4,8 +4,9 @@ Lines are parsed by the clean-sales rules and added to a running
 aggregate per order month.  There is no watermark: a line that lands
 months late still updates its order month, and the state holds one row per
 month, so it stays small however long the stream runs.  After every
-micro-batch the complete monthly table is published, replacing the last
-one; the checkpoint holds the state and the source offsets, so a restart
+micro-batch the complete monthly table is published as a new version of
+the table at the target (read it with ``sinks.read_published``); the
+checkpoint holds the state and the source offsets, so a restart
 neither loses nor double-counts a line.
 """
 
@@ -17,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from subscription_mart.functions.measures import exact_sum
 from subscription_mart.operators.clean import clean_sales
+from subscription_mart.sources.sinks import publish_table
 
 
 def monthly_revenue(lines: DataFrame) -> DataFrame:
@@ -33,10 +35,10 @@ def monthly_revenue(lines: DataFrame) -> DataFrame:
 
 def start_monthly_revenue(lines_stream: DataFrame, target: str, checkpoint: str,
                           available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
-    """Start the stream; each batch replaces the table at ``target`` with the current months."""
+    """Start the stream; each batch publishes the current months as a new version of ``target``."""
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(target)
+        publish_table(batch, target)
 
     writer = (monthly_revenue(lines_stream).writeStream.outputMode("complete")
               .foreachBatch(publish).option("checkpointLocation", checkpoint))

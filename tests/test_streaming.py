@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from rows import sales_frame
+from subscription_mart.sources.sinks import read_published
 from subscription_mart.sources.tables import read_order_lines
 from subscription_mart.streaming import high_loss_alerts, monthly_revenue
 from support import assert_same_rows
@@ -39,7 +40,7 @@ def run_in_waves(spark, lines, scratch, start):
 def test_monthly_revenue_stream_equals_batch(spark, scratch):
     lines = read_order_lines(spark, data_dir("sf0.001"))
     run_in_waves(spark, lines, scratch, monthly_revenue.start_monthly_revenue)
-    streamed = spark.read.parquet(f"{scratch}/out")
+    streamed = read_published(spark, f"{scratch}/out")
     assert_same_rows(streamed.collect(), monthly_revenue.monthly_revenue(lines).collect())
 
 
