@@ -1,10 +1,12 @@
 """One alert per sales line flagged HIGH_LOSS, never twice for the same line.
 
-Lines are classified by the clean-sales rules as they stream in.  A
-stateful operator keyed by ``row_id`` raises the alert the first time a
-row id shows a high loss, taking the earliest-landed such row of that
-micro-batch, and remembers the id in the checkpointed state store, so a
-copy or resend in a later batch, or after a restart, raises nothing.
+Lines are classified by the clean-sales rules as they stream in.  Copies
+of a row id are first reduced map-side (earliest row per id within each
+Arrow batch).  A stateful operator keyed by ``row_id`` then raises the
+alert the first time a row id shows a high loss, taking the earliest-landed
+such row of that micro-batch, and remembers the id in the checkpointed
+state store, so a copy or resend in a later batch, or after a restart,
+raises nothing.
 State grows with the number of alerted ids only.  Alerts go to a Parquet
 sink, whose commit log makes every batch appear exactly once.
 """
@@ -40,6 +42,18 @@ def _earliest(rows: pd.DataFrame) -> pd.DataFrame:
     return rows.sort_values(["landed_at", "source_file"], kind="mergesort").head(1)
 
 
+def _earliest_per_row_id(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Map-side combine: keep the earliest row of each row id within each Arrow batch.
+
+    Copies of one row id are reduced before the shuffle to the stateful
+    step, so even a row id repeated across a large share of the lines
+    reaches that step as a few rows per batch.
+    """
+    for rows in batches:
+        ordered = rows.sort_values(["row_id", "landed_at", "source_file"], kind="mergesort")
+        yield ordered.drop_duplicates("row_id", keep="first")
+
+
 def _alert_once(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Emit the earliest row of a row id the first time it is seen.
 
@@ -65,7 +79,9 @@ def _alert_once(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
 
 def alerts(lines: DataFrame) -> DataFrame:
     """Streaming alerts: one row per row id the first time it is a high loss."""
-    return high_loss_lines(lines).groupBy("row_id").applyInPandasWithState(
+    candidates = high_loss_lines(lines)
+    reduced = candidates.mapInPandas(_earliest_per_row_id, candidates.schema)
+    return reduced.groupBy("row_id").applyInPandasWithState(
         _alert_once, ALERT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
 

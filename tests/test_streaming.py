@@ -65,3 +65,17 @@ def test_resent_line_raises_no_second_alert(spark, scratch):
         high_loss_alerts.start_high_loss_alerts(stream, f"{scratch}/out", f"{scratch}/ckpt").awaitTermination()
     rows = spark.read.parquet(f"{scratch}/out").collect()
     assert len(rows) == 1 and rows[0].first_landed_at == early
+
+
+def test_many_copies_of_one_row_id_alert_once(spark, scratch):
+    import datetime as dt
+    # Made-up resends: one row id landing 3,000 times, the earliest in the middle.
+    rows = [{"row_id": "7", "sales": "10", "profit": "-5000", "source_file": f"sales_feed_{i % 9}.csv",
+             "landed_at": dt.datetime(2024, 1, 2) + dt.timedelta(minutes=abs(1500 - i))} for i in range(3000)]
+    lines = sales_frame(spark, rows)
+    lines.repartition(4).write.parquet(f"{scratch}/landing")
+    stream = spark.readStream.schema(lines.schema).parquet(f"{scratch}/landing")
+    high_loss_alerts.start_high_loss_alerts(stream, f"{scratch}/out", f"{scratch}/ckpt").awaitTermination()
+    alerts = spark.read.parquet(f"{scratch}/out").collect()
+    assert len(alerts) == 1
+    assert alerts[0].first_landed_at == dt.datetime(2024, 1, 2)
