@@ -99,14 +99,17 @@ def subscriber_segments(clean_subscribers: DataFrame, k: int = 4, seed: int = 7)
         F.avg(F.col("tenure_months").cast("double")).alias("mt"),
         F.stddev_pop(F.col("tenure_months").cast("double")).alias("st"),
         F.avg(F.col("monthly_charges").cast("double")).alias("mc"),
-        F.stddev_pop(F.col("monthly_charges").cast("double")).alias("sc"))
+        F.stddev_pop(F.col("monthly_charges").cast("double")).alias("sc")).first()
 
-    def z(c: str, m: str, s: str) -> F.Column:
-        return F.when(F.col(s) > 0, (F.col(c).cast("double") - F.col(m)) / F.col(s)).otherwise(F.lit(0.0))
+    def z(c: str, mean: float | None, std: float | None) -> F.Column:
+        if not std:
+            return F.lit(0.0)
+        return (F.col(c).cast("double") - F.lit(mean)) / F.lit(std)
 
-    standardised = rows.crossJoin(stats).select(
+    standardised = rows.select(
         "customer_id", "tenure_months", "monthly_charges",
-        z("tenure_months", "mt", "st").alias("zt"), z("monthly_charges", "mc", "sc").alias("zc"),
+        z("tenure_months", stats["mt"], stats["st"]).alias("zt"),
+        z("monthly_charges", stats["mc"], stats["sc"]).alias("zc"),
     ).checkpoint(eager=True)
     points = VectorAssembler(inputCols=["zt", "zc"], outputCol="features").transform(standardised)
     model = KMeans(k=k, seed=seed, maxIter=1000, tol=0.0, featuresCol="features",

@@ -120,29 +120,31 @@ def revenue_split(fact_revenue: DataFrame, dim_geography: DataFrame, dim_product
 def revenue_growth_retention(fact_revenue: DataFrame) -> DataFrame:
     """First against last order year: revenue growth, new customers, net revenue retention.
 
-    Lines are reduced to one row per customer with first-year and last-year
-    revenue, so the retention sums never group lines of one customer in a
-    single task.
+    Lines are reduced to one row per (customer, year) by partial
+    aggregation; only the first and last year are kept, by an equi-join
+    with the two-row table of those years; then one row per customer says
+    what it bought in each.  No group ever holds a customer's lines.
     """
-    dated = dated_lines(fact_revenue)
-    span = dated.agg(F.min("year").alias("first_year"), F.max("year").alias("last_year"))
-    lines = dated.select("customer_id", "year", "sales_amount").crossJoin(span)
-    in_first = F.col("year") == F.col("first_year")
-    in_last = F.col("year") == F.col("last_year")
-    per_customer = lines.groupBy("customer_id", "first_year", "last_year").agg(
-        F.sum(F.when(in_first, F.col("sales_amount").cast("decimal(38,2)"))).alias("first_rev"),
-        F.sum(F.when(in_last, F.col("sales_amount").cast("decimal(38,2)"))).alias("last_rev"),
-        F.max(in_first).alias("has_first"),
-        F.max(in_last).alias("has_last"))
+    per_year = dated_lines(fact_revenue).groupBy("customer_id", "year").agg(
+        exact_sum("sales_amount").alias("revenue"))
+    span = per_year.agg(F.min("year").alias("first_year"), F.max("year").alias("last_year"))
+    ends = span.select(F.explode(F.array(
+        F.struct(F.col("first_year").alias("year"), F.lit("first").alias("end")),
+        F.struct(F.col("last_year").alias("year"), F.lit("last").alias("end")))).alias("e")).select("e.*")
+    at_ends = per_year.join(F.broadcast(ends), "year")
+    is_first, is_last = F.col("end") == "first", F.col("end") == "last"
+    per_customer = at_ends.groupBy("customer_id").agg(
+        F.sum(F.when(is_first, F.col("revenue"))).alias("first_rev"),
+        F.sum(F.when(is_last, F.col("revenue"))).alias("last_rev"),
+        F.max(is_first).alias("has_first"),
+        F.max(is_last).alias("has_last"))
     known = F.col("customer_id").isNotNull()
     totals = per_customer.agg(
-        F.first("first_year").alias("first_year"), F.first("last_year").alias("last_year"),
         F.sum("first_rev").cast("decimal(38,2)").alias("first_year_revenue"),
         F.sum("last_rev").cast("decimal(38,2)").alias("last_year_revenue"),
         F.count_if(known & F.col("has_last") & ~F.col("has_first")).alias("new_customers"),
         F.sum(F.when(known & F.col("has_first"), F.col("last_rev"))).alias("retained_rev"))
-    anchor = fact_revenue.sparkSession.range(1).select()
-    return anchor.join(totals, how="left").select(
+    return _side_by_side(span, totals).select(
         F.col("first_year").cast("int"), F.col("last_year").cast("int"),
         "first_year_revenue", "last_year_revenue",
         round_ratio((F.col("last_year_revenue") - F.col("first_year_revenue")) * 100,
