@@ -20,16 +20,23 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+# Inputs up to this size may be spread over the cores before per-row work.
+SPREAD_MAX_BYTES = 512 * 1024 * 1024
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A landed table, spread over the session's cores when it has fewer splits than cores.
+    """A landed table; a small one stored in fewer splits than cores is spread over the cores.
 
-    Cleaning does its parsing per row; an input stored as one or two
-    Parquet row groups would otherwise be parsed by one task.  Large inputs
-    already have more splits than cores and are read as they are.
+    Cleaning does its parsing per row; a small input stored as one or two
+    Parquet row groups would otherwise be parsed by one task.  Spreading
+    costs one shuffle of the input, so it is done only for inputs of at
+    most ``SPREAD_MAX_BYTES`` (by the planner's size estimate); larger
+    inputs are read as they are, split by the file source.
     """
     df = spark.read.parquet(table_path(data_dir, name))
     cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if int(str(size)) <= SPREAD_MAX_BYTES and df.rdd.getNumPartitions() < cores:
         # Hashing the row position spreads rows evenly without the sort a
         # round-robin exchange needs to stay deterministic on retry.
         df = df.repartition(cores, F.monotonically_increasing_id())
