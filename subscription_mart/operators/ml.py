@@ -32,11 +32,12 @@ HOLDOUT_FRACTION = 0.2
 
 @dataclass
 class ChurnModelResult:
-    """Scores of every clean subscriber row, the fitted model and its held-out AUC."""
+    """Scores of every clean subscriber row, the fitted model and its quality on held-out rows."""
 
     scores: DataFrame
     model: PipelineModel
     holdout_auc: float
+    metrics: DataFrame
 
 
 def _churn_pipeline() -> Pipeline:
@@ -52,20 +53,34 @@ def _churn_pipeline() -> Pipeline:
     ])
 
 
+def churn_features(clean_subscribers: DataFrame) -> DataFrame:
+    """Model input: id, the attributes a churn model may learn from, and the 0/1 label (NULL if unknown)."""
+    label = F.when(F.col("churn_flag") == "YES", 1.0).when(F.col("churn_flag") == "NO", 0.0)
+    return clean_subscribers.select(
+        "customer_id", *CHURN_CATEGORICAL,
+        *[F.col(c).cast("double").alias(c) for c in CHURN_NUMERIC],
+        label.alias("label"))
+
+
+def score_churn(model: PipelineModel, clean_subscribers: DataFrame) -> DataFrame:
+    """Churn probability and 0/1 prediction of every clean subscriber row under a fitted model."""
+    scored = model.transform(churn_features(clean_subscribers)).withColumn(
+        "churn_probability", vector_to_array("probability")[1])
+    return scored.select("customer_id", "churn_probability",
+                         (F.col("churn_probability") >= 0.5).cast("int").alias("predicted_churn"))
+
+
 def churn_model(clean_subscribers: DataFrame, seed: int = 42, model_path: str | None = None,
                 overwrite_model: bool = False) -> ChurnModelResult:
     """Train on a seeded 80% of labelled rows, report held-out AUC, score every row.
 
     Rows whose churn flag is neither YES nor NO are scored but never
-    trained on.  The split is drawn once and materialised (checkpointed),
+    trained on.  With ``model_path`` the fitted pipeline is saved there,
+    with a one-row ``metrics`` table (held-out AUC, training and held-out
+    rows) beside it.  The split is drawn once and materialised (checkpointed),
     so training, evaluation and scoring all see the same split.
     """
-    label = F.when(F.col("churn_flag") == "YES", 1.0).when(F.col("churn_flag") == "NO", 0.0)
-    data = clean_subscribers.select(
-        "customer_id", *CHURN_CATEGORICAL,
-        *[F.col(c).cast("double").alias(c) for c in CHURN_NUMERIC],
-        label.alias("label"),
-    ).withColumn("_u", F.rand(seed))
+    data = churn_features(clean_subscribers).withColumn("_u", F.rand(seed))
     data = data.withColumn(
         "in_holdout", F.col("label").isNotNull() & (F.col("_u") < HOLDOUT_FRACTION)).checkpoint(eager=True)
     train = data.where(F.col("label").isNotNull() & ~F.col("in_holdout"))
@@ -75,14 +90,19 @@ def churn_model(clean_subscribers: DataFrame, seed: int = 42, model_path: str |
     holdout = scored.where("in_holdout")
     auc = BinaryClassificationEvaluator(rawPredictionCol="churn_probability", labelCol="label",
                                         metricName="areaUnderROC").evaluate(holdout)
+    counts = data.agg(F.count_if(F.col("label").isNotNull() & ~F.col("in_holdout")).alias("training_rows"),
+                      F.count_if("in_holdout").alias("holdout_rows"))
+    metrics = counts.select(F.lit(auc).alias("holdout_auc"), "training_rows", "holdout_rows")
     if model_path:
         writer = model.write().overwrite() if overwrite_model else model.write()
         writer.save(model_path)
+        mode = "overwrite" if overwrite_model else "errorifexists"
+        metrics.write.mode(mode).parquet(f"{model_path.rstrip('/')}/metrics")
     scores = scored.select(
         "customer_id", "churn_probability",
         (F.col("churn_probability") >= 0.5).cast("int").alias("predicted_churn"),
         "in_holdout")
-    return ChurnModelResult(scores=scores, model=model, holdout_auc=auc)
+    return ChurnModelResult(scores=scores, model=model, holdout_auc=auc, metrics=metrics)
 
 
 def subscriber_segments(clean_subscribers: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:

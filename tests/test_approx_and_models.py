@@ -55,10 +55,16 @@ def test_quantiles_within_rank_error(spark):
     assert charges.count() >= 3
 
 
-def test_churn_model_learns_from_training_split(spark):
+def test_churn_model_learns_from_training_split(spark, scratch):
+    from pyspark.ml import PipelineModel
     clean = ChurnMart(read_subscriber_snapshot(spark, data_dir("sf0.01"))).clean_subscribers
-    result = ml.churn_model(clean)
+    result = ml.churn_model(clean, model_path=f"{scratch}/model")
     assert result.holdout_auc >= 0.70
+    saved = spark.read.parquet(f"{scratch}/model/metrics").first()
+    assert saved.holdout_auc == result.holdout_auc and saved.training_rows > 4 * saved.holdout_rows * 0.8
+    rescored = ml.score_churn(PipelineModel.load(f"{scratch}/model"), clean)
+    assert sorted(map(tuple, rescored.collect())) == sorted(
+        map(tuple, result.scores.select("customer_id", "churn_probability", "predicted_churn").collect()))
     scores = result.scores
     assert scores.count() == clean.count()
     bad = scores.where((F.col("churn_probability") < 0) | (F.col("churn_probability") > 1)
