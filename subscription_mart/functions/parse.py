@@ -14,7 +14,6 @@ from pyspark.sql import types as T
 PLAIN_DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 # Month/day/four-digit year, one or two digits for month and day.
 SLASH_DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
-SLASH_DATE_FORMAT = "M/d/yyyy"
 
 
 def _col(c: Column | str) -> Column:

@@ -37,6 +37,3 @@ def text_schema(columns: list[str]) -> T.StructType:
     """An all-string, all-nullable schema with the given columns."""
     return T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
 
-
-SALES_FEED_SCHEMA = text_schema(SALES_FEED_COLUMNS)
-SUBSCRIBER_FEED_SCHEMA = text_schema(SUBSCRIBER_FEED_COLUMNS)

@@ -58,8 +58,3 @@ def publish_table(df: DataFrame, table: str, partition_by: list[str] | None = No
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
     return df.sparkSession.read.parquet(target)
-
-
-def append_table(df: DataFrame, target: str) -> None:
-    """Append ``df`` as Parquet at ``target``."""
-    df.write.mode("append").parquet(target)
