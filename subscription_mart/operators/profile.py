@@ -13,8 +13,14 @@ from subscription_mart.functions.parse import is_plain_decimal, whole_number
 
 
 def raw_preview(raw: DataFrame, n: int = 5) -> DataFrame:
-    """Any ``n`` rows of a raw table, as stored (a quick look after a load)."""
-    return raw.limit(n)
+    """Any ``n`` rows of a raw table, values as stored (a quick look after a load).
+
+    The landing time is shown as a session-time-zone timestamp.
+    """
+    preview = raw.limit(n)
+    if "landed_at" in preview.columns:
+        preview = preview.withColumn("landed_at", F.col("landed_at").cast("timestamp"))
+    return preview
 
 
 def null_counts(raw: DataFrame, counted: dict[str, str]) -> DataFrame:

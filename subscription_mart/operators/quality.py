@@ -31,7 +31,7 @@ def dedup_order_lines(raw_sales: DataFrame) -> DataFrame:
     return raw_sales.groupBy(*SALES_FEED_COLUMNS).agg(
         first.alias("_first"), F.count(F.lit(1)).alias("copies")
     ).select(*SALES_FEED_COLUMNS,
-             F.col("_first.landed_at").alias("first_landed_at"),
+             F.col("_first.landed_at").cast("timestamp").alias("first_landed_at"),
              F.col("_first.source_file").alias("first_source_file"),
              "copies")
 
@@ -64,7 +64,12 @@ QUARANTINE_COLUMNS = ["row_id", "source_file", "landed_at", "order_date", "sales
 
 def quarantine_sales_rows(raw_sales: DataFrame) -> DataFrame:
     """The raw sales lines with at least one failed check, with their reasons."""
-    return quarantine_reasons(raw_sales).where(F.col("reasons") != "").select(*QUARANTINE_COLUMNS)
+    return (quarantine_reasons(_landing_time_as_timestamp(raw_sales)).where(F.col("reasons") != "")
+            .select(*QUARANTINE_COLUMNS))
+
+
+def _landing_time_as_timestamp(df: DataFrame) -> DataFrame:
+    return df.withColumn("landed_at", F.col("landed_at").cast("timestamp"))
 
 
 def route_sales_rows(raw_sales: DataFrame, target: str) -> dict[str, DataFrame]:
@@ -75,7 +80,7 @@ def route_sales_rows(raw_sales: DataFrame, target: str) -> dict[str, DataFrame]:
     a single time.  Returns the
     two stored tables; raises if their rows do not add up to the input.
     """
-    routed = quarantine_reasons(raw_sales).withColumn(
+    routed = quarantine_reasons(_landing_time_as_timestamp(raw_sales)).withColumn(
         "route", F.when(F.col("reasons") == "", F.lit("validated")).otherwise(F.lit("quarantine")))
     stored = publish_table(routed, target, partition_by=["route"])
     counts = {r["route"]: r["n"] for r in stored.groupBy("route").agg(F.count(F.lit(1)).alias("n")).collect()}

@@ -25,7 +25,7 @@ def subscriber_updates(raw_subscribers: DataFrame) -> DataFrame:
     """Extract rows in state layout: trimmed id; rows without an id are skipped."""
     return raw_subscribers.select(
         blank_to_null(F.trim("customerid")).alias("customer_id"),
-        *SUBSCRIBER_FEED_COLUMNS[1:], "source_file", "landed_at",
+        *SUBSCRIBER_FEED_COLUMNS[1:], "source_file", F.col("landed_at").cast("timestamp").alias("landed_at"),
     ).where(F.col("customer_id").isNotNull())
 
 
