@@ -79,3 +79,18 @@ def test_many_copies_of_one_row_id_alert_once(spark, scratch):
     alerts = spark.read.parquet(f"{scratch}/out").collect()
     assert len(alerts) == 1
     assert alerts[0].first_landed_at == dt.datetime(2024, 1, 2)
+
+
+def test_streamed_extracts_merge_like_a_batch(spark, scratch):
+    from subscription_mart.operators.upsert import merge_subscribers
+    from subscription_mart.sources.tables import read_subscriber_snapshot
+    from subscription_mart.streaming.subscriber_merge import start_subscriber_merge
+    raw = read_subscriber_snapshot(spark, data_dir("sf0.001"))
+    files = [r.source_file for r in raw.select("source_file").distinct().orderBy("source_file").collect()]
+    for name in files:
+        raw.where(F.col("source_file") == name).write.mode("append").parquet(f"{scratch}/landing")
+        stream = spark.readStream.schema(raw.schema).parquet(f"{scratch}/landing")
+        start_subscriber_merge(stream, f"{scratch}/state", f"{scratch}/ckpt").awaitTermination()
+    streamed = read_published(spark, f"{scratch}/state")
+    batch = merge_subscribers(raw, f"{scratch}/batch_state")
+    assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
