@@ -43,11 +43,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
     temporary folder; a cluster session with neither is an error, because
     a machine-local folder would not survive the loss of an executor.
     """
-    sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        if configured:
+            return configured
+        raise RuntimeError("spark.checkpoint.dir must name a shared folder")
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured

@@ -16,6 +16,19 @@ SUBSCRIBER_SNAPSHOT = "subscriber_snapshot"
 LANDING_LINES = "landing_lines"
 
 
+def _is_small_with_few_splits(spark: SparkSession, df: DataFrame) -> bool:
+    """Whether ``df`` is at most ``SPREAD_MAX_BYTES`` and has fewer splits than the session's cores.
+
+    Sessions that do not expose the planner (remote sessions) never spread.
+    """
+    try:
+        cores = spark.sparkContext.defaultParallelism
+        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+        return size <= SPREAD_MAX_BYTES and df.rdd.getNumPartitions() < cores
+    except Exception:
+        return False
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
@@ -34,12 +47,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     inputs are read as they are, split by the file source.
     """
     df = spark.read.parquet(table_path(data_dir, name))
-    cores = spark.sparkContext.defaultParallelism
-    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    if int(str(size)) <= SPREAD_MAX_BYTES and df.rdd.getNumPartitions() < cores:
+    if _is_small_with_few_splits(spark, df):
         # Hashing the row position spreads rows evenly without the sort a
         # round-robin exchange needs to stay deterministic on retry.
-        df = df.repartition(cores, F.monotonically_increasing_id())
+        df = df.repartition(spark.sparkContext.defaultParallelism, F.monotonically_increasing_id())
     return df
 
 
