@@ -45,13 +45,13 @@ def _churn(spark: SparkSession, data_dir: str) -> ChurnMart:
 # ------------------------------------------------------------------ loading
 
 def load_sales_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landed sales CSV files parsed into the bronze sales table (replaced)."""
+    """Landed sales CSV files parsed into the bronze sales table, published as its new version."""
     records = csv_lines.parse_sales_records(read_landing_lines(spark, data_dir))
     return publish_table(records, work_path(spark, "bronze/raw_sales"))
 
 
 def load_subscribers_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landed subscriber extract files parsed into the bronze subscriber table (replaced)."""
+    """Landed subscriber extract files parsed into the bronze subscriber table, published as its new version."""
     records = csv_lines.parse_subscriber_records(read_landing_lines(spark, data_dir))
     return publish_table(records, work_path(spark, "bronze/raw_subscribers"))
 

@@ -5,8 +5,8 @@ one raw table.  Tables are lazy DataFrames; lookups that later joins
 broadcast are materialised once per mart and shared by every report built
 from it.
 
-``refresh_sales_mart`` and ``refresh_churn_mart`` publish each table in
-dependency order (clean, then dimensions, then the fact) and build every
+``refresh_sales_mart`` and ``refresh_churn_mart`` publish each table (as a
+new version, see ``sources.sinks``) in dependency order (clean, then dimensions, then the fact) and build every
 later table from the published one, so each stage is computed once.
 """
 
@@ -80,7 +80,8 @@ def publish_sales_mart(raw_sales: DataFrame, target: str,
                        lookup_rows: int = DEFAULT_BROADCAST_ROWS) -> dict[str, DataFrame]:
     """Rebuild and publish clean_sales, the three sales dimensions and fact_revenue.
 
-    Each table replaces its earlier version under ``target/<table>``.  The
+    Each table is published as a new version under ``target/<table>`` (see
+    ``sources.sinks``), which replaces the earlier one for readers.  The
     dimensions are built from the published clean table and the fact after
     them.  Returns the published tables, read back from storage.
     """

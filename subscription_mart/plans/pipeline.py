@@ -1,8 +1,8 @@
 """The full refresh: landed tables to published silver and gold tables.
 
 Steps run in dependency order: clean tables, then dimensions, then facts,
-for the sales side and the subscriber side, each table replacing its
-earlier version.  The result reconciles the run: row counts of every raw
+for the sales side and the subscriber side, each table published as a new
+version that replaces the earlier one for readers.  The result reconciles the run: row counts of every raw
 and published table, so fan-out and dropped records show at a glance.
 """
 
