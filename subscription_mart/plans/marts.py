@@ -6,8 +6,9 @@ broadcast are materialised once per mart and shared by every report built
 from it.
 
 ``refresh_sales_mart`` and ``refresh_churn_mart`` publish each table (as a
-new version, see ``sources.sinks``) in dependency order (clean, then dimensions, then the fact) and build every
-later table from the published one, so each stage is computed once.
+new version, see ``sources.sinks``) in dependency order: clean, then
+dimensions, then the fact.  Every later table is built from the published
+one, so each stage is computed once.
 """
 
 from __future__ import annotations
