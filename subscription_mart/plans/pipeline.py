@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from subscription_mart.operators.reconcile import row_counts
+from subscription_mart.plans.incremental import load_new_landed_files
 from subscription_mart.plans.marts import publish_churn_mart, publish_sales_mart
 from subscription_mart.sources.tables import read_order_lines, read_subscriber_snapshot
 
@@ -22,3 +23,17 @@ def refresh(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
     sales = publish_sales_mart(raw_sales, f"{target.rstrip('/')}/sales")
     churn = publish_churn_mart(raw_subscribers, f"{target.rstrip('/')}/subscribers")
     return row_counts({"raw_sales": raw_sales, "raw_subscribers": raw_subscribers, **sales, **churn})
+
+
+def refresh_from_landing(spark: SparkSession, landing_dir: str, bronze_root: str, checkpoint_root: str,
+                         target: str) -> DataFrame:
+    """Landed CSV files to gold: load new files into bronze, then publish both marts from bronze.
+
+    The load appends only files not seen before (``plans.incremental``); the
+    marts are rebuilt from the whole bronze tables.  Returns row counts of
+    the bronze and published tables.
+    """
+    bronze = load_new_landed_files(spark, landing_dir, bronze_root, checkpoint_root)
+    sales = publish_sales_mart(bronze["raw_sales"], f"{target.rstrip('/')}/sales")
+    churn = publish_churn_mart(bronze["raw_subscribers"], f"{target.rstrip('/')}/subscribers")
+    return row_counts({**bronze, **sales, **churn})

@@ -157,3 +157,19 @@ def test_lines_keep_numbers_across_many_splits(spark, scratch):
     assert got == expected
     assert loaded_rows == sorted([("sales_feed_big.csv", i + 1, str(i)) for i in range(1, 800)]
                                  + [("sales_feed_small.csv", 2, "1")])
+
+
+def test_landed_files_to_gold(spark, scratch):
+    from subscription_mart.plans.pipeline import refresh_from_landing
+    rows = [tuple(r) for r in read_landing_lines(spark, data_dir("sf0.01")).select(
+        "file_name", "line_number", "line").collect()]
+    files = {}
+    for name, number, line in sorted(rows):
+        files.setdefault(name, []).append(line)
+    write_files(f"{scratch}/landing", files)
+    counts = dict(map(tuple, refresh_from_landing(spark, f"{scratch}/landing", f"{scratch}/bronze",
+                                                  f"{scratch}/ckpt", f"{scratch}/gold").collect()))
+    expected_sales = len(python_records([r for r in rows if r[0].startswith("sales_feed_")], SALES_FEED_COLUMNS))
+    assert counts["raw_sales"] == counts["clean_sales"] == expected_sales
+    assert counts["fact_revenue"] >= counts["clean_sales"] and counts["dim_date"] > 0
+    assert 0 < counts["clean_subscribers"] <= counts["raw_subscribers"]
