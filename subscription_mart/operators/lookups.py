@@ -9,7 +9,10 @@ row bound.  Beyond the bound the join stays a shuffle join, where adaptive
 execution splits skewed keys.
 
 A lookup already stored by this function is returned as it is, so a
-dimension shared by several joins of one job is written once.
+dimension shared by several joins of one job is written once, and its
+counted size stays known (``stored_rows``): a table derived from it by
+filtering or grouping is no larger, so it may be broadcast without a
+count of its own.
 """
 
 from __future__ import annotations
@@ -24,7 +27,7 @@ from subscription_mart.session import work_path
 # Lookups up to this many rows are broadcast to every task.
 DEFAULT_BROADCAST_ROWS = 200_000
 
-_stored: weakref.WeakSet = weakref.WeakSet()
+_stored: weakref.WeakKeyDictionary = weakref.WeakKeyDictionary()
 
 
 def sized_lookup(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
@@ -37,6 +40,12 @@ def sized_lookup(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataF
     path = work_path(df.sparkSession, "lookups/table")
     df.write.parquet(path)
     stored = df.sparkSession.read.parquet(path)
-    result = F.broadcast(stored) if stored.count() <= max_rows else stored
-    _stored.add(result)
+    rows = stored.count()
+    result = F.broadcast(stored) if rows <= max_rows else stored
+    _stored[result] = rows
     return result
+
+
+def stored_rows(df: DataFrame) -> int | None:
+    """Row count of a lookup stored by ``sized_lookup``; None for any other DataFrame."""
+    return _stored.get(df)
