@@ -7,11 +7,11 @@ only the small dimension tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from subscription_mart.functions.measures import percent_of
-from subscription_mart.functions.parse import slash_date, whole_number
+from subscription_mart.functions.parse import plain_decimal, slash_date, whole_number
 from subscription_mart.operators.clean import profit_amount, sales_amount
 from subscription_mart.operators.lookups import DEFAULT_BROADCAST_ROWS, sized_lookup
 from subscription_mart.operators.model import fact_weight
@@ -168,6 +168,41 @@ def late_landing_lines(raw_sales: DataFrame, late_after_days: int = LATE_AFTER_D
         percent_of("late_lines", "dated_lines").alias("late_pct"),
         F.col("max_lag_days").cast("int")).orderBy("landing_year", "landing_month")
 
+
+def subscriber_changes(raw_subscribers: DataFrame) -> DataFrame:
+    """Per extract file: subscribers, new ones, and changes since each one's previous extract.
+
+    A subscriber is the trimmed id; rows without one are skipped.  Copies
+    within one extract collapse first (the latest row of the extract wins),
+    so the per-subscriber window sees one row per extract.  Churn is the
+    normalised flag (YES means gone); ``newly_churned`` counts subscribers
+    whose previous extract was not YES and this one is, ``reactivated`` the
+    reverse; contract and monthly-charge changes compare normalised values.
+    """
+    rows = raw_subscribers.select(
+        F.trim("customerid").alias("customer_id"), "source_file", "landed_at",
+        F.upper(F.trim("churn")).alias("churn_flag"), F.trim("contract").alias("contract_type"),
+        plain_decimal(F.col("monthlycharges"), 10, 2).alias("monthly_charges"),
+    ).where(F.coalesce(F.col("customer_id") != "", F.lit(False)))
+    latest = F.max(F.struct("landed_at", "churn_flag", "contract_type", "monthly_charges"))
+    per_extract = rows.groupBy("customer_id", "source_file").agg(latest.alias("r")).select(
+        "customer_id", "source_file", "r.*")
+    order = Window.partitionBy("customer_id").orderBy("landed_at", "source_file")
+    previous = per_extract.select(
+        "*", *[F.lag(c).over(order).alias(f"prev_{c}") for c in ("landed_at", "churn_flag", "contract_type",
+                                                                 "monthly_charges")])
+    known = F.col("prev_landed_at").isNotNull()
+    was_churned = F.coalesce(F.col("prev_churn_flag") == "YES", F.lit(False))
+    is_churned = F.coalesce(F.col("churn_flag") == "YES", F.lit(False))
+    return previous.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("subscribers"),
+        F.count_if(~known).alias("new_subscribers"),
+        F.count_if(known & ~was_churned & is_churned).alias("newly_churned"),
+        F.count_if(known & was_churned & ~is_churned).alias("reactivated"),
+        F.count_if(known & ~F.col("contract_type").eqNullSafe(F.col("prev_contract_type"))).alias("contract_changes"),
+        F.count_if(known & ~F.col("monthly_charges").eqNullSafe(F.col("prev_monthly_charges"))).alias("charge_changes"),
+    ).orderBy("source_file")
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 def _sql_quality() -> dict[str, str]:
@@ -194,7 +229,34 @@ FROM (SELECT CAST(year(landed_at) AS INT) AS landing_year, CAST(month(landed_at)
         CAST(MAX(date_diff('day', {date}, CAST(landed_at AS DATE))) AS INT) AS max_lag_days
       FROM order_lines GROUP BY 1, 2) g
 ORDER BY landing_year, landing_month"""
+    charge = plain_decimal("monthlycharges", 10, 2)
+    changes = f"""
+WITH rows AS (
+  SELECT trim(customerid) AS customer_id, source_file, landed_at, upper(trim(churn)) AS churn_flag,
+    trim(contract) AS contract_type, {charge} AS monthly_charges
+  FROM subscriber_snapshot WHERE coalesce(trim(customerid), '') <> ''),
+per_extract AS (
+  SELECT customer_id, source_file, landed_at, churn_flag, contract_type, monthly_charges FROM (
+    SELECT *, row_number() OVER (PARTITION BY customer_id, source_file
+      ORDER BY landed_at DESC, churn_flag DESC NULLS LAST, contract_type DESC NULLS LAST,
+               monthly_charges DESC NULLS LAST) AS rn FROM rows) r WHERE rn = 1),
+prev AS (
+  SELECT *, lag(landed_at) OVER w AS prev_landed_at, lag(churn_flag) OVER w AS prev_churn_flag,
+    lag(contract_type) OVER w AS prev_contract_type, lag(monthly_charges) OVER w AS prev_monthly_charges
+  FROM per_extract WINDOW w AS (PARTITION BY customer_id ORDER BY landed_at, source_file))
+SELECT source_file, COUNT(*) AS subscribers,
+  COUNT(*) FILTER (WHERE prev_landed_at IS NULL) AS new_subscribers,
+  COUNT(*) FILTER (WHERE prev_landed_at IS NOT NULL AND coalesce(prev_churn_flag = 'YES', false) = false
+                   AND coalesce(churn_flag = 'YES', false)) AS newly_churned,
+  COUNT(*) FILTER (WHERE prev_landed_at IS NOT NULL AND coalesce(prev_churn_flag = 'YES', false)
+                   AND coalesce(churn_flag = 'YES', false) = false) AS reactivated,
+  COUNT(*) FILTER (WHERE prev_landed_at IS NOT NULL AND contract_type IS DISTINCT FROM prev_contract_type)
+    AS contract_changes,
+  COUNT(*) FILTER (WHERE prev_landed_at IS NOT NULL AND monthly_charges IS DISTINCT FROM prev_monthly_charges)
+    AS charge_changes
+FROM prev GROUP BY source_file ORDER BY source_file"""
     return {
+        "subscriber_changes": changes,
         "late_landing_lines": late,
         "dedup_order_lines": f"""
 SELECT {feed}, MIN(landed_at) AS first_landed_at,

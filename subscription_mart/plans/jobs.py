@@ -123,6 +123,10 @@ def subscriber_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_subscribers(read_subscriber_snapshot(spark, data_dir), work_path(spark, "silver/subscribers_current"))
 
 
+def subscriber_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.subscriber_changes(read_subscriber_snapshot(spark, data_dir))
+
+
 def late_landing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.late_landing_lines(read_order_lines(spark, data_dir))
 
