@@ -41,14 +41,21 @@ class Feed:
     columns: list[str]
 
 
+# How long the stream remembers a file: long enough that no landed file is forgotten.
+FILE_MEMORY = "36500d"
+
 SALES_FEED = Feed("sales", SALES_FILE_PREFIX, SALES_FEED_COLUMNS)
 SUBSCRIBER_FEED = Feed("subscribers", SUBSCRIBER_FILE_PREFIX, SUBSCRIBER_FEED_COLUMNS)
 
 
 def landed_lines_stream(spark: SparkSession, landing_dir: str, feed: Feed,
                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """Lines of the feed's CSV files in ``landing_dir`` as a stream."""
-    reader = spark.readStream.format("text")
+    """Lines of the feed's CSV files in ``landing_dir`` as a stream.
+
+    Every file name ever seen is remembered (one entry per file), so a file
+    that lands with an old modification time is still loaded, once.
+    """
+    reader = spark.readStream.format("text").option("maxFileAge", FILE_MEMORY)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return file_lines(reader.load(f"{landing_dir.rstrip('/')}/{feed.file_prefix}*.csv"))

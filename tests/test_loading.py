@@ -173,3 +173,16 @@ def test_landed_files_to_gold(spark, scratch):
     assert counts["raw_sales"] == counts["clean_sales"] == expected_sales
     assert counts["fact_revenue"] >= counts["clean_sales"] and counts["dim_date"] > 0
     assert 0 < counts["clean_subscribers"] <= counts["raw_subscribers"]
+
+
+def test_file_with_an_old_timestamp_is_still_loaded_once(spark, scratch):
+    header = ",".join(SALES_FEED_COLUMNS)
+    landing_dir, target, checkpoint = f"{scratch}/landing", f"{scratch}/bronze", f"{scratch}/ckpt"
+    write_files(landing_dir, {"sales_feed_new.csv": [header, "1,a"]})
+    load_new_files(spark, landing_dir, target, checkpoint, SALES_FEED)
+    write_files(landing_dir, {"sales_feed_old.csv": [header, "2,b"]})
+    old = os.path.join(landing_dir, "sales_feed_old.csv")
+    os.utime(old, (1_000_000_000, 1_000_000_000))
+    loaded = load_new_files(spark, landing_dir, target, checkpoint, SALES_FEED)
+    assert sorted(r.row_id for r in loaded.collect()) == ["1", "2"]
+    assert load_new_files(spark, landing_dir, target, checkpoint, SALES_FEED).count() == 2
