@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from rows import subscriber_frame
-from subscription_mart.operators import kpi, scorecards
+from subscription_mart.operators import kpi, reconcile, scorecards
 from subscription_mart.plans.marts import ChurnMart, SalesMart
 from subscription_mart.sources.tables import read_order_lines
 from support import assert_same_rows
@@ -58,3 +58,24 @@ def test_shuffle_join_fallback_gives_same_fact(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
     assert_same_rows(fact, expected_fact)
     assert_same_rows(regions, expected_regions)
+
+
+def test_reports_over_a_hot_id_count_without_building_the_join(spark):
+    import time
+    # Made-up extracts: one id holds a third of the rows (k = 2000), the rest are distinct.
+    hot = [{"customerid": "0000-HOT", "contract": "Month-to-month", "tenuremonths": "3", "monthlycharges": "90",
+            "internetservice": "Fiber optic", "churn": "Yes" if i % 4 == 0 else "No"} for i in range(2000)]
+    rest = [{"customerid": f"{i:05d}-X", "contract": "Two year"} for i in range(4000)]
+    mart = ChurnMart(subscriber_frame(spark, hot + rest))
+    compact, dim = mart.fact_churn_compact, mart.dim_customer
+    start = time.time()
+    by_contract = {r.contract_type: r for r in kpi.churn_by_contract(compact, dim).collect()}
+    assert by_contract["Month-to-month"].total_customers == 2000 ** 3
+    assert by_contract["Month-to-month"].churned_customers == 500 * 2000 * 2000
+    assert by_contract["Two year"].total_customers == 4000
+    risk = {r.churn_risk_segment: r.customer_count for r in reconcile.risk_distribution(compact).collect()}
+    assert risk["High Risk"] == 2000 ** 2 and risk["Low Risk"] == 4000
+    watch = kpi.risk_watchlist(compact, dim).collect()
+    assert len(watch) == 20 and {r.customer_id for r in watch} == {"0000-HOT"}
+    assert all(r.risk_score == 100 for r in watch)
+    assert time.time() - start < 120
