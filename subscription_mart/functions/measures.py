@@ -2,8 +2,8 @@
 
 Spark's decimal division keeps only six decimal places once operands are
 wide, and rounding that result again can be a cent off.  The helpers here
-scale both operands to whole units and use integral division, so a ratio
-is rounded exactly once.  They run on aggregated values, so their cost
+use exact integral division of the decimal operands, so a ratio is
+rounded exactly once.  They run on aggregated values, so their cost
 does not grow with the data.
 """
 
@@ -25,18 +25,20 @@ def exact_sum(c: Column | str, scale: int = 2) -> Column:
     return F.sum(_col(c).cast(f"decimal(38,{scale})"))
 
 
-def _units(c: Column) -> Column:
-    return (c.cast(f"decimal(38,{_UNIT_SCALE})") * (10 ** _UNIT_SCALE)).cast("decimal(38,0)")
+def _exact(c: Column) -> Column:
+    return c.cast(f"decimal(38,{_UNIT_SCALE})")
 
 
 def round_ratio(num: Column | str, den: Column | str, places: int = 2) -> Column:
     """``num / den`` rounded once, half away from zero, to ``places`` decimals.
 
     NULL when either side is NULL or the denominator is zero.  Inputs are
-    exact decimals or integers with at most four decimal places.
+    exact decimals or integers with at most four decimal places.  The
+    rounding is ``(2|n|·10^places + |d|) div 2|d|``: decimal ``div`` is an
+    exact integral division, so nothing is rounded before the end.
     """
-    n = _units(_col(num))
-    d = _units(_col(den))
+    n = _exact(_col(num))
+    d = _exact(_col(den))
     scaled = F.abs(n) * (2 * 10 ** places) + F.abs(d)
     q = F.call_function("div", scaled, F.abs(d) * 2)
     signed = F.when((n < 0) != (d < 0), -q).otherwise(q)
