@@ -40,7 +40,8 @@ def test_no_cartesian_joins_outside_one_row_scorecards(spark):
     reports = ["monthly_revenue_trend", "yearly_performance", "revenue_ytd", "cohort_retention",
                "revenue_by_region", "product_profitability", "top_customers", "churn_by_contract",
                "risk_watchlist", "ltv_by_segment", "revenue_split", "discount_band_margin",
-               "approx_revenue_by_region", "revenue_growth_retention"]
+               "approx_revenue_by_region", "revenue_growth_retention", "late_landing_lines",
+               "subscriber_changes", "cohort_retention"]
     for name in reports:
         text = plan(getattr(jobs, name)(spark, data_dir("sf0.001")))
         assert "CartesianProduct" not in text, name
