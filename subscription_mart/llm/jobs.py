@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subscription_mart.llm.language import fit_language_model
-from subscription_mart.llm.quality import QualityModel, fit_quality_model
+from subscription_mart.llm.bpe import BytePairVocabulary
+from subscription_mart.llm.decontamination import contained_items
+from subscription_mart.llm.quality import QualityModel, describe, fit_quality_model
 from subscription_mart.llm.sharding import assign_shards
-from subscription_mart.llm.text import fold
+from subscription_mart.llm.similarity_join import similar_groups
+from subscription_mart.llm.text import fold, stored
+from subscription_mart.llm.toxicity import fit_toxicity_model
 
 ACCEPTED = 0.3
 
@@ -17,23 +23,35 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def _labelled(spark: SparkSession, data_dir: str, label: str) -> DataFrame:
-    """Texts with their label; an id labelled twice counts as 1 if any of its labels is 1."""
-    labels = (_table(spark, data_dir, "labels").where(F.col(label).isNotNull())
-              .groupBy("doc_id").agg(F.max(label).alias(label)))
-    return _table(spark, data_dir, "documents").select("doc_id", "text").join(labels, "doc_id")
+def _labels(spark: SparkSession, data_dir: str, label: str) -> DataFrame:
+    """One label per document; an id labelled twice counts as 1 if any of its labels is 1."""
+    return (_table(spark, data_dir, "labels").where(F.col(label).isNotNull())
+            .groupBy("doc_id").agg(F.max(label).alias(label)))
 
 
-def learned_quality(spark: SparkSession, data_dir: str) -> QualityModel:
-    """The quality model of the labelled documents outside the held-out fifth."""
-    return fit_quality_model(_labelled(spark, data_dir, "quality").where(fold(F.col("doc_id"), 5) != 0))
+def learned_quality(spark: SparkSession, data_dir: str, described: DataFrame) -> QualityModel:
+    """The quality model of the labelled documents outside the held-out fifth; ``described`` has their statistics."""
+    learning = described.where(fold(F.col("doc_id"), 5) != 0)
+    return fit_quality_model(learning.join(_labels(spark, data_dir, "quality"), "doc_id"))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of every document; a fifth of the ids is held out from learning."""
-    model = learned_quality(spark, data_dir)
-    return (_table(spark, data_dir, "documents")
-            .select("doc_id", (fold(F.col("doc_id"), 5) == 0).alias("held_out"), model.score(F.col("text")).alias("score"))
+    described = stored(_table(spark, data_dir, "documents").select("doc_id", describe(F.col("text")).alias("statistics")),
+                       "text-statistics")
+    model = learned_quality(spark, data_dir, described)
+    return (described.select("doc_id", (fold(F.col("doc_id"), 5) == 0).alias("held_out"),
+                             model.score(F.col("statistics")).alias("score"))
+            .withColumn("predicted", (F.col("score") >= ACCEPTED).cast("int")))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of every document; a quarter of the ids is held out from learning."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    held_out = fold(F.col("doc_id"), 4) == 2
+    learning = docs.where(~held_out)
+    model = fit_toxicity_model(learning, _labels(spark, data_dir, "toxic").where(~held_out), fit_language_model(learning))
+    return (docs.select("doc_id", held_out.alias("held_out"), model.score(F.col("text")).alias("score"))
             .withColumn("predicted", (F.col("score") >= ACCEPTED).cast("int")))
 
 
@@ -54,3 +72,29 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = fit_language_model(docs.where(~held_out))
     return (docs.select("doc_id", held_out.alias("held_out"), model.predict(F.col("text")).alias("p"))
             .select("doc_id", "held_out", F.col("p.lang").alias("lang_pred"), F.col("p.score").alias("score")))
+
+
+def vocabulary(path: str | None = None) -> BytePairVocabulary:
+    """The byte-level vocabulary at ``path``, by default the one in the folder named by TOKENIZER_DIR."""
+    return BytePairVocabulary.read(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token count of every document, with digests of its token ids and of the text they decode to."""
+    tokens = vocabulary()
+    encoded = _table(spark, data_dir, "documents").select("doc_id", tokens.encode(F.col("text")).alias("ids"))
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join("ids", ",").cast("binary"), 256).alias("ids_sha256"),
+                          F.sha2(tokens.decode(F.col("ids")).cast("binary"), 256).alias("decoded_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every (document, benchmark item) pair where the document holds at least three quarters of the item."""
+    found = contained_items(_table(spark, data_dir, "benchmark"), F.col("text"))
+    return (_table(spark, data_dir, "documents").select("doc_id", F.explode(found).alias("match"))
+            .select("doc_id", "match.item_id", "match.containment"))
+
+
+def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its shingle count and the group of near copies it belongs to."""
+    return similar_groups(_table(spark, data_dir, "documents"))

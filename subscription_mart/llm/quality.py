@@ -52,6 +52,16 @@ def text_statistics(text: str | None) -> list[float]:
             sum(not x[-1].isalpha() for x in words) / w]
 
 
+def describe(text: Column) -> Column:
+    """The statistics of each value of a text column, as array<double>."""
+
+    @F.pandas_udf("array<double>")
+    def statistics(texts: pd.Series) -> pd.Series:
+        return pd.Series([text_statistics(t) for t in texts], dtype=object)
+
+    return statistics(text)
+
+
 def isotonic(mean: np.ndarray, weight: np.ndarray) -> np.ndarray:
     """The non-decreasing sequence nearest to ``mean`` in weighted squares (pool adjacent violators)."""
     blocks: list[list[float]] = []  # mean, weight, length
@@ -86,17 +96,16 @@ class QualityModel:
         """Calibrated probability; a small share of the raw score keeps the order inside flat steps."""
         return 0.999 * np.interp(raw, self.raw_knots, self.calibrated) + 0.001 * (raw - LOWEST) / (HIGHEST - LOWEST)
 
-    def score(self, text: Column) -> Column:
-        """Probability (0 to 1) that a text is of good quality; null and empty texts get the score of empty text."""
+    def score(self, statistics: Column) -> Column:
+        """Probability (0 to 1) of good quality for a column of text statistics."""
         model = self
 
         @F.pandas_udf("double")
         def scored(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            for texts in batches:
-                statistics = np.array([text_statistics(t) for t in texts]).reshape(len(texts), -1)
-                yield pd.Series(model.calibrate(model.raw(statistics)) if len(texts) else [], dtype=float)
+            for rows in batches:
+                yield pd.Series(model.calibrate(model.raw(np.stack(rows))) if len(rows) else [], dtype=float)
 
-        return scored(text)
+        return scored(statistics)
 
 
 def _normal_equations(rows: DataFrame, model: QualityModel) -> np.ndarray:
@@ -118,21 +127,17 @@ def _normal_equations(rows: DataFrame, model: QualityModel) -> np.ndarray:
     return np.stack(summed.sort_values("i")["sums"])
 
 
-def fit_quality_model(labelled: DataFrame, text: str = "text", label: str = "quality", seed: int = 7) -> QualityModel:
-    """Learn from all rows of ``labelled`` with a label of 0 or 1.
+def fit_quality_model(labelled: DataFrame, statistics: str = "statistics", label: str = "quality",
+                      seed: int = 7) -> QualityModel:
+    """Learn from all rows of ``labelled``, which holds text statistics (see ``describe``) and a label of 0 or 1.
 
     Four fifths of the rows fit the ridge weights, the rest calibrate the
     scores.  Rows without a label are ignored.  Without any labelled row
     every text scores about 0.5.
     """
-
-    @F.pandas_udf("array<double>")
-    def statistics(texts: pd.Series) -> pd.Series:
-        return pd.Series([text_statistics(t) for t in texts], dtype=object)
-
     rows = stored(labelled.where(F.col(label).isNotNull())
-                  .select(statistics(F.col(text)).alias("x"), F.col(label).cast("double").alias("y"),
-                          (F.xxhash64(F.col(text)) % 5 == 0).alias("calibrates")), "quality-statistics")
+                  .select(F.col(statistics).alias("x"), F.col(label).cast("double").alias("y"),
+                          (F.xxhash64(F.col(statistics)) % 5 == 0).alias("calibrates")), "quality-statistics")
     k = len(text_statistics(None))
     moments = rows.agg(*[f(F.col("x")[i]) for f in (F.avg, F.stddev_pop) for i in range(k)]).first()
     centre, scale = (np.array([v or 0.0 for v in part]) for part in (moments[:k], moments[k:]))
