@@ -23,12 +23,13 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from subscription_mart.llm.shingles import distinct
+
 # How byte-level vocabularies split text into words before merging.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
-# Characters encoded at once, and encoded words a task remembers.
-BLOCK_CHARS = 1 << 22
-REMEMBERED_WORDS = 1 << 18
+# Characters encoded at once.
+BLOCK_CHARS = 1 << 25
 
 _END, _MERGED = -1, -2
 
@@ -44,9 +45,16 @@ def byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(0x100 + i): b for i, b in enumerate(others)}
 
 
+class TokenBytes(dict):
+    """Bytes of each token id; unknown ids have none."""
+
+    def __missing__(self, token: int) -> bytes:
+        return b""
+
+
 @dataclass(frozen=True)
 class BytePairVocabulary:
-    token_bytes: dict[int, bytes]
+    token_bytes: TokenBytes
     special: dict[str, int]
     byte_ids: np.ndarray  # id of each single byte
     merges: np.ndarray  # by rank: left id, right id, merged id
@@ -60,32 +68,33 @@ class BytePairVocabulary:
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         vocab, alphabet = spec["model"]["vocab"], byte_alphabet()
-        token_bytes = {i: bytes(alphabet[c] for c in token) for token, i in vocab.items() if set(token) <= alphabet.keys()}
+        token_bytes = TokenBytes({i: bytes(alphabet[c] for c in token) for token, i in vocab.items()
+                                  if set(token) <= alphabet.keys()})
         special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        token_bytes |= {i: token.encode() for token, i in special.items()}
+        token_bytes.update({i: token.encode() for token, i in special.items()})
         pairs = [m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"]]
         merges = np.array([(vocab[a], vocab[b], vocab[a + b]) for a, b in pairs], dtype=np.int64).reshape(-1, 3)
         size = max(token_bytes) + 1
         keys = merges[:, 0] * size + merges[:, 1]
         order = np.argsort(keys, kind="stable")
         letters = {b: c for c, b in alphabet.items()}
-        return cls(token_bytes, special, np.array([vocab[letters[b]] for b in range(256)]), merges, keys[order], order, size)
+        return cls(token_bytes, special, np.array([vocab[letters[b]] for b in range(256)], dtype=np.int32), merges, keys[order], order, size)
 
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of each pair of ids, -1 where the pair does not merge."""
-        keys = np.where(right >= 0, left * self.size + right, -1)
+        keys = np.where(right >= 0, left.astype(np.int64) * self.size + right, -1)
         found = np.minimum(np.searchsorted(self.pair_keys, keys), len(self.pair_keys) - 1)
         return np.where(self.pair_keys[found] == keys, self.pair_ranks[found], -1)
 
-    def encode_words(self, words: list[str]) -> list[list[int]]:
-        """Token ids of each word."""
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        """Token ids of each word, as packed 32-bit integers."""
         if not words:
             return []
         raw = [w.encode() for w in words]
         ends = np.cumsum([len(w) + 1 for w in raw]) - 1
-        ids = self.byte_ids[np.frombuffer(b" ".join(raw) + b" ", dtype=np.uint8)]
+        ids = self.byte_ids.take(np.frombuffer(b" ".join(raw) + b" ", dtype=np.uint8))
         ids[ends] = _END
-        after, before = np.arange(1, len(ids) + 1), np.arange(-1, len(ids) - 1)
+        after, before = np.arange(1, len(ids) + 1, dtype=np.int32), np.arange(-1, len(ids) - 1, dtype=np.int32)
         positions: dict[int, list[np.ndarray]] = defaultdict(list)
         active: list[int] = []
 
@@ -101,11 +110,12 @@ class BytePairVocabulary:
                     heapq.heappush(active, rank)
                 positions[rank].append(at[start:stop])
 
-        index(np.arange(len(ids)) if len(self.merges) else np.arange(0))
+        if len(self.merges):
+            index(np.arange(len(ids), dtype=np.int32))
         while active:
             rank = heapq.heappop(active)
             left, right, merged = self.merges[rank]
-            at = np.unique(np.concatenate(positions.pop(rank)))
+            at = distinct(np.concatenate(positions.pop(rank)))
             at = at[(ids[at] == left) & (ids[after[at]] == right)]
             if left == right and len(at):  # in a run of one symbol, every second position merges
                 breaks = np.flatnonzero(np.append(True, after[at[:-1]] != at[1:]))
@@ -119,9 +129,9 @@ class BytePairVocabulary:
             before[after[at]] = at
             index(np.concatenate([before[at], at]))
         tokens = ids[ids != _MERGED]
-        stops = np.flatnonzero(tokens == _END).tolist()
-        tokens = tokens.tolist()
-        return [tokens[start:stop] for start, stop in zip([0, *(s + 1 for s in stops[:-1])], stops)]
+        stops = (4 * np.flatnonzero(tokens == _END)).tolist()
+        packed = tokens.astype(np.int32).tobytes()
+        return [packed[start:stop] for start, stop in zip([0, *(s + 4 for s in stops[:-1])], stops)]
 
     def _words(self, text: str | None) -> Iterable[str]:
         """Words of a text; special tokens count as words of their own."""
@@ -133,26 +143,26 @@ class BytePairVocabulary:
         parts = regex.split("(" + "|".join(map(regex.escape, by_length)) + ")", text)
         return [*chain.from_iterable([p] if p in self.special else WORDS.findall(p) for p in parts)]
 
-    def encode_texts(self, texts: Iterable[str | None], known: dict[str, list[int]]) -> Iterator[np.ndarray]:
-        """Token ids of each text.  ``known`` holds the words encoded so far."""
+    def encode_texts(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
+        """Token ids of each text."""
+        numbers: defaultdict[str, int] = defaultdict()
+        numbers.default_factory = numbers.__len__  # each new word gets the next number
 
-        def encoded(block: list[Iterable[str]]) -> Iterator[np.ndarray]:
-            fresh = [w for w in set(chain.from_iterable(block)) if w not in known]
-            known.update(zip(fresh, self.encode_words(fresh)))
+        def encoded(block: list[np.ndarray]) -> Iterator[np.ndarray]:
+            tokens = self.encode_words(list(numbers))
+            for token in self.special.keys() & numbers.keys():
+                tokens[numbers[token]] = np.int32(self.special[token]).tobytes()
             for words in block:
-                yield np.fromiter(chain.from_iterable(map(known.__getitem__, words)), dtype=np.int32)
+                yield np.frombuffer(b"".join(map(tokens.__getitem__, words.tolist())), dtype=np.int32)
 
-        block: list[Iterable[str]] = []
-        size = 0
+        block, size = [], 0
         for text in texts:
+            block.append(np.fromiter(map(numbers.__getitem__, self._words(text)), dtype=np.int32))
+            size += len(text or "")
             if size >= BLOCK_CHARS:
                 yield from encoded(block)
+                numbers.clear()
                 block, size = [], 0
-                if len(known) > REMEMBERED_WORDS:
-                    known.clear()
-                    known.update({token: [i] for token, i in self.special.items()})
-            block.append(self._words(text))
-            size += len(text or "")
         yield from encoded(block)
 
     def encode(self, text: Column) -> Column:
@@ -161,9 +171,8 @@ class BytePairVocabulary:
 
         @F.pandas_udf("array<int>")
         def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            known = {token: [i] for token, i in vocabulary.special.items()}
             for texts in batches:
-                yield pd.Series(list(vocabulary.encode_texts(texts, known)), dtype=object)
+                yield pd.Series(list(vocabulary.encode_texts(texts)), dtype=object)
 
         return ids(text)
 
@@ -177,8 +186,7 @@ class BytePairVocabulary:
 
         @F.pandas_udf("string")
         def text(batch: pd.Series) -> pd.Series:
-            empty: list[int] = []
-            return pd.Series([b"".join([token_bytes.get(i, b"") for i in (empty if row is None else row.tolist())])
+            return pd.Series([b"".join(map(token_bytes.__getitem__, [] if row is None else row.tolist()))
                               .decode("utf-8", "replace") for row in batch], dtype=object)
 
         return text(ids)

@@ -1,30 +1,18 @@
 """Word shingles of texts as 64-bit hashes.
 
 Words are runs of characters other than ASCII white space, with A-Z in
-lower case.  All hashing is vectorised over the bytes of a text.
+lower case.
 """
 
 from __future__ import annotations
 
 import numpy as np
+from xxhash import xxh64_intdigest
 
 SHINGLE_WORDS = 5
+LOWER = bytes(range(256)).lower()
 
-_BLOCK = 1 << 20
-_BASE = 0x9E3779B97F4A7C15
-_INVERSE = pow(_BASE, -1, 1 << 64)
-_BYTE_VALUES = np.random.default_rng(11).integers(1, 1 << 63, 256, dtype=np.uint64)
-_BYTE_VALUES[65:91] = _BYTE_VALUES[97:123]
-_IS_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
-
-
-def _powers(base: int) -> np.ndarray:
-    powers = np.full(_BLOCK + 1, base, dtype=np.uint64)
-    powers[0] = 1
-    return np.cumprod(powers, dtype=np.uint64)
-
-
-_POWERS, _INVERSE_POWERS = _powers(_BASE), _powers(_INVERSE)
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -34,28 +22,9 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def word_hashes(text: str | None, separates: np.ndarray = _IS_SPACE) -> np.ndarray:
-    """One hash per word, in text order.  ``separates`` marks the byte values between words."""
-    data = np.frombuffer((text or "").encode(), dtype=np.uint8)
-    found = []
-    at = 0
-    while at < len(data):
-        stop = min(at + _BLOCK, len(data))
-        if stop < len(data):  # end the block behind white space, unless one word fills it
-            spaces = np.flatnonzero(separates[data[at:stop]])
-            stop = at + int(spaces[-1]) + 1 if len(spaces) else stop
-        block = data[at:stop]
-        word = ~separates[block]
-        edges = np.flatnonzero(np.diff(word, prepend=False, append=False))
-        starts, ends = edges[::2], edges[1::2]
-        sums = np.cumsum(np.append(np.uint64(0), _BYTE_VALUES[block] * _POWERS[:len(block)]), dtype=np.uint64)
-        hashes = mixed((sums[ends] - sums[starts]) * _INVERSE_POWERS[starts] + (ends - starts).astype(np.uint64))
-        if found and len(found[-1]) and not separates[data[at - 1]] and word[:1].all():  # a word longer than a block
-            hashes[0] = mixed(np.array([found[-1][-1] * np.uint64(3) ^ hashes[0]]))[0]
-            found[-1] = found[-1][:-1]
-        found.append(hashes)
-        at = stop
-    return np.concatenate(found) if found else np.empty(0, dtype=np.uint64)
+def word_hashes(text: str | None, letters: bytes = LOWER) -> np.ndarray:
+    """One hash per word, in text order.  ``letters`` maps each byte of the text before it is split at white space."""
+    return np.fromiter(map(xxh64_intdigest, (text or "").encode().translate(letters).split()), dtype=np.uint64)
 
 
 def shingles(text: str | None) -> np.ndarray:
@@ -64,12 +33,20 @@ def shingles(text: str | None) -> np.ndarray:
     width = min(SHINGLE_WORDS, len(words))
     if not width:
         return words
-    total = np.full(len(words) - width + 1, width, dtype=np.uint64)
-    for k in range(width):
-        total = total * np.uint64(_BASE) + words[k:k + len(total)]
+    count = len(words) - width + 1
+    total = words[:count] + np.uint64(width)
+    for k in range(1, width):
+        total *= _FACTOR
+        total += words[k:k + count]
     return mixed(total)
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The different values, sorted."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])] if len(values) else values
+
+
 def shingle_set(text: str | None) -> np.ndarray:
     """The distinct shingles of a text, sorted."""
-    return np.unique(shingles(text))
+    return distinct(shingles(text))
