@@ -23,6 +23,7 @@ from subscription_mart.llm.text import stored
 FRAGMENTS = 8
 # Shingle frequencies are added up in this many counters, handled in runs of COUNTER_RUN.
 COUNTERS, COUNTER_RUN = 1 << 20, 1 << 14
+SIGNATURE_BITS = 1024
 # Comparisons with one chosen member per shingle, before all pairs still undecided are compared.
 PIVOT_ROUNDS = 2
 
@@ -33,53 +34,59 @@ def _set_key(found: np.ndarray) -> int:
     return int(mixed(np.array([(found * weights).sum(dtype=np.uint64) + np.uint64(len(found))]))[0].astype(np.int64))
 
 
-def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sets = [shingle_set(t.as_py()) for t in batch.column("text")]
-        yield pa.RecordBatch.from_arrays(
-            [*(batch.column(c) for c in ("doc_id", "text_key")), pa.array([len(s) for s in sets], pa.int64()),
-             pa.array([_set_key(s) for s in sets], pa.int64())], names=["doc_id", "text_key", "n", "set_key"])
+def _signature(found: np.ndarray) -> np.ndarray:
+    """Parity of the number of shingles in each of ``SIGNATURE_BITS`` classes.
 
+    Two signatures differ in at most as many bits as the sets in shingles.
+    """
+    parity = np.bincount((found >> np.uint64(20)).astype(np.int64) % SIGNATURE_BITS, minlength=SIGNATURE_BITS) & 1
+    return np.packbits(parity.astype(np.uint8)).view(np.int64)
 
-def _shingle_frequencies(texts: DataFrame) -> np.ndarray:
-    """Number of documents per shingle counter, over all documents.
 
-    Each task counts on its own; the counters are then added up run by run
-    in a stream, so no task holds more than the counters themselves.
-    """
-    schema = "run int, counts binary"
+def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per document, and the task's shingle counters as rows of their own."""
+    counters = np.zeros(COUNTERS, dtype=np.int64)
+    id_type = None
+    for batch in batches:
+        id_type, rows = batch.column("doc_id").type, []
+        for text in batch.column("text"):
+            found = shingle_set(text.as_py())
+            np.add.at(counters, (found & np.uint64(COUNTERS - 1)).astype(np.int64), 1)
+            rows.append((len(found), _set_key(found), _signature(found)))
+        n, keys, signatures = zip(*rows)
+        yield pa.RecordBatch.from_arrays(
+            [*(batch.column(c) for c in ("doc_id", "text_key")), pa.array(n, pa.int64()), pa.array(keys, pa.int64()),
+             pa.array(signatures, pa.list_(pa.int64())), pa.nulls(len(rows), pa.int32()), pa.nulls(len(rows), pa.binary())],
+            names=["doc_id", "text_key", "n", "set_key", "signature", "run", "counts"])
+    if id_type is not None:
+        runs = COUNTERS // COUNTER_RUN
+        empty = [pa.nulls(runs, t) for t in (id_type, pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()))]
+        yield pa.RecordBatch.from_arrays(
+            [*empty, pa.array(range(runs), pa.int32()), pa.array([r.tobytes() for r in counters.reshape(runs, -1)])],
+            names=["doc_id", "text_key", "n", "set_key", "signature", "run", "counts"])
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(COUNTERS, dtype=np.int64)
-        for batch in batches:
-            for text in batch.column("text"):
-                np.add.at(total, (shingle_set(text.as_py()) % np.uint64(COUNTERS)).astype(np.int64), 1)
-        yield pa.RecordBatch.from_arrays([pa.array(range(COUNTERS // COUNTER_RUN), pa.int32()),
-                                          pa.array([r.astype(np.uint32).tobytes() for r in total.reshape(-1, COUNTER_RUN)])],
-                                         names=["run", "counts"])
+
+def _shingle_frequencies(counters: DataFrame) -> np.ndarray:
+    """Number of documents per shingle counter: the counters of all tasks, added up run by run in a stream."""
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[int, np.ndarray] = {}
         for batch in batches:
             for run, counts in zip(batch.column("run").to_pylist(), batch.column("counts")):
-                width = np.uint32 if len(counts.as_py()) == 4 * COUNTER_RUN else np.int64
-                totals[run] = totals.get(run, 0) + np.frombuffer(counts.as_py(), dtype=width).astype(np.int64)
+                totals[run] = totals.get(run, 0) + np.frombuffer(counts.as_py(), dtype=np.int64)
         yield pa.RecordBatch.from_arrays([pa.array(totals.keys(), pa.int32()),
                                           pa.array([t.tobytes() for t in totals.values()], pa.binary())],
                                          names=["run", "counts"])
 
-    runs = texts.select("text").mapInArrow(count, schema).repartition("run").mapInArrow(add, schema).collect()
     total = np.zeros((COUNTERS // COUNTER_RUN, COUNTER_RUN), dtype=np.int64)
-    for run, counts in runs:
-        total[run] += np.frombuffer(counts, dtype=np.int64)
+    for run, counts in counters.repartition("run").mapInArrow(add, "run int, counts binary").collect():
+        total[run] = np.frombuffer(counts, dtype=np.int64)
     return total.ravel()
 
 
-def _leading_shingles(texts: DataFrame, similarity: float) -> DataFrame:
+def _leading_shingles(texts: DataFrame, frequency: np.ndarray, percent: int) -> DataFrame:
     """(shingle, set_key, n): the shingles by which a set can meet all sets similar to it."""
-    frequency = _shingle_frequencies(texts)
-    usual = max(frequency.mean(), 1.0)
-    level = np.log2(np.maximum(frequency / usual, 1)).round(1).astype(np.float32)
+    level = np.log2(np.maximum(frequency / max(frequency.mean(), 1), 1)).round(1).astype(np.float32)
 
     def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         done: set[int] = set()  # copies in one task lead once
@@ -91,8 +98,8 @@ def _leading_shingles(texts: DataFrame, similarity: float) -> DataFrame:
                 if not len(found) or key in done:
                     continue
                 done.add(key)
-                count = len(found) - int(np.ceil(similarity * len(found) - 1e-9)) + 1
-                order = np.argsort(level[(found % np.uint64(COUNTERS)).astype(np.int64)], kind="stable")
+                count = len(found) - -(-percent * len(found) // 100) + 1
+                order = np.argsort(level[(found & np.uint64(COUNTERS - 1)).astype(np.int64)], kind="stable")
                 parts.append(found[order[:count]].astype(np.int64))
                 keys.append(key)
                 sizes.append(len(found))
@@ -120,11 +127,22 @@ def _fragmented(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(cut, "set_key long, fragment int, part array<long>")
 
 
-def _similar(pairs: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b, na, nb) whose summed overlap reaches ``percent`` of their union."""
-    left = fragments.select(F.col("set_key").alias("a"), "fragment", F.col("part").alias("part_a"))
-    right = fragments.select(F.col("set_key").alias("b"), "fragment", F.col("part").alias("part_b"))
-    partial = (pairs.join(left, "a").join(right, ["b", "fragment"])
+def _similar(pairs: DataFrame, texts: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b, na, nb) whose overlap, summed over the fragments, reaches ``percent`` of their union.
+
+    Pairs whose signatures differ in more bits than similar sets may differ
+    in shingles are dropped before any set is read.
+    """
+    signatures = nodes.select("set_key", "signature")
+    differ = F.aggregate(F.zip_with("sa", "sb", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda t, x: t + x)
+    possible = stored(
+        pairs.join(signatures.toDF("a", "sa"), "a").join(signatures.toDF("b", "sb"), "b")
+        .where(differ * (100 + percent) <= (F.col("na") + F.col("nb")) * (100 - percent)).drop("sa", "sb"), "possible-pairs")
+    involved = stored(possible.select("a").union(possible.select("b")).toDF("set_key").distinct()
+                      .join(nodes, "set_key").select("text_key"), "compared-texts")
+    parts = stored(_fragmented(texts.join(involved, "text_key", "left_semi")).groupBy("set_key", "fragment")
+                   .agg(F.first("part").alias("part")), "shingle-fragments")
+    partial = (possible.join(parts.toDF("a", "fragment", "part_a"), "a").join(parts.toDF("b", "fragment", "part_b"), ["b", "fragment"])
                .select("a", "b", "na", "nb", F.size(F.array_intersect("part_a", "part_b")).alias("shared")))
     return (partial.groupBy("a", "b", "na", "nb").agg(F.sum("shared").alias("shared"))
             .where(100 * F.col("shared") >= percent * (F.col("na") + F.col("nb") - F.col("shared"))).select("a", "b"))
@@ -147,41 +165,43 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     """
     texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.xxhash64(text).alias("text_key"))
     described = stored(texts.mapInArrow(
-        _described, f"doc_id {docs.schema[doc_id].dataType.simpleString()}, text_key long, n long, set_key long"),
-        "shingle-sets")
-    meets = stored(_leading_shingles(texts, percent / 100).withColumn("members", F.count("*").over(
-        Window.partitionBy("shingle"))).where("members > 1").drop("members").distinct(), "meeting-shingles")
-    involved = (described.join(meets.select("set_key").distinct(), "set_key")
-                .groupBy("set_key").agg(F.min("text_key").alias("text_key")).select("text_key"))
-    fragments = stored(_fragmented(texts.join(involved, "text_key", "left_semi").dropDuplicates(["text_key"])),
-                       "shingle-fragments")
-    close_in_size = F.least("na", "nb") * 100 >= percent * F.greatest("na", "nb")
-    links = None
-    members = meets.withColumn("component", F.col("set_key"))
+        _describe, f"doc_id {docs.schema[doc_id].dataType.simpleString()}, text_key long, n long, set_key long, "
+                   "signature array<long>, run int, counts binary"), "shingle-sets")
+    frequency = _shingle_frequencies(described.where("run is not null").select("run", "counts"))
+    described = described.where("run is null")
+    nodes = stored(described.groupBy("set_key").agg(F.min(F.struct("text_key", "signature")).alias("one"))
+                   .select("set_key", "one.*"), "set-nodes")
+    same_shingle = Window.partitionBy("shingle")
+
+    def undecided(members: DataFrame) -> DataFrame:
+        """Without the shingles whose sets are all in one component."""
+        several = F.min("component").over(same_shingle) != F.max("component").over(same_shingle)
+        return stored(members.withColumn("several", several).where("several").drop("several"), "undecided-shingles")
+
+    members = undecided(_leading_shingles(texts, frequency, percent).withColumn("component", F.col("set_key")))
+    links = components = None
     for turn in range(PIVOT_ROUNDS + 1):
         if turn < PIVOT_ROUNDS:
             chosen = F.min(F.struct(F.xxhash64("set_key", F.lit(turn)), F.col("set_key").alias("b"),
                                     F.col("n").alias("nb"), F.col("component").alias("other")))
-            met = members.withColumn("chosen", chosen.over(Window.partitionBy("shingle"))).select(
-                F.col("set_key").alias("a"), F.col("n").alias("na"), "component", "chosen.*")
+            met = members.withColumn("chosen", chosen.over(same_shingle)).select(
+                F.col("set_key").alias("a"), F.col("n").alias("na"), "component", "chosen.b", "chosen.nb", "chosen.other")
         else:
             other = members.select("shingle", F.col("set_key").alias("b"), F.col("n").alias("nb"),
                                    F.col("component").alias("other"))
             met = members.withColumnsRenamed({"set_key": "a", "n": "na"}).join(other, "shingle").where("a < b")
-        pairs = met.where(F.col("component") != F.col("other")).where(close_in_size).select(
-            F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"),
-            F.when(F.col("a") < F.col("b"), F.col("na")).otherwise(F.col("nb")).alias("na"),
-            F.when(F.col("a") < F.col("b"), F.col("nb")).otherwise(F.col("na")).alias("nb")).distinct()
-        found = _similar(pairs, fragments, percent)
+        first, second = F.struct("a", F.col("na").alias("n")), F.struct(F.col("b").alias("a"), F.col("nb").alias("n"))
+        pairs = (met.where(F.col("component") != F.col("other"))
+                 .where(F.least("na", "nb") * 100 >= percent * F.greatest("na", "nb"))
+                 .select(F.least(first, second).alias("x"), F.greatest(first, second).alias("y")).distinct()
+                 .select(F.col("x.a").alias("a"), F.col("y.a").alias("b"), F.col("x.n").alias("na"), F.col("y.n").alias("nb")))
+        found = _similar(pairs, texts, nodes, percent)
         links = stored(found if links is None else links.union(found), "similar-sets")
-        components = stored(connected_components(links, "a", "b"), "similar-groups")
-        # A shingle whose sets are all in one component has nothing left to decide.
-        members = stored(
-            meets.join(components.withColumnRenamed("node", "set_key"), "set_key", "left")
-            .withColumn("component", F.coalesce("component", "set_key"))
-            .withColumn("differ", F.min("component").over(Window.partitionBy("shingle")) != F.max("component").over(Window.partitionBy("shingle")))
-            .where("differ").drop("differ"), "undecided-shingles")
-    named = described.join(components.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn(
+        components = connected_components(links, "a", "b").withColumnRenamed("node", "set_key")
+        if turn < PIVOT_ROUNDS:
+            members = undecided(members.drop("component").join(components, "set_key", "left")
+                                .withColumn("component", F.coalesce("component", "set_key")))
+    named = described.select("doc_id", "n", "set_key").join(components, "set_key", "left").withColumn(
         "component", F.coalesce("component", "set_key"))
     smallest = named.groupBy("component").agg(F.min("doc_id").alias("smallest"))
     return named.join(smallest, "component").select(
