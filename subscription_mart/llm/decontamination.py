@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
-from subscription_mart.llm.shingles import mixed, shingle_set, shingles
+from subscription_mart.llm.shingles import distinct, mixed, shingle_set, shingles
 
 # With 64 functions, an item at the threshold is missed with a chance below one in a million.
 HASHES = 64
@@ -100,7 +100,7 @@ class ItemIndex:
             starts = np.cumsum([0, *map(len, parts[:-1])])
             owner, item = np.divmod(self._candidates(np.concatenate(parts), starts), len(self.ids))
             for d in np.unique(owner):
-                document = np.unique(parts[d])
+                document = distinct(parts[d])
                 for i in item[owner == d]:
                     near = document[np.minimum(np.searchsorted(document, self.sets[i]), len(document) - 1)]
                     share = float(np.mean(near == self.sets[i]))

@@ -11,10 +11,12 @@ from subscription_mart.llm.language import fit_language_model
 from subscription_mart.llm.bpe import BytePairVocabulary
 from subscription_mart.llm.decontamination import contained_items
 from subscription_mart.llm.quality import QualityModel, describe, fit_quality_model
+from subscription_mart.llm.repeats import remove_repeats
 from subscription_mart.llm.sharding import assign_shards
 from subscription_mart.llm.similarity_join import similar_groups
 from subscription_mart.llm.text import fold, stored
 from subscription_mart.llm.toxicity import fit_toxicity_model
+from subscription_mart.llm.vectors import near_copies
 
 ACCEPTED = 0.3
 
@@ -98,3 +100,14 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its shingle count and the group of near copies it belongs to."""
     return similar_groups(_table(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document is long repeated passages, with a digest of the bytes that remain."""
+    cleaned = remove_repeats(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_copy_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding with its number of near copies under the same label, and the group they form."""
+    return near_copies(_table(spark, data_dir, "embeddings"))
