@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from subscription_mart.llm.language import fit_language_model
 from subscription_mart.llm.bpe import BytePairVocabulary
 from subscription_mart.llm.decontamination import contained_items
+from subscription_mart.llm.pages import fit_page_model
 from subscription_mart.llm.quality import QualityModel, describe, fit_quality_model
 from subscription_mart.llm.repeats import remove_repeats
 from subscription_mart.llm.sharding import assign_shards
@@ -111,3 +112,10 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copy_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every embedding with its number of near copies under the same label, and the group they form."""
     return near_copies(_table(spark, data_dir, "embeddings"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    pages = _table(spark, data_dir, "pages")
+    return (pages.select("page_id", "url", fit_page_model(pages).extract(F.col("html")).alias("text"))
+            .withColumn("n_chars", F.length("text").cast("long")))
