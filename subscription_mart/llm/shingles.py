@@ -22,9 +22,9 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def word_hashes(text: str | None, letters: bytes = LOWER) -> np.ndarray:
-    """One hash per word, in text order.  ``letters`` maps each byte of the text before it is split at white space."""
-    return np.fromiter(map(xxh64_intdigest, (text or "").encode().translate(letters).split()), dtype=np.uint64)
+def word_hashes(text: str | None) -> np.ndarray:
+    """One hash per word, in text order."""
+    return np.fromiter(map(xxh64_intdigest, (text or "").encode().translate(LOWER).split()), dtype=np.uint64)
 
 
 def shingles(text: str | None) -> np.ndarray:
