@@ -119,8 +119,13 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["filed", "stretch", "seen", "data"])
 
 
-def repeated_strings(groups: list[list[bytes]]) -> list[list[np.ndarray]]:
-    """For each text of each group: where strings of ``LENGTH`` bytes start that also start elsewhere in the group."""
+def repeated_strings(groups: list[list[bytes]], copies: list[list[int]]) -> list[list[np.ndarray]]:
+    """For each text of each group: where strings of ``LENGTH`` bytes start that also start elsewhere in the group.
+
+    ``copies`` tells how often each text occurs.  In the suffix array equal
+    strings are neighbours, and a string of a text with copies has company
+    even where it stands alone.
+    """
     parts, lengths = [], []
     for group in groups:
         for i, data in enumerate(group):
@@ -137,29 +142,23 @@ def repeated_strings(groups: list[list[bytes]]) -> list[list[np.ndarray]]:
     text_group = np.repeat(np.arange(len(groups)), [sum(len(d) + 1 for d in g) for g in groups])
     same = (hashes[order[1:]] == hashes[order[:-1]]) & room[order[1:]] & room[order[:-1]]
     same &= text_group[order[1:]] == text_group[order[:-1]]
-    repeated = np.zeros(len(symbols), dtype=bool)
+    repeated = room & np.repeat([c > 1 for group in copies for c in group], lengths)
     repeated[order[1:][same]] = repeated[order[:-1][same]] = True
     each = iter(np.flatnonzero(repeated[s:s + n]) for s, n in zip(starts, lengths))
     return [[next(each) for _ in group] for group in groups]
 
 
 def _matched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Repeated strings of the stretches, which arrive sorted by filing hash."""
+    """Repeated strings of the stretches, which arrive grouped by filing hash, small groups first."""
     waiting: list[tuple[int, list[tuple[int, int, bytes]]]] = []
     size = 0
 
     def solve() -> pa.RecordBatch:
-        groups = [[data for _, seen, data in rows for _ in range(min(seen, 2))] for _, rows in waiting]
-        stretches, hits = [], []
-        for (_, rows), found in zip(waiting, repeated_strings(groups)):
-            at = 0
-            for stretch, seen, _ in rows:  # of two copies the first speaks for both
-                if len(found[at]):
-                    stretches.append(stretch)
-                    hits.append(found[at].astype(np.int32))
-                at += min(seen, 2)
-        return pa.RecordBatch.from_arrays([pa.array(stretches, pa.int64()), pa.array(hits, pa.list_(pa.int32()))],
-                                          names=["stretch", "hits"])
+        found = repeated_strings([[data for _, _, data in rows] for _, rows in waiting],
+                                 [[seen for _, seen, _ in rows] for _, rows in waiting])
+        hits = [(row[0], h.astype(np.int32)) for (_, rows), own in zip(waiting, found) for row, h in zip(rows, own) if len(h)]
+        return pa.RecordBatch.from_arrays([pa.array([s for s, _ in hits], pa.int64()),
+                                           pa.array([h for _, h in hits], pa.list_(pa.int32()))], names=["stretch", "hits"])
 
     for batch in batches:
         for row in batch.to_pylist():
@@ -169,7 +168,7 @@ def _matched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     waiting, size = [], 0
                 waiting.append((row["filed"], []))
             waiting[-1][1].append((row["stretch"], row["seen"], row["data"]))
-            size += len(row["data"]) * min(row["seen"], 2)
+            size += len(row["data"])
     if waiting:
         yield solve()
 
@@ -203,8 +202,8 @@ def repeated_places(docs: DataFrame, text: str = "text") -> DataFrame:
            .mapInArrow(_cut_out, "filed long, stretch long, seen int, data binary"))
     sizes = different.groupBy("filed").agg(F.count("*").alias("different"))
     stretches = stored(cut.join(sizes, "filed"), "stretches")
-    gathered = (stretches.where(F.col("different") <= GATHERED).drop("different")
-                .repartition("filed").sortWithinPartitions("filed").mapInArrow(_matched, "stretch long, hits array<int>"))
+    gathered = (stretches.where(F.col("different") <= GATHERED).repartition("filed")
+                .sortWithinPartitions("different", "filed").mapInArrow(_matched, "stretch long, hits array<int>"))
     single = stretches.where(F.col("different") > GATHERED).mapInArrow(
         _single_strings, "string long, stretch long, hit int, seen int")
     again = single.groupBy("string").agg(F.sum("seen").alias("n")).where("n > 1").select("string")
@@ -213,9 +212,12 @@ def repeated_places(docs: DataFrame, text: str = "text") -> DataFrame:
             .agg(F.collect_set(F.struct("first", "hits")).alias("places")))
 
 
-def remove_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, text: str = "text", as_text: bool = False) -> DataFrame:
     """``docs`` with the columns ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept`` (the remaining bytes).
 
+    With ``as_text``, ``kept`` is text, without characters of which only a
+    part remains.
+
     Every byte inside a string of ``LENGTH`` bytes that starts anywhere else
     too, in the same text or another, is removed; all places count, the first
     one included.  ``n_spans`` is the number of maximal removed runs.  Texts
@@ -225,10 +227,11 @@ def remove_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
     added = ["n_bytes", "n_removed", "n_spans", "kept"]
 
     def apply(texts: Column, places: Column) -> Column:
-        @F.pandas_udf("n_bytes long, n_removed long, n_spans long, kept binary")
+        @F.pandas_udf("n_bytes long, n_removed long, n_spans long, kept " + ("string" if as_text else "binary"))
         def removed(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
             for text_batch, place_batch in batches:
-                yield pd.DataFrame([_without(t, p) for t, p in zip(text_batch, place_batch)], columns=added)
+                rows = pd.DataFrame([_without(t, p) for t, p in zip(text_batch, place_batch)], columns=added)
+                yield rows.assign(kept=[k.decode("utf-8", "ignore") for k in rows["kept"]]) if as_text else rows
 
         return removed(texts, places)
 

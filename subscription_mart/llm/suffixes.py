@@ -20,7 +20,8 @@ import numpy as np
 def _ranges(starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
     """All integers of the half-open ranges, range after range."""
     lengths = stops - starts
-    return np.repeat(stops - np.cumsum(lengths), lengths) + np.arange(lengths.sum())
+    ends = np.cumsum(lengths, dtype=np.int32)
+    return np.repeat(stops - ends, lengths) + np.arange(ends[-1] if len(ends) else 0, dtype=np.int32)
 
 
 def suffix_arrays(symbols: np.ndarray) -> np.ndarray:
@@ -31,8 +32,8 @@ def suffix_arrays(symbols: np.ndarray) -> np.ndarray:
     order.  Texts do not influence each other.
     """
     # A closing symbol in front gives the first text a left neighbour like all others.
-    text = np.append(0, symbols).astype(np.int64)
-    ends = np.flatnonzero(text == 0) + 1
+    text = np.append(0, symbols).astype(np.int32)
+    ends = np.flatnonzero(text == 0).astype(np.int32) + 1
     bases, ends = ends[:-1], ends[1:]
     group, before, sizes = _lyndon_groups(text, bases, ends)
     return _emit(text, bases, ends, group, before)[1:] - 1
@@ -44,16 +45,16 @@ def _lyndon_groups(text: np.ndarray, bases: np.ndarray, ends: np.ndarray) -> tup
     owner = np.zeros(n, dtype=np.int64)
     owner[bases] = 1
     key = np.cumsum(owner) * (text.max() + 1) + text
-    order = np.argsort(key, kind="stable")  # suffixes by place
-    place = np.empty(n, dtype=np.int64)
+    order = np.argsort(key, kind="stable").astype(np.int32)  # suffixes by place
+    place = np.empty(n, dtype=np.int32)
     place[order] = np.arange(n)
-    firsts = np.flatnonzero(np.diff(key[order], prepend=-1))
-    sizes, group = np.zeros(n, dtype=np.int64), np.empty(n, dtype=np.int64)
+    firsts = np.flatnonzero(np.diff(key[order], prepend=-1)).astype(np.int32)
+    sizes, group = np.zeros(n, dtype=np.int32), np.empty(n, dtype=np.int32)
     sizes[firsts] = np.diff(np.append(firsts, n))
     group[order] = np.repeat(firsts, sizes[firsts])
-    first_by_end = np.zeros(n + 1, dtype=np.int64)
+    first_by_end = np.zeros(n + 1, dtype=np.int32)
     first_by_end[firsts + sizes[firsts]] = firsts
-    before = np.zeros(n, dtype=np.int64)
+    before = np.zeros(n, dtype=np.int32)
     moving = np.zeros(n, dtype=bool)
     at = ends
     while True:
@@ -85,7 +86,7 @@ def _lyndon_groups(text: np.ndarray, bases: np.ndarray, ends: np.ndarray) -> tup
         moved, count = moved[sort], count[sort]
         old = group[moved]
         edges = np.flatnonzero(np.diff(old, prepend=-1))
-        lengths = np.diff(np.append(edges, len(old)))
+        lengths = np.diff(np.append(edges, len(old))).astype(np.int32)
         buckets = old[edges]
         stops = buckets + sizes[buckets]
         target = _ranges(stops - lengths, stops)
@@ -109,8 +110,8 @@ def _lyndon_groups(text: np.ndarray, bases: np.ndarray, ends: np.ndarray) -> tup
 
 def _emit(text: np.ndarray, bases: np.ndarray, ends: np.ndarray, group: np.ndarray, before: np.ndarray) -> np.ndarray:
     """Second phase: the suffixes of each text in order."""
-    result = np.zeros(len(text), dtype=np.int64)
-    free = np.arange(len(text))  # first free place of the group that starts here
+    result = np.zeros(len(text), dtype=np.int32)
+    free = np.arange(len(text), dtype=np.int32)  # first free place of the group that starts here
     placed = text == 0
     result[bases] = ends - 1
     at, stops = bases.copy(), ends
