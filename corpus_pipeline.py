@@ -51,10 +51,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def encode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of each document, and whether they decode to its text."""
-    tokens = jobs.vocabulary()
-    encoded = docs.select("doc_id", "text", tokens.encode(F.col("text")).alias("token_ids"))
+    encoded = jobs.vocabulary().add_tokens(docs.select("doc_id", "text"))
     return encoded.select("doc_id", "token_ids", F.size("token_ids").alias("n_tokens"),
-                          (tokens.decode(F.col("token_ids")) == F.coalesce("text", F.lit(""))).alias("decodes"))
+                          (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("decodes"))
 
 
 STAGES = [

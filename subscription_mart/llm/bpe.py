@@ -15,21 +15,21 @@ import json
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
 
 from subscription_mart.llm.shingles import distinct
 
 # How byte-level vocabularies split text into words before merging.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
-# Characters encoded at once.
-BLOCK_CHARS = 1 << 25
+# Characters encoded at once, positions looked up at once, and texts returned at once.
+BLOCK_CHARS, INDEXED, RETURNED = 1 << 24, 1 << 18, 200
 
 _END, _MERGED = -1, -2
 
@@ -110,8 +110,8 @@ class BytePairVocabulary:
                     heapq.heappush(active, rank)
                 positions[rank].append(at[start:stop])
 
-        if len(self.merges):
-            index(np.arange(len(ids), dtype=np.int32))
+        for start in range(0, len(ids) if len(self.merges) else 0, INDEXED):
+            index(np.arange(start, min(start + INDEXED, len(ids)), dtype=np.int32))
         while active:
             rank = heapq.heappop(active)
             left, right, merged = self.merges[rank]
@@ -165,28 +165,28 @@ class BytePairVocabulary:
                 block, size = [], 0
         yield from encoded(block)
 
-    def encode(self, text: Column) -> Column:
-        """Token ids (array<int>) of a text column; null and empty texts have none."""
-        vocabulary = self
+    def decoded(self, ids: np.ndarray) -> str:
+        """Text of token ids.  Unknown ids are skipped; bytes that are no UTF-8 become replacement characters."""
+        return b"".join(map(self.token_bytes.__getitem__, ids.tolist())).decode("utf-8", "replace")
 
-        @F.pandas_udf("array<int>")
-        def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            for texts in batches:
-                yield pd.Series(list(vocabulary.encode_texts(texts)), dtype=object)
+    def add_tokens(self, docs: DataFrame, text: str = "text") -> DataFrame:
+        """``docs`` with ``token_ids`` (array<int>) and ``decoded``, the text that these ids decode to.
 
-        return ids(text)
-
-    def decode(self, ids: Column) -> Column:
-        """Text of a column of token ids.
-
-        Unknown ids are skipped, byte sequences that are no UTF-8 become
-        replacement characters, and a null array gives empty text.
+        Null and empty texts have no ids and decode to empty text.  Existing
+        columns of these names are replaced.
         """
-        token_bytes = self.token_bytes
-
-        @F.pandas_udf("string")
-        def text(batch: pd.Series) -> pd.Series:
-            return pd.Series([b"".join(map(token_bytes.__getitem__, [] if row is None else row.tolist()))
-                              .decode("utf-8", "replace") for row in batch], dtype=object)
-
-        return text(ids)
+        vocabulary, rows = self, docs.drop(*({"token_ids", "decoded"} - {text}))
+        kept = [c for c in rows.columns if c not in ("token_ids", "decoded")]
+
+        def tokenized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                encoded = vocabulary.encode_texts(t.as_py() for t in batch.column(text))
+                for start in range(0, len(batch), RETURNED):
+                    part = batch.select(kept).slice(start, RETURNED)
+                    ids = list(islice(encoded, len(part)))
+                    yield pa.RecordBatch.from_arrays(
+                        [*part.columns, pa.array(ids, pa.list_(pa.int32())), pa.array(map(vocabulary.decoded, ids), pa.string())],
+                        names=[*kept, "token_ids", "decoded"])
+
+        schema = StructType([rows.schema[c] for c in kept]).add("token_ids", ArrayType(IntegerType())).add("decoded", StringType())
+        return rows.mapInArrow(tokenized, schema)

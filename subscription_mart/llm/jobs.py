@@ -84,11 +84,10 @@ def vocabulary(path: str | None = None) -> BytePairVocabulary:
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count of every document, with digests of its token ids and of the text they decode to."""
-    tokens = vocabulary()
-    encoded = _table(spark, data_dir, "documents").select("doc_id", tokens.encode(F.col("text")).alias("ids"))
-    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                          F.sha2(F.array_join("ids", ",").cast("binary"), 256).alias("ids_sha256"),
-                          F.sha2(tokens.decode(F.col("ids")).cast("binary"), 256).alias("decoded_sha256"))
+    encoded = vocabulary().add_tokens(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return encoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join("token_ids", ",").cast("binary"), 256).alias("ids_sha256"),
+                          F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
