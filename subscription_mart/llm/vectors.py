@@ -14,6 +14,8 @@ from subscription_mart.llm.text import stored
 
 # Different vectors of one label in a block; blocks are compared pair by pair.
 BLOCK = 2048
+# Radius of the first level.  Unrelated vectors are about 1.4 apart, so larger balls would separate nothing.
+TOP_RADIUS = 0.5
 _SLACK = 1e-9
 
 
@@ -38,7 +40,7 @@ class CoverTree:
     def build(cls, points: np.ndarray) -> CoverTree:
         order = np.arange(len(points))
         centre, reach, first, last, children = [0], [2.0], [0], [len(points)], [np.empty(0, dtype=np.int64)]
-        open_nodes = [(0, 2.0)]
+        open_nodes = [(0, 2 * TOP_RADIUS)]
         while open_nodes:
             node, radius = open_nodes.pop()
             start, stop = first[node], last[node]
