@@ -24,6 +24,8 @@ FRAGMENTS = 8
 # Shingle frequencies are added up in this many counters, handled in runs of COUNTER_RUN.
 COUNTERS, COUNTER_RUN = 1 << 20, 1 << 14
 SIGNATURE_BITS = 1024
+# Size of the filter that picks the texts whose sets are read; texts it lets through in vain cost time only.
+FILTER_BITS = 1 << 24
 # Comparisons with one chosen member per shingle, before all pairs still undecided are compared.
 PIVOT_ROUNDS = 2
 
@@ -111,20 +113,36 @@ def _leading_shingles(texts: DataFrame, frequency: np.ndarray, percent: int) ->
     return texts.select("text").mapInArrow(lead, "shingle long, set_key long, n long")
 
 
-def _fragmented(texts: DataFrame) -> DataFrame:
-    """(set_key, fragment, part): each set cut at fixed points of the shingle order."""
+def _marked(keys: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size with one bit set for each key; several keys may share a bit."""
+    place = F.pmod("key", F.lit(FILTER_BITS)) + 1
+    runs = keys.toDF("key").groupBy(F.bitmap_bucket_number(place).alias("run")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect()
+    marked = np.zeros((FILTER_BITS >> 15, 1 << 12), dtype=np.uint8)
+    for run, bits in runs:
+        marked[run - 1] = np.frombuffer(bits, dtype=np.uint8)
+    return marked.ravel()
+
+
+def _fragmented(texts: DataFrame, marked: np.ndarray) -> DataFrame:
+    """(set_key, fragment, part): the sets of the marked texts, each cut at fixed points of the shingle order."""
     cuts = np.array([(k << 64) // FRAGMENTS for k in range(1, FRAGMENTS)], dtype=np.uint64)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        done: set[int] = set()  # copies in one task are cut once
         for batch in batches:
-            for text in batch.column("text"):
+            for key, text in zip(batch.column("text_key").to_pylist(), batch.column("text")):
+                place = key % FILTER_BITS
+                if not marked[place >> 3] >> (place & 7) & 1 or key in done:
+                    continue
+                done.add(key)
                 found = shingle_set(text.as_py())
                 parts = np.split(found.astype(np.int64), np.searchsorted(found, cuts))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([_set_key(found)] * FRAGMENTS, pa.int64()), pa.array(range(FRAGMENTS), pa.int32()),
                      pa.array(parts, pa.list_(pa.int64()))], names=["set_key", "fragment", "part"])
 
-    return texts.select("text").mapInArrow(cut, "set_key long, fragment int, part array<long>")
+    return texts.select("text_key", "text").mapInArrow(cut, "set_key long, fragment int, part array<long>")
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
@@ -138,9 +156,8 @@ def _similar(pairs: DataFrame, texts: DataFrame, nodes: DataFrame, percent: int)
     possible = stored(
         pairs.join(signatures.toDF("a", "sa"), "a").join(signatures.toDF("b", "sb"), "b")
         .where(differ * (100 + percent) <= (F.col("na") + F.col("nb")) * (100 - percent)).drop("sa", "sb"), "possible-pairs")
-    involved = stored(possible.select("a").union(possible.select("b")).toDF("set_key").distinct()
-                      .join(nodes, "set_key").select("text_key"), "compared-texts")
-    parts = stored(_fragmented(texts.join(involved, "text_key", "left_semi")).groupBy("set_key", "fragment")
+    compared = possible.select("a").union(possible.select("b")).toDF("set_key").distinct().join(nodes, "set_key")
+    parts = stored(_fragmented(texts, _marked(compared.select("text_key"))).groupBy("set_key", "fragment")
                    .agg(F.first("part").alias("part")), "shingle-fragments")
     partial = (possible.join(parts.toDF("a", "fragment", "part_a"), "a").join(parts.toDF("b", "fragment", "part_b"), ["b", "fragment"])
                .select("a", "b", "na", "nb", F.size(F.array_intersect("part_a", "part_b")).alias("shared")))
