@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from subscription_mart.functions.measures import exact_sum
 from subscription_mart.operators.kpi import dated_lines
-from subscription_mart.operators.lookups import DEFAULT_BROADCAST_ROWS, sized_lookup
+from subscription_mart.operators.lookups import stored_lookup
 
 # Relative standard deviation of the distinct-count sketches.  Estimates
 # stay within 5% of the exact count with a wide margin (5 standard deviations).
@@ -34,10 +34,9 @@ def approx_unique_customers_monthly(fact_revenue: DataFrame) -> DataFrame:
     ).orderBy("year", "month_number")
 
 
-def approx_revenue_by_region(fact_revenue: DataFrame, dim_geography: DataFrame,
-                             lookup_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def approx_revenue_by_region(fact_revenue: DataFrame, dim_geography: DataFrame) -> DataFrame:
     """Exact revenue and estimated distinct orders and customers per region and subregion."""
-    geo = sized_lookup(dim_geography, lookup_rows).select("geography_key", "region", "subregion")
+    geo = stored_lookup(dim_geography).select("geography_key", "region", "subregion")
     grouped = fact_revenue.select("geography_key", "order_id", "customer_id", "sales_amount").join(
         geo, "geography_key").groupBy("region", "subregion").agg(
         exact_sum("sales_amount").alias("total_revenue"),

@@ -1,18 +1,12 @@
-"""Joins against small lookup tables whose size is checked, not assumed.
+"""Lookup tables stored once, so that Spark knows their size.
 
 A dimension built with ``distinct`` over a large table looks as large as
 that table to the planner, so Spark would shuffle the fact to join it.  A
-lookup is therefore written once as a table in the shared checkpoint folder
-(which also cuts its lineage and survives the loss of an executor), counted
-from the stored files, and marked for broadcast only when it is within a
-row bound.  Beyond the bound the join stays a shuffle join, where adaptive
-execution splits skewed keys.
-
-A lookup already stored by this function is returned as it is, so a
-dimension shared by several joins of one job is written once, and its
-counted size stays known (``stored_rows``): a table derived from it by
-filtering or grouping is no larger, so it may be broadcast without a
-count of its own.
+lookup is therefore written once as a table in the shared checkpoint folder.
+That also cuts its lineage and survives the loss of an executor.  Spark then
+chooses the join from the bytes of the stored files: a small lookup is
+broadcast, a large one is joined by a shuffle whose skewed keys adaptive
+execution splits.
 """
 
 from __future__ import annotations
@@ -20,32 +14,18 @@ from __future__ import annotations
 import weakref
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from subscription_mart.session import work_path
 
-# Lookups up to this many rows are broadcast to every task.
-DEFAULT_BROADCAST_ROWS = 200_000
+_stored: weakref.WeakSet = weakref.WeakSet()
 
-_stored: weakref.WeakKeyDictionary = weakref.WeakKeyDictionary()
 
-
-def sized_lookup(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``df`` materialised once, with a broadcast hint when it has at most ``max_rows`` rows.
-
-    Select the columns a join needs from the result; the hint stays with it.
-    """
+def stored_lookup(df: DataFrame) -> DataFrame:
+    """``df`` written once and read back; a lookup stored before is returned as it is."""
     if df in _stored:
         return df
     path = work_path(df.sparkSession, "lookups/table")
     df.write.parquet(path)
-    stored = df.sparkSession.read.parquet(path)
-    rows = stored.count()
-    result = F.broadcast(stored) if rows <= max_rows else stored
-    _stored[result] = rows
+    result = df.sparkSession.read.parquet(path)
+    _stored.add(result)
     return result
-
-
-def stored_rows(df: DataFrame) -> int | None:
-    """Row count of a lookup stored by ``sized_lookup``; None for any other DataFrame."""
-    return _stored.get(df)

@@ -18,6 +18,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from subscription_mart.session import checkpoint_dir
+
 # Attributes a churn model may learn from (never the churn flag itself,
 # total charges, which grow until a subscriber leaves, or the id).
 CHURN_CATEGORICAL = [
@@ -28,6 +30,8 @@ CHURN_CATEGORICAL = [
 ]
 CHURN_NUMERIC = ["tenure_months", "monthly_charges"]
 HOLDOUT_FRACTION = 0.2
+# Passes within which the segments must settle; they usually do within 30.
+MAX_PASSES = 300
 
 
 @dataclass
@@ -80,6 +84,7 @@ def churn_model(clean_subscribers: DataFrame, seed: int = 42, model_path: str |
     rows) beside it.  The split is drawn once and materialised (checkpointed),
     so training, evaluation and scoring all see the same split.
     """
+    checkpoint_dir(clean_subscribers.sparkSession)
     data = churn_features(clean_subscribers).withColumn("_u", F.rand(seed))
     data = data.withColumn(
         "in_holdout", F.col("label").isNotNull() & (F.col("_u") < HOLDOUT_FRACTION)).checkpoint(eager=True)
@@ -109,9 +114,11 @@ def subscriber_segments(clean_subscribers: DataFrame, k: int = 4, seed: int = 7)
     """Cluster subscribers by standardised tenure and monthly charge with k-means.
 
     Both values are standardised by their mean and population standard
-    deviation.  Lloyd iterations run until no centre moves, so every row's
-    centre is its nearest and each centre is the mean of its rows.
+    deviation.  Lloyd iterations run until no centre moves by more than
+    1e-9, so every row's centre is its nearest and each centre is the mean of
+    its rows.  It is an error if they do not settle.
     """
+    checkpoint_dir(clean_subscribers.sparkSession)
     rows = clean_subscribers.where(
         F.col("tenure_months").isNotNull() & F.col("monthly_charges").isNotNull()).select(
         "customer_id", "tenure_months", "monthly_charges")
@@ -132,8 +139,10 @@ def subscriber_segments(clean_subscribers: DataFrame, k: int = 4, seed: int = 7)
         z("monthly_charges", stats["mc"], stats["sc"]).alias("zc"),
     ).checkpoint(eager=True)
     points = VectorAssembler(inputCols=["zt", "zc"], outputCol="features").transform(standardised)
-    model = KMeans(k=k, seed=seed, maxIter=1000, tol=0.0, featuresCol="features",
+    model = KMeans(k=k, seed=seed, maxIter=MAX_PASSES, tol=1e-9, featuresCol="features",
                    predictionCol="segment_id").fit(points)
+    if model.summary.numIter >= MAX_PASSES:
+        raise RuntimeError(f"subscriber segments did not settle within {MAX_PASSES} passes")
     spark = clean_subscribers.sparkSession
     centres = spark.createDataFrame(
         [(i, float(c[0]), float(c[1])) for i, c in enumerate(model.clusterCenters())],

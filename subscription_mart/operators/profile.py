@@ -93,44 +93,3 @@ def numeric_ranges(raw_sales: DataFrame) -> DataFrame:
         mean = F.sum(F.col(c).cast("decimal(38,0)")).cast("double") / F.count(c)
         stats += [F.min(c).alias(f"min_{c}"), F.max(c).alias(f"max_{c}"), mean.alias(f"avg_{c}")]
     return parsed.agg(*stats)
-
-
-# ---------------------------------------------------------------- reference SQL (DuckDB)
-
-def _sql_profiles() -> dict[str, str]:
-    from subscription_mart.functions.duckdb_sql import plain_decimal
-    whole_sales = f"CAST({plain_decimal('sales', 38, 0)} AS BIGINT)"
-    whole_profit = f"CAST({plain_decimal('profit', 38, 0)} AS BIGINT)"
-    return {
-        "null_profile_subscribers": """
-SELECT COUNT(*) AS total_rows, COUNT(*) FILTER (WHERE customerid IS NULL) AS null_customerids,
-  COUNT(*) FILTER (WHERE monthlycharges IS NULL) AS null_monthly_charges,
-  COUNT(*) FILTER (WHERE totalcharges IS NULL) AS null_total_charges,
-  COUNT(*) FILTER (WHERE churn IS NULL) AS null_churn, COUNT(*) FILTER (WHERE tenuremonths IS NULL) AS null_tenure
-FROM subscriber_snapshot""",
-        "null_profile_sales": """
-SELECT COUNT(*) AS total_rows, COUNT(*) FILTER (WHERE order_id IS NULL) AS null_order_ids,
-  COUNT(*) FILTER (WHERE sales IS NULL) AS null_sales, COUNT(*) FILTER (WHERE profit IS NULL) AS null_profit
-FROM order_lines""",
-        "duplicate_subscriber_ids": """
-SELECT customerid, COUNT(*) AS appearance_count FROM subscriber_snapshot GROUP BY customerid HAVING COUNT(*) > 1""",
-        "distinct_values": """
-SELECT DISTINCT 'contract' AS column_name, contract AS value FROM subscriber_snapshot
-UNION SELECT DISTINCT 'internetservice', internetservice FROM subscriber_snapshot
-UNION SELECT DISTINCT 'churn', churn FROM subscriber_snapshot""",
-        "unparseable_total_charges": """
-SELECT totalcharges, COUNT(*) AS row_count FROM subscriber_snapshot
-WHERE NOT coalesce(regexp_full_match(trim(totalcharges), '[+-]?[0-9]+([.][0-9]+)?'), false)
-GROUP BY totalcharges""",
-        "date_format_sample": """
-SELECT order_date, CAST(length(order_date) AS INT) AS date_length
-FROM (SELECT DISTINCT order_date FROM order_lines) d ORDER BY order_date NULLS FIRST LIMIT 10""",
-        "numeric_ranges": f"""
-SELECT MIN(s) AS min_sales, MAX(s) AS max_sales, CAST(SUM(s) AS DOUBLE) / COUNT(s) AS avg_sales,
-  MIN(p) AS min_profit, MAX(p) AS max_profit, CAST(SUM(p) AS DOUBLE) / COUNT(p) AS avg_profit
-FROM (SELECT {whole_sales} AS s, {whole_profit} AS p FROM order_lines) v""",
-    }
-
-
-# DuckDB SQL stating what each raw-table profile returns.
-PROFILE_SQL = _sql_profiles()

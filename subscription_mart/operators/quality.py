@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from subscription_mart.functions.measures import percent_of
 from subscription_mart.functions.parse import plain_decimal, slash_date, whole_number
 from subscription_mart.operators.clean import profit_amount, sales_amount
-from subscription_mart.operators.lookups import DEFAULT_BROADCAST_ROWS, sized_lookup
+from subscription_mart.operators.lookups import stored_lookup
 from subscription_mart.operators.model import fact_weight
-from subscription_mart.schemas import SALES_FEED_COLUMNS, SUBSCRIBER_FEED_COLUMNS
+from subscription_mart.schemas import SALES_FEED_COLUMNS
 from subscription_mart.sources.sinks import publish_table
 
 
@@ -112,8 +112,7 @@ def product_key_collisions(dim_product: DataFrame) -> DataFrame:
 
 
 def fact_fanout_report(clean_sales: DataFrame, fact_revenue: DataFrame, dim_geography: DataFrame,
-                       clean_subscribers: DataFrame, fact_churn: DataFrame,
-                       lookup_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                       clean_subscribers: DataFrame, fact_churn: DataFrame) -> DataFrame:
     """Source rows, fact rows and fanned source rows for each fact table.
 
     A clean sales line fans out when its country, city and region match
@@ -121,11 +120,10 @@ def fact_fanout_report(clean_sales: DataFrame, fact_revenue: DataFrame, dim_geog
     more than once among clean rows.
     """
     places = ["country", "city", "region"]
-    shared_places = sized_lookup(
+    shared_places = stored_lookup(
         dim_geography.where(F.col("country").isNotNull() & F.col("city").isNotNull()
                             & F.col("region").isNotNull())
-        .groupBy(*places).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select(*places),
-        lookup_rows)
+        .groupBy(*places).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select(*places))
     sales = clean_sales.agg(F.count(F.lit(1)).alias("source_rows")).crossJoin(
         fact_revenue.agg(F.count(F.lit(1)).alias("fact_rows"))).crossJoin(
         clean_sales.join(shared_places, places, "left_semi").agg(F.count(F.lit(1)).alias("fanned_source_rows")))
@@ -153,7 +151,8 @@ def late_landing_lines(raw_sales: DataFrame, late_after_days: int = LATE_AFTER_D
 
     A line is late when it lands ``late_after_days`` or more days after its
     order date.  Late lines restate months already reported, so this shows
-    how far back a monthly refresh has to reach.
+    how far back a monthly refresh has to reach.  Every landed line counts,
+    also a copy or resend of a line that first landed in time.
     """
     order_date = slash_date(F.col("order_date"))
     lag = F.datediff(F.to_date("landed_at"), order_date)
@@ -202,96 +201,3 @@ def subscriber_changes(raw_subscribers: DataFrame) -> DataFrame:
         F.count_if(known & ~F.col("contract_type").eqNullSafe(F.col("prev_contract_type"))).alias("contract_changes"),
         F.count_if(known & ~F.col("monthly_charges").eqNullSafe(F.col("prev_monthly_charges"))).alias("charge_changes"),
     ).orderBy("source_file")
-
-# ---------------------------------------------------------------- reference SQL (DuckDB)
-
-def _sql_quality() -> dict[str, str]:
-    from subscription_mart.functions.duckdb_sql import percent, plain_decimal, slash_date, whole_number
-    from subscription_mart.operators.model import CHURN_STAR_SQL, SALES_STAR_SQL
-    feed = ", ".join(SALES_FEED_COLUMNS)
-    both = SALES_STAR_SQL + ", " + CHURN_STAR_SQL[len("WITH "):]
-    checks = {
-        "order_date": f"{slash_date('order_date')} IS NULL",
-        "sales": f"{plain_decimal('sales', 10, 2)} IS NULL",
-        "profit": f"{plain_decimal('profit', 10, 2)} IS NULL",
-        "quantity": f"{whole_number('quantity')} IS NULL",
-        "customer_id": "coalesce(trim(customer_id), '') = ''",
-    }
-    reasons = "concat_ws(',', " + ", ".join(
-        f"CASE WHEN {checks[r]} THEN '{r}' END" for r in QUARANTINE_REASONS) + ")"
-    date = slash_date("order_date")
-    late = f"""
-SELECT landing_year, landing_month, lines, dated_lines, late_lines, {percent('late_lines', 'dated_lines')} AS late_pct,
-  max_lag_days
-FROM (SELECT CAST(year(landed_at) AS INT) AS landing_year, CAST(month(landed_at) AS INT) AS landing_month,
-        COUNT(*) AS lines, COUNT({date}) AS dated_lines,
-        COUNT(*) FILTER (WHERE date_diff('day', {date}, CAST(landed_at AS DATE)) >= 30) AS late_lines,
-        CAST(MAX(date_diff('day', {date}, CAST(landed_at AS DATE))) AS INT) AS max_lag_days
-      FROM order_lines GROUP BY 1, 2) g
-ORDER BY landing_year, landing_month"""
-    charge = plain_decimal("monthlycharges", 10, 2)
-    changes = f"""
-WITH rows AS (
-  SELECT trim(customerid) AS customer_id, source_file, landed_at, upper(trim(churn)) AS churn_flag,
-    trim(contract) AS contract_type, {charge} AS monthly_charges
-  FROM subscriber_snapshot WHERE coalesce(trim(customerid), '') <> ''),
-per_extract AS (
-  SELECT customer_id, source_file, landed_at, churn_flag, contract_type, monthly_charges FROM (
-    SELECT *, row_number() OVER (PARTITION BY customer_id, source_file
-      ORDER BY landed_at DESC, churn_flag DESC NULLS LAST, contract_type DESC NULLS LAST,
-               monthly_charges DESC NULLS LAST) AS rn FROM rows) r WHERE rn = 1),
-prev AS (
-  SELECT *, lag(landed_at) OVER w AS prev_landed_at, lag(churn_flag) OVER w AS prev_churn_flag,
-    lag(contract_type) OVER w AS prev_contract_type, lag(monthly_charges) OVER w AS prev_monthly_charges
-  FROM per_extract WINDOW w AS (PARTITION BY customer_id ORDER BY landed_at, source_file))
-SELECT source_file, COUNT(*) AS subscribers,
-  COUNT(*) FILTER (WHERE prev_landed_at IS NULL) AS new_subscribers,
-  COUNT(*) FILTER (WHERE prev_landed_at IS NOT NULL AND coalesce(prev_churn_flag = 'YES', false) = false
-                   AND coalesce(churn_flag = 'YES', false)) AS newly_churned,
-  COUNT(*) FILTER (WHERE prev_landed_at IS NOT NULL AND coalesce(prev_churn_flag = 'YES', false)
-                   AND coalesce(churn_flag = 'YES', false) = false) AS reactivated,
-  COUNT(*) FILTER (WHERE prev_landed_at IS NOT NULL AND contract_type IS DISTINCT FROM prev_contract_type)
-    AS contract_changes,
-  COUNT(*) FILTER (WHERE prev_landed_at IS NOT NULL AND monthly_charges IS DISTINCT FROM prev_monthly_charges)
-    AS charge_changes
-FROM prev GROUP BY source_file ORDER BY source_file"""
-    return {
-        "subscriber_changes": changes,
-        "late_landing_lines": late,
-        "dedup_order_lines": f"""
-SELECT {feed}, MIN(landed_at) AS first_landed_at,
-  arg_min(source_file, (landed_at, source_file)) AS first_source_file, COUNT(*) AS copies
-FROM order_lines GROUP BY ALL""",
-        "quarantine_sales_rows": f"""
-SELECT row_id, source_file, landed_at, order_date, sales, profit, quantity, customer_id, reasons
-FROM (SELECT *, {reasons} AS reasons FROM order_lines) r WHERE reasons <> ''""",
-        "geography_key_collisions": SALES_STAR_SQL + """
-SELECT geography_key, COUNT(*) AS variant_count,
-  list_sort(list(DISTINCT subregion) FILTER (WHERE subregion IS NOT NULL)) AS subregions
-FROM dim_geography WHERE geography_key IS NOT NULL GROUP BY geography_key HAVING COUNT(*) > 1""",
-        "product_key_collisions": SALES_STAR_SQL + """
-SELECT product_key, COUNT(*) AS variant_count,
-  list_sort(list(DISTINCT product_name) FILTER (WHERE product_name IS NOT NULL)) AS product_names
-FROM dim_product WHERE product_key IS NOT NULL GROUP BY product_key HAVING COUNT(*) > 1""",
-        "fact_fanout_report": both + """
-SELECT 'fact_revenue' AS table_name, (SELECT COUNT(*) FROM clean_sales) AS source_rows,
-  (SELECT COUNT(*) FROM fact_revenue) AS fact_rows,
-  (SELECT COUNT(*) FROM clean_sales c WHERE (SELECT COUNT(*) FROM dim_geography g WHERE g.country = c.country
-     AND g.city = c.city AND g.region = c.region) > 1) AS fanned_source_rows,
-  (SELECT COUNT(*) FROM fact_revenue) - (SELECT COUNT(*) FROM clean_sales) AS extra_rows
-UNION ALL
-SELECT 'fact_churn', (SELECT COUNT(*) FROM clean_subscribers), (SELECT COUNT(*) FROM fact_churn),
-  (SELECT coalesce(SUM(n), 0) FROM (SELECT COUNT(*) AS n FROM clean_subscribers GROUP BY customer_id
-     HAVING COUNT(*) > 1) r),
-  (SELECT COUNT(*) FROM fact_churn) - (SELECT COUNT(*) FROM clean_subscribers)""",
-        "subscriber_upsert": f"""
-SELECT trim(customerid) AS customer_id, {", ".join(c for c in SUBSCRIBER_FEED_COLUMNS[1:])}, source_file, landed_at
-FROM (SELECT *, row_number() OVER (PARTITION BY trim(customerid) ORDER BY landed_at DESC, source_file DESC,
-        {", ".join(c + " DESC NULLS LAST" for c in SUBSCRIBER_FEED_COLUMNS[1:])}) AS rn
-      FROM subscriber_snapshot WHERE coalesce(trim(customerid), '') <> '') r
-WHERE rn = 1""",
-    }
-
-
-# DuckDB SQL stating what each data-quality job returns.
-QUALITY_SQL = _sql_quality()

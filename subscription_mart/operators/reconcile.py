@@ -97,66 +97,3 @@ def risk_distribution(fact_churn: DataFrame) -> DataFrame:
         round_ratio("monthly_sum", "monthly_n").alias("avg_monthly_charges"),
         "revenue_at_risk",
     ).orderBy(F.col("revenue_at_risk").desc_nulls_first(), "churn_risk_segment")
-
-
-# ---------------------------------------------------------------- reference SQL (DuckDB)
-
-def _sql_reconcile() -> dict[str, str]:
-    from subscription_mart.functions.duckdb_sql import mean, percent, ratio
-    from subscription_mart.operators.clean import CLEAN_SALES_SQL, CLEAN_SUBSCRIBERS_SQL
-    from subscription_mart.operators.model import CHURN_STAR_SQL, SALES_STAR_SQL
-    sales_star = SALES_STAR_SQL
-    both = sales_star + ", " + CHURN_STAR_SQL[len("WITH "):]
-    return {
-        "bronze_row_counts": """
-SELECT 'raw_subscribers' AS table_name, COUNT(*) AS row_count FROM subscriber_snapshot
-UNION ALL SELECT 'raw_sales', COUNT(*) FROM order_lines""",
-        "silver_row_counts": f"""
-WITH clean_subscribers AS ({CLEAN_SUBSCRIBERS_SQL}), clean_sales AS ({CLEAN_SALES_SQL})
-SELECT 'clean_subscribers' AS table_name, COUNT(*) AS row_count FROM clean_subscribers
-UNION ALL SELECT 'clean_sales', COUNT(*) FROM clean_sales""",
-        "churn_distribution": f"""
-WITH clean_subscribers AS ({CLEAN_SUBSCRIBERS_SQL})
-SELECT churn_flag, COUNT(*) AS customer_count, {percent('COUNT(*)', 'SUM(COUNT(*)) OVER ()')} AS percentage
-FROM clean_subscribers GROUP BY churn_flag""",
-        "tier_category_sales": f"""
-WITH clean_sales AS ({CLEAN_SALES_SQL})
-SELECT product_tier, product_category, COUNT(*) AS transaction_count,
-  CAST(SUM(sales_amount) AS DECIMAL(38,2)) AS total_sales
-FROM clean_sales GROUP BY product_tier, product_category
-ORDER BY total_sales DESC NULLS FIRST, product_tier, product_category""",
-        "record_flag_counts": f"""
-WITH clean_sales AS ({CLEAN_SALES_SQL})
-SELECT record_flag, COUNT(*) AS row_count FROM clean_sales GROUP BY record_flag""",
-        "gold_row_counts": both + """
-SELECT 'dim_customer' AS table_name, COUNT(*) AS row_count FROM dim_customer
-UNION ALL SELECT 'dim_product', COUNT(*) FROM dim_product
-UNION ALL SELECT 'dim_geography', COUNT(*) FROM dim_geography
-UNION ALL SELECT 'dim_date', COUNT(*) FROM dim_date
-UNION ALL SELECT 'fact_revenue', COUNT(*) FROM fact_revenue
-UNION ALL SELECT 'fact_churn', COUNT(*) FROM fact_churn""",
-        "sales_mart_refresh": sales_star + """
-SELECT 'clean_sales' AS table_name, COUNT(*) AS row_count FROM clean_sales
-UNION ALL SELECT 'dim_product', COUNT(*) FROM dim_product
-UNION ALL SELECT 'dim_geography', COUNT(*) FROM dim_geography
-UNION ALL SELECT 'dim_date', COUNT(*) FROM dim_date
-UNION ALL SELECT 'fact_revenue', COUNT(*) FROM fact_revenue""",
-        "churn_mart_refresh": CHURN_STAR_SQL + """
-SELECT 'clean_subscribers' AS table_name, COUNT(*) AS row_count FROM clean_subscribers
-UNION ALL SELECT 'dim_customer', COUNT(*) FROM dim_customer
-UNION ALL SELECT 'fact_churn', COUNT(*) FROM fact_churn""",
-        "revenue_totals": sales_star + f"""
-SELECT COUNT(DISTINCT order_id) AS total_orders, COUNT(DISTINCT customer_id) AS unique_customers,
-  CAST(SUM(sales_amount) AS DECIMAL(38,2)) AS total_revenue, CAST(SUM(profit_amount) AS DECIMAL(38,2)) AS total_profit,
-  {mean('profit_margin_pct')} AS avg_profit_margin,
-  {ratio('SUM(sales_amount)', 'COUNT(DISTINCT order_id)')} AS avg_order_value
-FROM fact_revenue""",
-        "risk_distribution": CHURN_STAR_SQL + f"""
-SELECT churn_risk_segment, COUNT(*) AS customer_count, {mean('monthly_charges')} AS avg_monthly_charges,
-  CAST(SUM(lost_annual_revenue) AS DECIMAL(38,2)) AS revenue_at_risk
-FROM fact_churn GROUP BY churn_risk_segment ORDER BY revenue_at_risk DESC NULLS FIRST, churn_risk_segment""",
-    }
-
-
-# DuckDB SQL stating what each reconciliation report returns.
-RECONCILE_SQL = _sql_reconcile()

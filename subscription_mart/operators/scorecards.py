@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from subscription_mart.functions.measures import exact_sum, percent_of, round_ratio
 from subscription_mart.operators.kpi import churn_by_key, customer_rows_by, dated_lines
+from subscription_mart.operators.lookups import stored_lookup
 from subscription_mart.operators.model import fact_weight
 
 
@@ -95,19 +96,21 @@ def scorecard_customer_geo(top_customers: DataFrame, fact_revenue: DataFrame,
 def revenue_split(fact_revenue: DataFrame, dim_geography: DataFrame, dim_product: DataFrame) -> DataFrame:
     """Revenue and share by region, by product category and by industry in one long table.
 
-    The fact is aggregated per geography key and per product key before the
-    small aggregates meet their dimensions, so the joins see one row per key.
+    The fact is read once and stored as one row per (place, product,
+    industry).  The three splits roll that small table up, and the joins see
+    one row per key.
     """
-    by_geo = fact_revenue.groupBy("geography_key").agg(exact_sum("sales_amount").alias("revenue"))
-    by_product = fact_revenue.groupBy("product_key").agg(exact_sum("sales_amount").alias("revenue"))
+    cells = stored_lookup(fact_revenue.groupBy("geography_key", "product_key", "industry")
+                          .agg(exact_sum("sales_amount").alias("revenue")))
+    by_geo = cells.groupBy("geography_key").agg(F.sum("revenue").alias("revenue"))
+    by_product = cells.groupBy("product_key").agg(F.sum("revenue").alias("revenue"))
     region = (by_geo.join(dim_geography.select("geography_key", "region"), "geography_key")
               .groupBy(F.col("region").alias("value")).agg(F.sum("revenue").alias("revenue"))
               .select(F.lit("region").alias("dimension"), "value", "revenue"))
     category = (by_product.join(dim_product.select("product_key", "product_category"), "product_key")
                 .groupBy(F.col("product_category").alias("value")).agg(F.sum("revenue").alias("revenue"))
                 .select(F.lit("product_category").alias("dimension"), "value", "revenue"))
-    industry = (fact_revenue.groupBy(F.col("industry").alias("value"))
-                .agg(exact_sum("sales_amount").alias("revenue"))
+    industry = (cells.groupBy(F.col("industry").alias("value")).agg(F.sum("revenue").alias("revenue"))
                 .select(F.lit("industry").alias("dimension"), "value", "revenue"))
     split = region.unionByName(category).unionByName(industry)
     split = split.withColumn("dimension_revenue", F.sum("revenue").over(Window.partitionBy("dimension")))
@@ -125,8 +128,8 @@ def revenue_growth_retention(fact_revenue: DataFrame) -> DataFrame:
     with the two-row table of those years; then one row per customer says
     what it bought in each.  No group ever holds a customer's lines.
     """
-    per_year = dated_lines(fact_revenue).groupBy("customer_id", "year").agg(
-        exact_sum("sales_amount").alias("revenue"))
+    per_year = stored_lookup(dated_lines(fact_revenue).groupBy("customer_id", "year").agg(
+        exact_sum("sales_amount").alias("revenue")))
     span = per_year.agg(F.min("year").alias("first_year"), F.max("year").alias("last_year"))
     ends = span.select(F.explode(F.array(
         F.struct(F.col("first_year").alias("year"), F.lit("first").alias("end")),
@@ -151,89 +154,3 @@ def revenue_growth_retention(fact_revenue: DataFrame) -> DataFrame:
                     "first_year_revenue").alias("growth_pct"),
         F.coalesce("new_customers", F.lit(0)).cast("bigint").alias("new_customers"),
         percent_of(F.coalesce("retained_rev", F.lit(0)), "first_year_revenue").alias("net_retention_pct"))
-
-
-# ---------------------------------------------------------------- reference SQL (DuckDB)
-
-def _sql_scorecards() -> dict[str, str]:
-    from subscription_mart.functions.duckdb_sql import mean, percent, ratio
-    from subscription_mart.operators.kpi import KPI_REPORTS_SQL
-    from subscription_mart.operators.model import CHURN_STAR_SQL, SALES_STAR_SQL
-    both = SALES_STAR_SQL + ", " + CHURN_STAR_SQL[len("WITH "):]
-
-    def body(report: str) -> str:
-        """The SELECT of a KPI report, to reuse as a named subquery."""
-        sql = KPI_REPORTS_SQL[report]
-        return sql[len(SALES_STAR_SQL):]
-
-    executive = both + f"""
-SELECT s.total_revenue, s.total_profit, s.avg_line_margin_pct,
-  {percent('s.total_profit', 's.total_revenue')} AS profit_margin_pct,
-  {percent('c.churned', 'c.n')} AS churn_rate_pct
-FROM (SELECT CAST(SUM(sales_amount) AS DECIMAL(38,2)) AS total_revenue,
-        CAST(SUM(profit_amount) AS DECIMAL(38,2)) AS total_profit,
-        {mean('profit_margin_pct')} AS avg_line_margin_pct FROM fact_revenue) s,
-     (SELECT SUM(is_churned) AS churned, COUNT(*) AS n FROM fact_churn) c"""
-    churn = CHURN_STAR_SQL + f"""
-SELECT t.churned_count, t.revenue_at_risk, t.high_risk_count, y.two_year_avg_ltv
-FROM (SELECT CAST(SUM(is_churned) AS BIGINT) AS churned_count,
-        CAST(SUM(lost_annual_revenue) AS DECIMAL(38,2)) AS revenue_at_risk,
-        COUNT(*) FILTER (WHERE churn_risk_segment = 'High Risk') AS high_risk_count FROM fact_churn) t,
-     (SELECT {mean('f.customer_ltv')} AS two_year_avg_ltv
-      FROM fact_churn f JOIN dim_customer d ON f.customer_key = d.customer_key
-      WHERE d.contract_type = 'Two year') y"""
-    product = SALES_STAR_SQL + f""",
-products AS ({body('product_profitability')})
-SELECT CAST(p.top AS DECIMAL(38,2)) AS top_product_revenue, CAST(p.best AS DECIMAL(38,2)) AS best_product_margin,
-  p.unprofitable_products, d.avg_discount_pct
-FROM (SELECT MAX(total_revenue) AS top, MAX(avg_margin_pct) AS best,
-        COUNT(*) FILTER (WHERE profitability_flag = 'Unprofitable') AS unprofitable_products FROM products) p,
-     (SELECT {percent('SUM(discount_rate)', 'COUNT(discount_rate)')} AS avg_discount_pct FROM fact_revenue) d"""
-    customer_geo = SALES_STAR_SQL + f""",
-top AS ({body('top_customers')}),
-regions AS ({body('revenue_by_region')})
-SELECT t.customer_name AS top_customer_name, CAST(t.total_revenue AS DECIMAL(38,2)) AS top_customer_revenue,
-  f.revenue_per_customer, f.total_profit, r.loss_subregions
-FROM (SELECT {ratio('SUM(sales_amount)', 'COUNT(DISTINCT customer_id)')} AS revenue_per_customer,
-        CAST(SUM(profit_amount) AS DECIMAL(38,2)) AS total_profit FROM fact_revenue) f
-CROSS JOIN (SELECT COUNT(*) FILTER (WHERE total_profit < 0) AS loss_subregions FROM regions) r
-LEFT JOIN (SELECT * FROM top ORDER BY revenue_rank, customer_id ASC NULLS LAST, customer_name ASC NULLS LAST,
-           segment ASC NULLS LAST, industry ASC NULLS LAST LIMIT 1) t ON true"""
-    split = SALES_STAR_SQL + f""",
-parts AS (
-  SELECT 'region' AS dimension, g.region AS value, SUM(f.sales_amount) AS revenue
-  FROM fact_revenue f JOIN dim_geography g ON f.geography_key = g.geography_key GROUP BY g.region
-  UNION ALL
-  SELECT 'product_category', p.product_category, SUM(f.sales_amount)
-  FROM fact_revenue f JOIN dim_product p ON f.product_key = p.product_key GROUP BY p.product_category
-  UNION ALL
-  SELECT 'industry', industry, SUM(sales_amount) FROM fact_revenue GROUP BY industry)
-SELECT dimension, value, CAST(revenue AS DECIMAL(38,2)) AS revenue,
-  {percent('revenue', 'SUM(revenue) OVER (PARTITION BY dimension)')} AS share_pct
-FROM parts ORDER BY dimension, revenue DESC NULLS FIRST"""
-    growth = SALES_STAR_SQL + f""",
-lines AS (SELECT f.customer_id, d.year, f.sales_amount FROM fact_revenue f JOIN dim_date d ON f.date_id = d.date_id),
-span AS (SELECT MIN(year) AS first_year, MAX(year) AS last_year FROM lines),
-totals AS (
-  SELECT CAST(SUM(sales_amount) FILTER (WHERE year = first_year) AS DECIMAL(38,2)) AS first_year_revenue,
-         CAST(SUM(sales_amount) FILTER (WHERE year = last_year) AS DECIMAL(38,2)) AS last_year_revenue
-  FROM lines, span),
-first_customers AS (SELECT DISTINCT customer_id FROM lines, span WHERE year = first_year AND customer_id IS NOT NULL),
-last_customers AS (SELECT DISTINCT customer_id FROM lines, span WHERE year = last_year AND customer_id IS NOT NULL),
-retained AS (SELECT coalesce(SUM(l.sales_amount), 0) AS rev FROM lines l, span
-             WHERE l.year = span.last_year AND l.customer_id IN (SELECT customer_id FROM first_customers))
-SELECT CAST(span.first_year AS INT) AS first_year, CAST(span.last_year AS INT) AS last_year,
-  totals.first_year_revenue, totals.last_year_revenue,
-  {ratio('(totals.last_year_revenue - totals.first_year_revenue) * 100', 'totals.first_year_revenue')} AS growth_pct,
-  (SELECT COUNT(*) FROM last_customers WHERE customer_id NOT IN (SELECT customer_id FROM first_customers))
-    AS new_customers,
-  {percent('retained.rev', 'totals.first_year_revenue')} AS net_retention_pct
-FROM span, totals, retained"""
-    return {
-        "scorecard_executive": executive, "scorecard_churn": churn, "scorecard_product": product,
-        "scorecard_customer_geo": customer_geo, "revenue_split": split, "revenue_growth_retention": growth,
-    }
-
-
-# DuckDB SQL stating what each scorecard and the revenue split return.
-SCORECARDS_SQL = _sql_scorecards()

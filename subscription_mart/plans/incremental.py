@@ -7,10 +7,13 @@ checkpoint records every file already read, so a known name is never read
 again (a copy under a new name is), and a run with no new file adds
 nothing.
 
-Every micro-batch writes its records to its own folder, ``batch=<id>``.
-A run stopped before committing a batch replays it under the same id with
-the same files: a folder already complete is kept, a partly written one is
-rewritten, so no record is lost or repeated.
+Every micro-batch appends its records under its own number.  A run stopped
+before committing a batch replays it under the same number with the same
+files: a batch already complete is kept, and a partly written one is ignored
+and written again, so no record is lost or repeated.
+
+``load_new_lines`` does the same for files that have landed as a table of
+text lines.
 
 Files are read split-parallel and their lines numbered without reading
 any file whole (``sources.csv_lines.number_lines``).
@@ -18,9 +21,11 @@ any file whole (``sources.csv_lines.number_lines``).
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from subscription_mart.schemas import (
@@ -30,8 +35,8 @@ from subscription_mart.schemas import (
     SUBSCRIBER_FILE_PREFIX,
     text_schema,
 )
-from subscription_mart.session import path_exists
-from subscription_mart.sources.csv_lines import file_lines, number_lines, parse_records
+from subscription_mart.sources.csv_lines import feed_files, file_lines, number_lines, parse_records
+from subscription_mart.sources.sinks import append_once, read_batches
 
 
 @dataclass(frozen=True)
@@ -61,12 +66,13 @@ def landed_lines_stream(spark: SparkSession, landing_dir: str, feed: Feed,
     return file_lines(reader.load(f"{landing_dir.rstrip('/')}/{feed.file_prefix}*.csv"))
 
 
+def _bronze_schema(feed: Feed) -> T.StructType:
+    return text_schema(feed.columns).add("source_file", T.StringType()).add("source_line", T.LongType())
+
+
 def read_bronze(spark: SparkSession, target: str, feed: Feed) -> DataFrame:
     """The bronze table written by ``load_new_files`` (empty if nothing was loaded yet)."""
-    schema = text_schema(feed.columns).add("source_file", T.StringType()).add("source_line", T.LongType())
-    if not path_exists(spark, target):
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(target).select(*schema.fieldNames())
+    return read_batches(spark, target, _bronze_schema(feed))
 
 
 def load_new_files(spark: SparkSession, landing_dir: str, target: str, checkpoint: str,
@@ -74,12 +80,7 @@ def load_new_files(spark: SparkSession, landing_dir: str, target: str, checkpoin
     """Append the feed's files not yet loaded to the bronze table at ``target``; return the table."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        folder = f"{target.rstrip('/')}/batch={batch_id:012d}"
-        if path_exists(spark, f"{folder}/_SUCCESS"):
-            return
-        # A replayed batch rewrites only what its own interrupted attempt left behind.
-        records = parse_records(number_lines(batch), feed.columns)
-        records.write.mode("overwrite").parquet(folder)
+        append_once(parse_records(number_lines(batch), feed.columns), target, f"{batch_id:012d}")
 
     query = (landed_lines_stream(spark, landing_dir, feed, max_files_per_trigger).writeStream
              .foreachBatch(write_batch).option("checkpointLocation", checkpoint)
@@ -88,6 +89,31 @@ def load_new_files(spark: SparkSession, landing_dir: str, target: str, checkpoin
     return read_bronze(spark, target, feed)
 
 
+LOADED_FILES = "file_name string, load string"
+
+
+def load_new_lines(lines: DataFrame, target: str, feed: Feed = SALES_FEED) -> DataFrame:
+    """Append the records of the feed's files not yet loaded; return the bronze table.
+
+    ``lines`` holds landed files as (file_name, line_number, line).  Each
+    load writes its records first and then the names of its files, header-only
+    ones included.  Only records of loads whose names were written belong to
+    the table, so a load that stops in between counts for nothing, and the
+    next run repeats it.
+    """
+    spark, load = lines.sparkSession, uuid.uuid4().hex
+    names, records = f"{target.rstrip('/')}/loaded_files", f"{target.rstrip('/')}/records"
+    loaded = read_batches(spark, names, LOADED_FILES)
+    fresh = feed_files(lines, feed.file_prefix).join(loaded, "file_name", "left_anti")
+    files = fresh.select("file_name", F.lit(load).alias("load")).distinct()
+    if not files.isEmpty():
+        append_once(parse_records(fresh, feed.columns).withColumn("load", F.lit(load)), records, load)
+        append_once(files, names, load)
+    done = read_batches(spark, names, LOADED_FILES).select("load").distinct()
+    table = read_batches(spark, records, _bronze_schema(feed).add("load", T.StringType()))
+    return table.join(done, "load", "left_semi").drop("load")
+
+
 def load_new_landed_files(spark: SparkSession, landing_dir: str, bronze_root: str,
                           checkpoint_root: str) -> dict[str, DataFrame]:
     """One incremental run for both feeds: ``bronze_root/raw_sales`` and ``bronze_root/raw_subscribers``."""

@@ -3,8 +3,9 @@
 ``data_dir`` is a folder holding the landed tables ``order_lines``,
 ``subscriber_snapshot`` and ``landing_lines`` as Parquet.  Each job builds
 what it needs from the raw tables and returns a DataFrame.  Jobs whose
-purpose is to publish a table write it to a fresh folder under the
-session's checkpoint folder and return the stored table.
+purpose is to publish a table write it to a fixed place (see
+``session.published_path``), where a later run replaces or continues it, and
+return the stored table.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from subscription_mart.operators import approx, kpi, ml, profile, quality, reconcile, scorecards
 from subscription_mart.operators.upsert import merge_subscribers
+from subscription_mart.plans.incremental import SALES_FEED, SUBSCRIBER_FEED, load_new_lines
 from subscription_mart.plans.marts import (
     ChurnMart,
     SalesMart,
@@ -20,7 +22,7 @@ from subscription_mart.plans.marts import (
     publish_sales_mart,
     published_counts,
 )
-from subscription_mart.session import work_path
+from subscription_mart.session import published_path, work_path
 from subscription_mart.sources import csv_lines, landing
 from subscription_mart.sources.sinks import publish_table, read_published
 from subscription_mart.sources.tables import (
@@ -34,12 +36,12 @@ from subscription_mart.sources.tables import (
 from subscription_mart.streaming import high_loss_alerts, monthly_revenue
 
 
-def _sales(spark: SparkSession, data_dir: str) -> SalesMart:
-    return SalesMart(read_order_lines(spark, data_dir))
+def _sales(spark: SparkSession, data_dir: str, store: bool = False) -> SalesMart:
+    return SalesMart(read_order_lines(spark, data_dir), store)
 
 
-def _churn(spark: SparkSession, data_dir: str) -> ChurnMart:
-    return ChurnMart(read_subscriber_snapshot(spark, data_dir))
+def _churn(spark: SparkSession, data_dir: str, store: bool = False) -> ChurnMart:
+    return ChurnMart(read_subscriber_snapshot(spark, data_dir), store)
 
 
 # ------------------------------------------------------------------ loading
@@ -47,13 +49,20 @@ def _churn(spark: SparkSession, data_dir: str) -> ChurnMart:
 def load_sales_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed sales CSV files parsed into the bronze sales table, published as its new version."""
     records = csv_lines.parse_sales_records(read_landing_lines(spark, data_dir))
-    return publish_table(records, work_path(spark, "bronze/raw_sales"))
+    return publish_table(records, published_path(spark, data_dir, "bronze/raw_sales"))
 
 
 def load_subscribers_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed subscriber extract files parsed into the bronze subscriber table, published as its new version."""
     records = csv_lines.parse_subscriber_records(read_landing_lines(spark, data_dir))
-    return publish_table(records, work_path(spark, "bronze/raw_subscribers"))
+    return publish_table(records, published_path(spark, data_dir, "bronze/raw_subscribers"))
+
+
+def incremental_sales_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bronze sales table after appending landed files not loaded before; subscriber extracts get their own table."""
+    lines = read_landing_lines(spark, data_dir)
+    load_new_lines(lines, published_path(spark, data_dir, "bronze/new_subscribers"), SUBSCRIBER_FEED)
+    return load_new_lines(lines, published_path(spark, data_dir, "bronze/new_sales"), SALES_FEED)
 
 
 def landing_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,18 +118,18 @@ def numeric_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedup_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The de-duplicated sales table, written and read back."""
     deduped = quality.dedup_order_lines(read_order_lines(spark, data_dir))
-    return publish_table(deduped, work_path(spark, "silver/order_lines_dedup"))
+    return publish_table(deduped, published_path(spark, data_dir, "silver/order_lines_dedup"))
 
 
 def quarantine_sales_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantined sales lines; validated lines are written beside them."""
-    routed = quality.route_sales_rows(read_order_lines(spark, data_dir), work_path(spark, "silver/routed_sales"))
+    routed = quality.route_sales_rows(read_order_lines(spark, data_dir), published_path(spark, data_dir, "silver/routed_sales"))
     return routed["quarantine"]
 
 
 def subscriber_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current state of every subscriber after merging all landed extracts."""
-    return merge_subscribers(read_subscriber_snapshot(spark, data_dir), work_path(spark, "silver/subscribers_current"))
+    return merge_subscribers(read_subscriber_snapshot(spark, data_dir), published_path(spark, data_dir, "silver/subscribers_current"))
 
 
 def subscriber_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,11 +157,11 @@ def fact_fanout_report(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ silver and gold tables
 
 def _published_sales(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return publish_sales_mart(read_order_lines(spark, data_dir), work_path(spark, "sales_mart"))
+    return publish_sales_mart(read_order_lines(spark, data_dir), published_path(spark, data_dir, "sales_mart"))
 
 
 def _published_churn(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return publish_churn_mart(read_subscriber_snapshot(spark, data_dir), work_path(spark, "churn_mart"))
+    return publish_churn_mart(read_subscriber_snapshot(spark, data_dir), published_path(spark, data_dir, "churn_mart"))
 
 
 def sales_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,27 +173,27 @@ def churn_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return publish_table(_sales(spark, data_dir).clean_sales, work_path(spark, "silver/clean_sales"))
+    return publish_table(_sales(spark, data_dir).clean_sales, published_path(spark, data_dir, "silver/clean_sales"))
 
 
 def clean_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return publish_table(_churn(spark, data_dir).clean_subscribers, work_path(spark, "silver/clean_subscribers"))
+    return publish_table(_churn(spark, data_dir).clean_subscribers, published_path(spark, data_dir, "silver/clean_subscribers"))
 
 
 def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
-    return publish_table(_churn(spark, data_dir).dim_customer, work_path(spark, "gold/dim_customer"))
+    return publish_table(_churn(spark, data_dir).dim_customer, published_path(spark, data_dir, "gold/dim_customer"))
 
 
 def dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    return publish_table(_sales(spark, data_dir).dim_product, work_path(spark, "gold/dim_product"))
+    return publish_table(_sales(spark, data_dir).dim_product, published_path(spark, data_dir, "gold/dim_product"))
 
 
 def dim_geography(spark: SparkSession, data_dir: str) -> DataFrame:
-    return publish_table(_sales(spark, data_dir).dim_geography, work_path(spark, "gold/dim_geography"))
+    return publish_table(_sales(spark, data_dir).dim_geography, published_path(spark, data_dir, "gold/dim_geography"))
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    return publish_table(_sales(spark, data_dir).dim_date, work_path(spark, "gold/dim_date"))
+    return publish_table(_sales(spark, data_dir).dim_date, published_path(spark, data_dir, "gold/dim_date"))
 
 
 def fact_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -267,37 +276,37 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def churn_by_contract(spark: SparkSession, data_dir: str) -> DataFrame:
-    c = _churn(spark, data_dir)
+    c = _churn(spark, data_dir, store=True)
     return kpi.churn_by_contract(c.fact_churn_compact, c.dim_customer)
 
 
 def risk_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
-    c = _churn(spark, data_dir)
+    c = _churn(spark, data_dir, store=True)
     return kpi.risk_watchlist(c.fact_churn_compact, c.dim_customer)
 
 
 def ltv_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
-    c = _churn(spark, data_dir)
+    c = _churn(spark, data_dir, store=True)
     return kpi.ltv_by_segment(c.fact_churn_compact, c.dim_customer)
 
 
 def customer_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    return kpi.customer_concentration(_sales(spark, data_dir).fact_revenue)
+    return kpi.customer_concentration(_sales(spark, data_dir).clean_sales)
 
 
 def discount_band_margin(spark: SparkSession, data_dir: str) -> DataFrame:
-    return kpi.discount_band_margin(_sales(spark, data_dir).fact_revenue)
+    return kpi.discount_band_margin(_sales(spark, data_dir).clean_sales)
 
 
 # ------------------------------------------------------------------ scorecards
 
 def scorecard_executive(spark: SparkSession, data_dir: str) -> DataFrame:
     return scorecards.scorecard_executive(_sales(spark, data_dir).fact_revenue,
-                                          _churn(spark, data_dir).fact_churn_compact)
+                                          _churn(spark, data_dir, store=True).fact_churn_compact)
 
 
 def scorecard_churn(spark: SparkSession, data_dir: str) -> DataFrame:
-    c = _churn(spark, data_dir)
+    c = _churn(spark, data_dir, store=True)
     return scorecards.scorecard_churn(c.fact_churn_compact, c.dim_customer)
 
 
@@ -307,7 +316,7 @@ def scorecard_product(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scorecard_customer_geo(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = _sales(spark, data_dir)
+    s = _sales(spark, data_dir, store=True)
     return scorecards.scorecard_customer_geo(kpi.top_customers(s.fact_revenue), s.fact_revenue,
                                              kpi.revenue_by_region(s.fact_revenue, s.dim_geography))
 
@@ -357,7 +366,7 @@ def subscriber_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def streaming_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the sales table through the running monthly aggregate; return the last published table."""
-    run = work_path(spark, "streams/monthly_revenue")
+    run = published_path(spark, data_dir, "streams/monthly_revenue")
     query = monthly_revenue.start_monthly_revenue(
         stream_table(spark, data_dir, ORDER_LINES), f"{run}/table", f"{run}/checkpoint")
     query.awaitTermination()
@@ -366,8 +375,8 @@ def streaming_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def streaming_high_loss_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the sales table through the high-loss alert rule; return the alert table."""
-    run = work_path(spark, "streams/high_loss_alerts")
+    run = published_path(spark, data_dir, "streams/high_loss_alerts")
     query = high_loss_alerts.start_high_loss_alerts(
         stream_table(spark, data_dir, ORDER_LINES), f"{run}/alerts", f"{run}/checkpoint")
     query.awaitTermination()
-    return spark.read.schema(high_loss_alerts.ALERT_SCHEMA).parquet(f"{run}/alerts")
+    return high_loss_alerts.read_alerts(spark, f"{run}/alerts")

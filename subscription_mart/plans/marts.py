@@ -16,20 +16,24 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from subscription_mart.operators import clean, model
-from subscription_mart.operators.lookups import DEFAULT_BROADCAST_ROWS, sized_lookup
+from subscription_mart.operators.lookups import stored_lookup
 from subscription_mart.operators.reconcile import row_counts
-from subscription_mart.sources.sinks import publish_table
+from subscription_mart.sources.sinks import publish_table, read_published
 
 
 @dataclass
 class SalesMart:
-    """Silver and gold sales tables derived from the raw sales lines."""
+    """Silver and gold sales tables derived from the raw sales lines.
+
+    With ``store``, the revenue fact is written once, for reports that read
+    it several times.
+    """
 
     raw: DataFrame
-    lookup_rows: int = DEFAULT_BROADCAST_ROWS
+    store: bool = False
 
     @cached_property
     def clean_sales(self) -> DataFrame:
@@ -42,7 +46,7 @@ class SalesMart:
     @cached_property
     def dim_geography(self) -> DataFrame:
         """Stored once (and marked for broadcast when small): the fact and reports join it."""
-        return sized_lookup(model.dim_geography(self.clean_sales), self.lookup_rows)
+        return stored_lookup(model.dim_geography(self.clean_sales))
 
     @cached_property
     def dim_date(self) -> DataFrame:
@@ -50,18 +54,25 @@ class SalesMart:
 
     @cached_property
     def fact_revenue(self) -> DataFrame:
-        return model.fact_revenue(self.clean_sales, self.dim_geography, self.lookup_rows)
+        fact = model.fact_revenue(self.clean_sales, self.dim_geography)
+        return stored_lookup(fact) if self.store else fact
 
 
 @dataclass
 class ChurnMart:
-    """Silver and gold subscriber tables derived from the raw subscriber records."""
+    """Silver and gold subscriber tables derived from the raw subscriber records.
+
+    With ``store``, the clean rows are written once, so that reports which
+    need them several times read the raw records only once.
+    """
 
     raw: DataFrame
+    store: bool = False
 
     @cached_property
     def clean_subscribers(self) -> DataFrame:
-        return clean.clean_subscribers(self.raw)
+        rows = clean.clean_subscribers(self.raw)
+        return stored_lookup(rows) if self.store else rows
 
     @cached_property
     def dim_customer(self) -> DataFrame:
@@ -77,8 +88,7 @@ class ChurnMart:
         return model.fact_churn(self.clean_subscribers, self.dim_customer)
 
 
-def publish_sales_mart(raw_sales: DataFrame, target: str,
-                       lookup_rows: int = DEFAULT_BROADCAST_ROWS) -> dict[str, DataFrame]:
+def publish_sales_mart(raw_sales: DataFrame, target: str) -> dict[str, DataFrame]:
     """Rebuild and publish clean_sales, the three sales dimensions and fact_revenue.
 
     Each table is published as a new version under ``target/<table>`` (see
@@ -93,7 +103,7 @@ def publish_sales_mart(raw_sales: DataFrame, target: str,
     published["dim_geography"] = publish_table(model.dim_geography(silver), f"{target}/dim_geography")
     published["dim_date"] = publish_table(model.dim_date(silver), f"{target}/dim_date")
     published["fact_revenue"] = publish_table(
-        model.fact_revenue(silver, published["dim_geography"], lookup_rows), f"{target}/fact_revenue")
+        model.fact_revenue(silver, published["dim_geography"]), f"{target}/fact_revenue")
     return published
 
 
@@ -105,15 +115,28 @@ def publish_churn_mart(raw_subscribers: DataFrame, target: str) -> dict[str, Dat
     return {"clean_subscribers": silver, "dim_customer": customers, "fact_churn": fact}
 
 
+SALES_TABLES = ("clean_sales", "dim_product", "dim_geography", "dim_date", "fact_revenue")
+CHURN_TABLES = ("clean_subscribers", "dim_customer", "fact_churn")
+
+
+def read_sales_mart(spark: SparkSession, target: str) -> dict[str, DataFrame]:
+    """The published sales tables under ``target``; every sales report accepts them in place of fresh ones."""
+    return {name: read_published(spark, f"{target}/{name}") for name in SALES_TABLES}
+
+
+def read_churn_mart(spark: SparkSession, target: str) -> dict[str, DataFrame]:
+    """The published subscriber tables under ``target``."""
+    return {name: read_published(spark, f"{target}/{name}") for name in CHURN_TABLES}
+
+
 def published_counts(published: dict[str, DataFrame]) -> DataFrame:
     """(table_name, row_count) of published tables, in publishing order."""
     return row_counts(published)
 
 
-def refresh_sales_mart(raw_sales: DataFrame, target: str,
-                       lookup_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def refresh_sales_mart(raw_sales: DataFrame, target: str) -> DataFrame:
     """Publish the sales mart under ``target`` and return its row counts."""
-    return published_counts(publish_sales_mart(raw_sales, target, lookup_rows))
+    return published_counts(publish_sales_mart(raw_sales, target))
 
 
 def refresh_churn_mart(raw_subscribers: DataFrame, target: str) -> DataFrame:

@@ -8,6 +8,7 @@ without that setting gets a private temporary folder.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -68,6 +69,18 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{root}/subscription-mart/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def published_path(spark: SparkSession, data_dir: str, table: str) -> str:
+    """The fixed folder of a published table, the same on every run over ``data_dir``.
+
+    Tables lie under ``spark.subscription_mart.tables``, or else under the
+    folder that ``spark.checkpoint.dir`` names; each data folder has its own.
+    """
+    root = (spark.conf.get("spark.subscription_mart.tables", None)
+            or f"{(spark.conf.get('spark.checkpoint.dir', None) or checkpoint_dir(spark)).rstrip('/')}/subscription-mart/tables")
+    folder = data_dir.rstrip("/")
+    return f"{root.rstrip('/')}/{folder.rpartition('/')[2]}-{hashlib.sha256(folder.encode()).hexdigest()[:12]}/{table}"
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its file system (any Hadoop-supported store)."""
     jvm = spark.sparkContext._jvm

@@ -90,42 +90,3 @@ def landing_file_checks(lines: DataFrame) -> DataFrame:
         F.coalesce(F.col("header_ok"), F.lit(False)).alias("header_ok"),
         "row_count", "short_rows", "long_rows", "blank_key_rows",
     )
-
-
-# ---------------------------------------------------------------- reference SQL (DuckDB)
-
-def _sql_landing() -> dict[str, str]:
-    def header_ok(columns: list[str]) -> str:
-        names = "[" + ", ".join(f"'{c}'" for c in columns) + "]"
-        return (f"list_transform(string_split(replace(line, '\"', ''), ','), lambda x: lower(trim(x))) = {names}")
-
-    fields = "(length(regexp_replace(line, '\"([^\"]|\"\")*\"', '', 'g')) - " \
-             "length(replace(regexp_replace(line, '\"([^\"]|\"\")*\"', '', 'g'), ',', '')) + 1)"
-    first = "regexp_extract(line, '^(\"([^\"]|\"\")*\"|[^,]*)', 1)"
-    first_value = f"CASE WHEN starts_with({first}, '\"') THEN {first}[2:-2] ELSE {first} END"
-    feed = (f"CASE WHEN starts_with(file_name, '{SALES_FILE_PREFIX}') THEN 'sales' "
-            f"WHEN starts_with(file_name, '{SUBSCRIBER_FILE_PREFIX}') THEN 'subscribers' END")
-    expected = (f"CASE WHEN starts_with(file_name, '{SALES_FILE_PREFIX}') THEN {len(SALES_FEED_COLUMNS)} "
-                f"WHEN starts_with(file_name, '{SUBSCRIBER_FILE_PREFIX}') THEN {len(SUBSCRIBER_FEED_COLUMNS)} END")
-    return {
-        "landing_manifest": f"""
-SELECT file_name, {feed} AS feed, CAST(SUM(strlen(line) + 1) AS BIGINT) AS file_bytes, COUNT(*) AS line_count,
-  greatest(COUNT(*) - 1, 0) AS row_count
-FROM landing_lines GROUP BY file_name""",
-        "landing_file_checks": f"""
-SELECT file_name, {feed} AS feed,
-  coalesce(bool_or(line_number = 1 AND CASE WHEN starts_with(file_name, '{SALES_FILE_PREFIX}')
-                                             THEN {header_ok(SALES_FEED_COLUMNS)}
-                                             WHEN starts_with(file_name, '{SUBSCRIBER_FILE_PREFIX}')
-                                             THEN {header_ok(SUBSCRIBER_FEED_COLUMNS)} ELSE false END), false)
-    AS header_ok,
-  COUNT(*) FILTER (WHERE line_number > 1) AS row_count,
-  COUNT(*) FILTER (WHERE line_number > 1 AND {fields} < {expected}) AS short_rows,
-  COUNT(*) FILTER (WHERE line_number > 1 AND {fields} > {expected}) AS long_rows,
-  COUNT(*) FILTER (WHERE line_number > 1 AND trim(replace({first_value}, '\"\"', '\"')) = '') AS blank_key_rows
-FROM landing_lines GROUP BY file_name""",
-    }
-
-
-# DuckDB SQL stating what the landing audits return.
-LANDING_SQL = _sql_landing()

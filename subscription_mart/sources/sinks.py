@@ -1,4 +1,4 @@
-"""Publishing tables as versions.
+"""Publishing tables as versions, and appending to tables in batches.
 
 A published table is a folder of versions, ``<table>/version=<stamp>``.
 Publishing writes a new version next to the earlier ones, and readers take
@@ -11,12 +11,12 @@ or removing old versions is a retention choice outside the jobs.
 
 from __future__ import annotations
 
-import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-VERSION_PREFIX = "version="
+VERSION_PREFIX, BATCH_PREFIX = "version=", "batch="
 
 
 def _hadoop(spark: SparkSession):
@@ -24,19 +24,40 @@ def _hadoop(spark: SparkSession):
     return jvm.org.apache.hadoop.fs.Path, spark.sparkContext._jsc.hadoopConfiguration()
 
 
-def current_version(spark: SparkSession, table: str) -> str | None:
-    """Folder of the newest complete version of the table at ``table``, if any."""
+def _folders(spark: SparkSession, table: str, prefix: str, complete: bool = False) -> list[str]:
+    """Names of the table's folders with this prefix; only those whose write has ended, if ``complete``."""
     path_class, conf = _hadoop(spark)
     root = path_class(table)
     fs = root.getFileSystem(conf)
     if not fs.exists(root):
-        return None
-    complete = [status.getPath().getName() for status in fs.listStatus(root)
-                if status.isDirectory() and status.getPath().getName().startswith(VERSION_PREFIX)
-                and fs.exists(path_class(status.getPath(), "_SUCCESS"))]
+        return []
+    return [status.getPath().getName() for status in fs.listStatus(root)
+            if status.isDirectory() and status.getPath().getName().startswith(prefix)
+            and (not complete or fs.exists(path_class(status.getPath(), "_SUCCESS")))]
+
+
+def current_version(spark: SparkSession, table: str) -> str | None:
+    """Folder of the newest complete version of the table at ``table``, if any."""
+    complete = _folders(spark, table, VERSION_PREFIX, complete=True)
     return f"{table.rstrip('/')}/{max(complete)}" if complete else None
 
 
+def append_once(df: DataFrame, table: str, batch: str) -> None:
+    """Add ``df`` to the table under the name ``batch``, unless a batch of that name is already complete.
+
+    An attempt that stops midway leaves a folder that readers ignore.
+    """
+    spark = df.sparkSession
+    if not _folders(spark, table, f"{BATCH_PREFIX}{batch}-", complete=True):
+        df.write.parquet(f"{table.rstrip('/')}/{BATCH_PREFIX}{batch}-{uuid.uuid4().hex[:8]}")
+
+
+def read_batches(spark: SparkSession, table: str, schema: StructType | str) -> DataFrame:
+    """All complete batches of a table written by ``append_once``; no rows if there are none."""
+    folders = [f"{table.rstrip('/')}/{name}" for name in _folders(spark, table, BATCH_PREFIX, complete=True)]
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+
 def read_published(spark: SparkSession, table: str) -> DataFrame:
     """The newest complete version of a published table."""
     version = current_version(spark, table)
@@ -45,14 +66,15 @@ def read_published(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(version)
 
 
-def new_version_path(table: str) -> str:
-    """A fresh version folder for the table; later calls sort after earlier ones."""
-    return f"{table.rstrip('/')}/{VERSION_PREFIX}{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
+def new_version_path(spark: SparkSession, table: str) -> str:
+    """A fresh version folder for the table, numbered after the newest existing one."""
+    newest = max((int(name[len(VERSION_PREFIX):].partition("-")[0]) for name in _folders(spark, table, VERSION_PREFIX)), default=0)
+    return f"{table.rstrip('/')}/{VERSION_PREFIX}{newest + 1:013d}-{uuid.uuid4().hex[:8]}"
 
 
 def publish_table(df: DataFrame, table: str, partition_by: list[str] | None = None) -> DataFrame:
     """Publish ``df`` as the new version of ``table`` and return it, read back from storage."""
-    target = new_version_path(table)
+    target = new_version_path(df.sparkSession, table)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -9,49 +9,19 @@ one row per text line.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 ORDER_LINES = "order_lines"
 SUBSCRIBER_SNAPSHOT = "subscriber_snapshot"
 LANDING_LINES = "landing_lines"
 
 
-def _is_small_with_few_splits(spark: SparkSession, df: DataFrame) -> bool:
-    """Whether ``df`` is at most ``SPREAD_MAX_BYTES`` and has fewer splits than the session's cores.
-
-    Sessions that do not expose the planner (remote sessions) never spread.
-    """
-    try:
-        cores = spark.sparkContext.defaultParallelism
-        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-        return size <= SPREAD_MAX_BYTES and df.rdd.getNumPartitions() < cores
-    except Exception:
-        return False
-
-
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-# Inputs up to this size may be spread over the cores before per-row work.
-SPREAD_MAX_BYTES = 512 * 1024 * 1024
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A landed table; a small one stored in fewer splits than cores is spread over the cores.
-
-    Cleaning does its parsing per row; a small input stored as one or two
-    Parquet row groups would otherwise be parsed by one task.  Spreading
-    costs one shuffle of the input, so it is done only for inputs of at
-    most ``SPREAD_MAX_BYTES`` (by the planner's size estimate); larger
-    inputs are read as they are, split by the file source.
-    """
-    df = spark.read.parquet(table_path(data_dir, name))
-    if _is_small_with_few_splits(spark, df):
-        # Hashing the row position spreads rows evenly without the sort a
-        # round-robin exchange needs to stay deterministic on retry.
-        df = df.repartition(spark.sparkContext.defaultParallelism, F.monotonically_increasing_id())
-    return df
+    """A landed table, split as the file source splits it."""
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def read_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,31 +1,25 @@
 """One alert per sales line flagged HIGH_LOSS, never twice for the same line.
 
-Lines are classified by the clean-sales rules as they stream in.  Copies
-of a row id are first reduced map-side (earliest row per id within each
-Arrow batch).  A stateful operator keyed by ``row_id`` then raises the
-alert the first time a row id shows a high loss, taking the earliest-landed
-such row of that micro-batch, and remembers the id in the checkpointed
-state store, so a copy or resend in a later batch, or after a restart,
-raises nothing.
-State grows with the number of alerted ids only.  Alerts go to a Parquet
-sink, whose commit log makes every batch appear exactly once.
+Lines are classified by the clean-sales rules as they stream in.  Each
+micro-batch is reduced to the earliest row of each row id, which partial
+aggregation does map-side, so a row id that fills much of a batch is no
+burden.  Row ids that already have an alert are left out, and the rest are
+appended to the alert table under the number of the micro-batch.  The alert
+table itself is therefore the memory of alerted ids: a copy or resend in a
+later batch, or a batch repeated after a restart, raises nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from subscription_mart.operators.clean import profit_amount, record_flag, sales_amount
+from subscription_mart.sources.sinks import append_once, read_batches
 
 ALERT_SCHEMA = ("row_id string, order_id string, customer_id string, sales_amount decimal(10,2), "
                 "profit_amount decimal(10,2), first_landed_at timestamp")
-STATE_SCHEMA = "alerted boolean"
 
 
 def high_loss_lines(lines: DataFrame) -> DataFrame:
@@ -38,55 +32,8 @@ def high_loss_lines(lines: DataFrame) -> DataFrame:
         "landed_at", "source_file")
 
 
-def _earliest(rows: pd.DataFrame) -> pd.DataFrame:
-    return rows.sort_values(["landed_at", "source_file"], kind="mergesort").head(1)
-
-
-def _earliest_per_row_id(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Map-side combine: keep the earliest row of each row id within each Arrow batch.
-
-    Copies of one row id are reduced before the shuffle to the stateful
-    step, so even a row id repeated across a large share of the lines
-    reaches that step as a few rows per batch.
-    """
-    for rows in batches:
-        ordered = rows.sort_values(["row_id", "landed_at", "source_file"], kind="mergesort")
-        yield ordered.drop_duplicates("row_id", keep="first")
-
-
-def _alert_once(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit the earliest row of a row id the first time it is seen.
-
-    The rows of one id arrive in Arrow-sized chunks; only the earliest row
-    so far is kept, so memory stays bounded however many copies arrive.
-    """
-    if state.exists:
-        for _ in batches:
-            pass
-        return
-    first = None
-    for chunk in batches:
-        if chunk.empty:
-            continue
-        candidate = _earliest(chunk)
-        first = candidate if first is None else _earliest(pd.concat([first, candidate], ignore_index=True))
-    if first is None:
-        return
-    state.update((True,))
-    yield first[["row_id", "order_id", "customer_id", "sales_amount", "profit_amount", "landed_at"]].rename(
-        columns={"landed_at": "first_landed_at"})
-
-
-def alerts(lines: DataFrame) -> DataFrame:
-    """Streaming alerts: one row per row id the first time it is a high loss."""
-    candidates = high_loss_lines(lines)
-    reduced = candidates.mapInPandas(_earliest_per_row_id, candidates.schema)
-    return reduced.groupBy("row_id").applyInPandasWithState(
-        _alert_once, ALERT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-
-
 def first_alerts(lines: DataFrame) -> DataFrame:
-    """Batch form of the alert rule over a static table, used to check the stream."""
+    """The earliest high-loss row of each row id."""
     first = F.min(F.struct("landed_at", "source_file", "order_id", "customer_id",
                            "sales_amount", "profit_amount"))
     return high_loss_lines(lines).groupBy("row_id").agg(first.alias("f")).select(
@@ -94,29 +41,22 @@ def first_alerts(lines: DataFrame) -> DataFrame:
         F.col("f.landed_at").alias("first_landed_at"))
 
 
+def read_alerts(spark: SparkSession, target: str) -> DataFrame:
+    return read_batches(spark, target, ALERT_SCHEMA)
+
+
 def start_high_loss_alerts(lines_stream: DataFrame, target: str, checkpoint: str,
                            available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
-    """Start the stream, appending alerts to the Parquet table at ``target``."""
-    writer = (alerts(lines_stream).writeStream.format("parquet").outputMode("append")
-              .option("path", target).option("checkpointLocation", checkpoint))
+    """Start the stream, appending alerts to the table at ``target`` (read it with ``read_alerts``)."""
+
+    def alert(batch: DataFrame, batch_id: int) -> None:
+        known = read_alerts(batch.sparkSession, target).select("row_id")
+        fresh = first_alerts(batch).join(known, "row_id", "left_anti")
+        append_once(fresh, target, f"{batch_id:012d}")
+
+    writer = lines_stream.writeStream.foreachBatch(alert).option("checkpointLocation", checkpoint)
     if processing_time:
         writer = writer.trigger(processingTime=processing_time)
     elif available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
-
-
-def _sql_alerts() -> str:
-    from subscription_mart.functions.duckdb_sql import plain_decimal
-    sales, profit = plain_decimal("sales", 10, 2), plain_decimal("profit", 10, 2)
-    return f"""
-SELECT row_id, order_id, customer_id, sales_amount, profit_amount, landed_at AS first_landed_at
-FROM (SELECT row_id, order_id, trim(customer_id) AS customer_id, {sales} AS sales_amount, {profit} AS profit_amount,
-        landed_at, row_number() OVER (PARTITION BY row_id ORDER BY landed_at, source_file) AS rn
-      FROM order_lines
-      WHERE NOT coalesce({sales} = 0, false) AND {profit} < -1000) a
-WHERE rn = 1"""
-
-
-# DuckDB SQL for the alert table after the whole sales table has streamed.
-STREAMING_HIGH_LOSS_ALERTS_SQL = _sql_alerts()

@@ -47,15 +47,3 @@ def start_monthly_revenue(lines_stream: DataFrame, target: str, checkpoint: str,
     elif available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
-
-
-def _sql_monthly() -> str:
-    from subscription_mart.operators.clean import CLEAN_SALES_SQL
-    return f"""WITH clean_sales AS ({CLEAN_SALES_SQL})
-SELECT order_year, order_month, COUNT(*) AS line_count, CAST(SUM(sales_amount) AS DECIMAL(38,2)) AS revenue,
-  CAST(SUM(profit_amount) AS DECIMAL(38,2)) AS profit
-FROM clean_sales WHERE order_date IS NOT NULL GROUP BY order_year, order_month"""
-
-
-# DuckDB SQL for the table the stream converges to: the same aggregation in one batch.
-STREAMING_MONTHLY_REVENUE_SQL = _sql_monthly()

@@ -1,25 +1,13 @@
-"""Shared fixtures: one local Spark session and DuckDB views over the landed tables.
-
-The folder holding the data sets (sf0.001, sf0.01, sf0.1, odd) comes from
-the TEST_DATA_DIR environment variable.
+"""Shared fixtures: one local Spark session and a scratch folder.
 """
 
 from __future__ import annotations
 
-import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["order_lines", "subscriber_snapshot", "landing_lines"]
-
-
-def data_dir(name: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], name)
-
-
 @pytest.fixture(scope="session")
 def spark():
     session = (SparkSession.builder.master("local[*]").appName("subscription-mart-tests")
@@ -38,12 +26,3 @@ def spark():
 @pytest.fixture
 def scratch():
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
-
-
-def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.sql("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        path = os.path.join(folder, f"{t}.parquet")
-        con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con

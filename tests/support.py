@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 from collections import Counter
 from decimal import Decimal
 
@@ -32,3 +33,8 @@ def assert_same_rows(actual, expected, limit: int = 8) -> None:
     extra = list((a - e).elements())[:limit]
     raise AssertionError(f"{sum(a.values())} rows vs {sum(e.values())} expected\n"
                          f"missing: {missing}\nunexpected: {extra}")
+
+
+def data_dir(name: str) -> str:
+    """A data set (sf0.001, sf0.01, sf0.1, odd) in the folder named by TEST_DATA_DIR."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)

@@ -7,7 +7,7 @@ import math
 import numpy as np
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from support import data_dir
 from subscription_mart.operators import approx, kpi, ml
 from subscription_mart.plans.marts import ChurnMart, SalesMart
 from subscription_mart.sources.tables import read_order_lines, read_subscriber_snapshot

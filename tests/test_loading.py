@@ -8,12 +8,11 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
 from subscription_mart.plans.incremental import SALES_FEED, SUBSCRIBER_FEED, load_new_files
 from subscription_mart.schemas import SALES_FEED_COLUMNS, SUBSCRIBER_FEED_COLUMNS
 from subscription_mart.sources import csv_lines, landing
 from subscription_mart.sources.tables import read_landing_lines
-from support import assert_same_rows
+from support import assert_same_rows, data_dir
 
 
 def python_records(lines: list[tuple], columns: list[str]) -> list[tuple]:

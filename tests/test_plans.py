@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import data_dir
+from support import data_dir
 from subscription_mart.operators import kpi
 from subscription_mart.plans.marts import ChurnMart, SalesMart
 from subscription_mart.sources.tables import read_order_lines, read_subscriber_snapshot

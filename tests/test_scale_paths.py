@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
 from rows import subscriber_frame
 from subscription_mart.operators import kpi, reconcile, scorecards
 from subscription_mart.plans.marts import ChurnMart, SalesMart
 from subscription_mart.sources.tables import read_order_lines
-from support import assert_same_rows
+from support import assert_same_rows, data_dir
 
 
 def test_hot_subscriber_id_matches_row_level_join(spark):
@@ -49,11 +48,11 @@ def test_shuffle_join_fallback_gives_same_fact(spark):
     previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        shuffled = SalesMart(raw, lookup_rows=0)
+        shuffled = SalesMart(raw)
         plan = shuffled.fact_revenue._jdf.queryExecution().sparkPlan().toString()
         assert "BroadcastHashJoin" not in plan and "SortMergeJoin" in plan
         fact = shuffled.fact_revenue.select(*columns).collect()
-        regions = kpi.revenue_by_region(shuffled.fact_revenue, shuffled.dim_geography, lookup_rows=0).collect()
+        regions = kpi.revenue_by_region(shuffled.fact_revenue, shuffled.dim_geography).collect()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
     assert_same_rows(fact, expected_fact)

@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
 from rows import sales_frame
 from subscription_mart.sources.sinks import read_published
 from subscription_mart.sources.tables import read_order_lines
 from subscription_mart.streaming import high_loss_alerts, monthly_revenue
-from support import assert_same_rows
+from support import assert_same_rows, data_dir
 
 
 def land_waves(spark, lines, folder: str, waves: int) -> list:
@@ -47,7 +46,7 @@ def test_monthly_revenue_stream_equals_batch(spark, scratch):
 def test_alerts_once_per_row_id(spark, scratch):
     lines = read_order_lines(spark, data_dir("odd"))
     run_in_waves(spark, lines, scratch, high_loss_alerts.start_high_loss_alerts)
-    alerts = spark.read.parquet(f"{scratch}/out")
+    alerts = high_loss_alerts.read_alerts(spark, f"{scratch}/out")
     assert alerts.count() == alerts.select("row_id").distinct().count()
     assert_same_rows(alerts.collect(), high_loss_alerts.first_alerts(lines).collect())
 
@@ -63,7 +62,7 @@ def test_resent_line_raises_no_second_alert(spark, scratch):
         part.write.mode("append").parquet(f"{scratch}/landing")
         stream = spark.readStream.schema(schema).parquet(f"{scratch}/landing")
         high_loss_alerts.start_high_loss_alerts(stream, f"{scratch}/out", f"{scratch}/ckpt").awaitTermination()
-    rows = spark.read.parquet(f"{scratch}/out").collect()
+    rows = high_loss_alerts.read_alerts(spark, f"{scratch}/out").collect()
     assert len(rows) == 1 and rows[0].first_landed_at == early
 
 
@@ -76,7 +75,7 @@ def test_many_copies_of_one_row_id_alert_once(spark, scratch):
     lines.repartition(4).write.parquet(f"{scratch}/landing")
     stream = spark.readStream.schema(lines.schema).parquet(f"{scratch}/landing")
     high_loss_alerts.start_high_loss_alerts(stream, f"{scratch}/out", f"{scratch}/ckpt").awaitTermination()
-    alerts = spark.read.parquet(f"{scratch}/out").collect()
+    alerts = high_loss_alerts.read_alerts(spark, f"{scratch}/out").collect()
     assert len(alerts) == 1
     assert alerts[0].first_landed_at == dt.datetime(2024, 1, 2)
 
