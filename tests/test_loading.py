@@ -6,11 +6,12 @@ import csv
 import io
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
-from subscription_mart.plans.incremental import SALES_FEED, SUBSCRIBER_FEED, load_new_files
+from subscription_mart.plans.incremental import SALES_FEED, SUBSCRIBER_FEED, load_new_files, load_new_lines
 from subscription_mart.schemas import SALES_FEED_COLUMNS, SUBSCRIBER_FEED_COLUMNS
-from subscription_mart.sources import csv_lines, landing
+from subscription_mart.sources import csv_lines, landing, sinks
 from subscription_mart.sources.tables import read_landing_lines
 from support import assert_same_rows, data_dir
 
@@ -185,3 +186,34 @@ def test_file_with_an_old_timestamp_is_still_loaded_once(spark, scratch):
     loaded = load_new_files(spark, landing_dir, target, checkpoint, SALES_FEED)
     assert sorted(r.row_id for r in loaded.collect()) == ["1", "2"]
     assert load_new_files(spark, landing_dir, target, checkpoint, SALES_FEED).count() == 2
+
+
+def test_landed_lines_load_once(spark, scratch, monkeypatch):
+    header = ",".join(SALES_FEED_COLUMNS)
+    first = [("sales_feed_1.csv", 1, header), ("sales_feed_1.csv", 2, "1,a"), ("sales_feed_0.csv", 1, header)]
+    more = [*first, ("sales_feed_1_copy.csv", 1, header), ("sales_feed_1_copy.csv", 2, "1,a"), ("subscriber_extract_1.csv", 2, "s1")]
+
+    def loaded(rows):
+        return sorted((r.source_file, r.row_id) for r in load_new_lines(lines_frame(spark, rows), scratch).collect())
+
+    once = [("sales_feed_1.csv", "1")]
+    assert loaded(first) == once and loaded(first) == once
+    append, steps = sinks.append_once, []
+
+    def stops_before_the_names(df, table, batch):
+        if table.endswith("loaded_files"):
+            raise InterruptedError
+        steps.append(table)
+        append(df, table, batch)
+
+    monkeypatch.setattr("subscription_mart.plans.incremental.append_once", stops_before_the_names)
+    with pytest.raises(InterruptedError):
+        loaded(more)
+    monkeypatch.undo()
+    assert steps and loaded(first) == once  # the stopped load counts for nothing
+    assert loaded(more) == [*once, ("sales_feed_1_copy.csv", "1")] == loaded(more)
+
+
+def test_very_long_quoted_field_counts_as_one(spark):
+    rows = [("sales_feed_q.csv", 1, ",".join(SALES_FEED_COLUMNS)), ("sales_feed_q.csv", 2, '1,"' + 'a,""' * 50_000 + '",x')]
+    assert lines_frame(spark, rows).select(csv_lines.field_count(F.col("line")).alias("n")).collect()[1].n == 3

@@ -48,3 +48,9 @@ def test_half_cases_round_away_from_zero(spark):
                                 (Decimal(-1), Decimal(8)), (Decimal(5), Decimal(0))], "n decimal(10,4), d decimal(10,0)")
     assert [r.r for r in df.select(round_ratio("n", "d").alias("r")).collect()] == [
         Decimal("1.01"), Decimal("-1.01"), Decimal("2.68"), Decimal("0.13"), Decimal("-0.13"), None]
+
+
+def test_trailing_line_break_is_no_number_and_no_date(spark):
+    from subscription_mart.functions.parse import plain_decimal, slash_date
+    rows = spark.createDataFrame([("12.5\r", "1/4/2020\n")], "n string, d string")
+    assert rows.select(plain_decimal("n", 10, 2), slash_date("d")).first() == (None, None)

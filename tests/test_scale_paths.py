@@ -78,3 +78,15 @@ def test_reports_over_a_hot_id_count_without_building_the_join(spark):
     assert len(watch) == 20 and {r.customer_id for r in watch} == {"0000-HOT"}
     assert all(r.risk_score == 100 for r in watch)
     assert time.time() - start < 120
+
+
+def test_rows_of_a_hot_id_come_out_of_several_tasks(spark):
+    # Made-up extracts: one id with 1,500 rows gives 2,250,000 fact rows.
+    mart = ChurnMart(subscriber_frame(spark, [{"customerid": "HOT", "tenuremonths": str(i % 70)} for i in range(1500)]))
+    per_task = mart.fact_churn.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in per_task) == 1500 ** 2 and len(per_task) > 1
+
+
+def test_reader_adds_no_exchange(spark):
+    plan = read_order_lines(spark, data_dir("odd"))._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
