@@ -80,8 +80,8 @@ def churn_model(clean_subscribers: DataFrame, seed: int = 42, model_path: str |
 
     Rows whose churn flag is neither YES nor NO are scored but never
     trained on.  With ``model_path`` the fitted pipeline is saved there,
-    with a one-row ``metrics`` table (held-out AUC, training and held-out
-    rows) beside it.  The split is drawn once and materialised (checkpointed),
+    with a one-row ``metrics`` table (held-out AUC and log loss, training and
+    held-out rows) beside it.  The split is drawn once and materialised (checkpointed),
     so training, evaluation and scoring all see the same split.
     """
     checkpoint_dir(clean_subscribers.sparkSession)
@@ -97,7 +97,11 @@ def churn_model(clean_subscribers: DataFrame, seed: int = 42, model_path: str |
                                         metricName="areaUnderROC").evaluate(holdout)
     counts = data.agg(F.count_if(F.col("label").isNotNull() & ~F.col("in_holdout")).alias("training_rows"),
                       F.count_if("in_holdout").alias("holdout_rows"))
-    metrics = counts.select(F.lit(auc).alias("holdout_auc"), "training_rows", "holdout_rows")
+    p = F.least(F.greatest("churn_probability", F.lit(1e-15)), F.lit(1 - 1e-15))
+    loss = holdout.agg(F.avg(-F.log(F.when(F.col("label") == 1, p).otherwise(1 - p))).alias("log_loss"),
+                       F.count_distinct("label").alias("classes"))
+    metrics = counts.crossJoin(loss).select(
+        F.when(F.col("classes") == 2, F.lit(auc)).alias("holdout_auc"), "log_loss", "training_rows", "holdout_rows")
     if model_path:
         writer = model.write().overwrite() if overwrite_model else model.write()
         writer.save(model_path)

@@ -10,7 +10,10 @@ return the stored table.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from subscription_mart.operators import approx, kpi, ml, profile, quality, reconcile, scorecards
 from subscription_mart.operators.upsert import merge_subscribers
@@ -298,6 +301,32 @@ def discount_band_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpi.discount_band_margin(_sales(spark, data_dir).clean_sales)
 
 
+def kpi_tables_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the gold tables and, computed from them, the eight KPI reports as tables for dashboards.
+
+    Returns one row per report with its number of rows and the sum of its
+    main amount, to check a refresh by.
+    """
+    sales, churn = _published_sales(spark, data_dir), _published_churn(spark, data_dir)
+    fact, churned, customers = sales["fact_revenue"], churn["fact_churn"], churn["dim_customer"]
+    reports = {
+        "monthly_revenue_trend": (kpi.monthly_revenue_trend(fact), "monthly_revenue"),
+        "revenue_by_region": (kpi.revenue_by_region(fact, sales["dim_geography"]), "total_revenue"),
+        "product_profitability": (kpi.product_profitability(fact, sales["dim_product"]), "total_revenue"),
+        "top_customers": (kpi.top_customers(fact), "total_revenue"),
+        "churn_by_contract": (kpi.churn_by_contract(churned, customers), "total_lost_revenue"),
+        "risk_watchlist": (kpi.risk_watchlist(churned, customers), "monthly_charges"),
+        "ltv_by_segment": (kpi.ltv_by_segment(churned, customers), "total_ltv"),
+        "yearly_performance": (kpi.yearly_performance(fact), "annual_revenue"),
+    }
+    controls = []
+    for name, (report, amount) in reports.items():
+        table = publish_table(report, published_path(spark, data_dir, f"reports/{name}"))
+        controls.append(table.agg(F.count("*").alias("row_count"), F.sum(amount).cast("decimal(38,2)").alias("control_total"))
+                        .select(F.lit(name).alias("report_name"), "row_count", "control_total"))
+    return reduce(DataFrame.union, controls)
+
+
 # ------------------------------------------------------------------ scorecards
 
 def scorecard_executive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -358,6 +387,12 @@ def churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return result.scores
 
 
+def churn_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row on how good the churn model is: held-out AUC and log loss, rows trained on and held out."""
+    metrics = ml.churn_model(_churn(spark, data_dir).clean_subscribers).metrics
+    return metrics.withColumnRenamed("holdout_auc", "auc")
+
+
 def subscriber_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return ml.subscriber_segments(_churn(spark, data_dir).clean_subscribers)
 

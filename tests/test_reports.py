@@ -179,3 +179,18 @@ def test_second_run_replaces_or_continues_the_table(spark, tables, job):
         tables_of = [{f.rpartition("/subscription-mart/")[2].split("/version=")[0].split("/batch=")[0] for f in df.inputFiles()}
                      for df in (first, second)]
         assert tables_of[0] == tables_of[1]
+
+
+def test_published_reports_add_up_to_the_reports_themselves(spark, tables):
+    rows = {r.report_name: r for r in jobs.kpi_tables_refresh(spark, tables).collect()}
+    assert len(rows) == 8 and str(rows["yearly_performance"].control_total) == "1900.00"
+    assert rows["churn_by_contract"].row_count == jobs.churn_by_contract(spark, tables).count()
+
+
+def test_churn_model_report(spark, tmp_path):
+    # Made-up extracts: short tenure means churn.
+    people = [dict(customerid=f"C{i}", tenuremonths=str(i % 60), churn="Yes" if i % 60 < 20 else "No") for i in range(600)]
+    sales_frame(spark, SALES).write.parquet(f"{tmp_path}/order_lines.parquet")
+    subscriber_frame(spark, people).write.parquet(f"{tmp_path}/subscriber_snapshot.parquet")
+    report = jobs.churn_model_report(spark, str(tmp_path)).first()
+    assert report.auc > 0.9 and 0 < report.log_loss < 0.6 and report.training_rows + report.holdout_rows == 600
