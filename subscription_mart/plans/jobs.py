@@ -25,14 +25,17 @@ from subscription_mart.plans.marts import (
     publish_sales_mart,
     published_counts,
 )
+from subscription_mart.schemas import SALES_FEED_COLUMNS, SALES_FILE_PREFIX
 from subscription_mart.session import published_path, work_path
 from subscription_mart.sources import csv_lines, landing
+from subscription_mart.sources.csv_texts import parse_texts
 from subscription_mart.sources.sinks import publish_table, read_published
 from subscription_mart.sources.tables import (
     ORDER_LINES,
     read_landing_lines,
     read_order_lines,
     read_subscriber_snapshot,
+    read_table,
     stream_table,
     table_path,
 )
@@ -68,6 +71,13 @@ def incremental_sales_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_new_lines(lines, published_path(spark, data_dir, "bronze/new_sales"), SALES_FEED)
 
 
+def load_damaged_sales_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole sales files with quoted line breaks as a bronze table; records cut off inside quotes go to a rejects table."""
+    records, rejects = parse_texts(read_table(spark, data_dir, "landing_files"), SALES_FILE_PREFIX, SALES_FEED_COLUMNS)
+    publish_table(rejects, published_path(spark, data_dir, "bronze/damaged_sales_rejects"))
+    return publish_table(records, published_path(spark, data_dir, "bronze/damaged_sales"))
+
+
 def landing_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.landing_manifest(read_landing_lines(spark, data_dir))
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from subscription_mart.plans.incremental import SALES_FEED, SUBSCRIBER_FEED, load_new_files, load_new_lines
 from subscription_mart.schemas import SALES_FEED_COLUMNS, SUBSCRIBER_FEED_COLUMNS
-from subscription_mart.sources import csv_lines, landing, sinks
+from subscription_mart.sources import csv_lines, csv_texts, landing, sinks
 from subscription_mart.sources.tables import read_landing_lines
 from support import assert_same_rows, data_dir
 
@@ -217,3 +217,23 @@ def test_landed_lines_load_once(spark, scratch, monkeypatch):
 def test_very_long_quoted_field_counts_as_one(spark):
     rows = [("sales_feed_q.csv", 1, ",".join(SALES_FEED_COLUMNS)), ("sales_feed_q.csv", 2, '1,"' + 'a,""' * 50_000 + '",x')]
     assert lines_frame(spark, rows).select(csv_lines.field_count(F.col("line")).alias("n")).collect()[1].n == 3
+
+
+def test_whole_texts_parse_like_python_csv(spark):
+    header = ",".join(SALES_FEED_COLUMNS)
+    # Made-up file texts: line breaks and control characters in quotes, mixed line ends, a record cut off inside quotes.
+    texts = {
+        "sales_feed_a.csv": header + '\r\n1,"two\r\n\r\nlines",x\r\n\r\n2,"a ""b""\n",\x01b,' + ",".join("v" * 30) + "\r\n3,",
+        "sales_feed_cut.csv": header + '\n4,ok\n5,"cut\noff',
+        "sales_feed_head.csv": header, "sales_feed_empty.csv": "", "note.txt": "a\nb",
+    }
+    files = spark.createDataFrame(list(texts.items()), "file_name string, content string")
+    records, rejects = csv_texts.parse_texts(files, "sales_feed_", SALES_FEED_COLUMNS)
+    expected = []
+    for name, text in texts.items():
+        for fields in list(csv.reader(io.StringIO(text, newline="")))[1:] if name.startswith("sales") else []:
+            if fields and fields[0] != "5":
+                padded = (fields + [None] * 19)[:19]
+                expected.append((*(f or None for f in padded), name))
+    assert_same_rows(records.collect(), expected)
+    assert [tuple(r) for r in rejects.collect()] == [("sales_feed_cut.csv", '5,"cut\noff')]
