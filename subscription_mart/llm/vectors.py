@@ -139,13 +139,23 @@ def _compare_blocks(cosine: float):
 
 
 def _unit(vector: Column) -> Column:
-    """The vector in double precision scaled to length 1; null if it is null, zero or not finite throughout."""
-    values = F.transform(vector, lambda x: x.cast("double"))
-    largest = F.array_max(F.transform(values, F.abs))
-    scaled = F.transform(values, lambda x: x / largest)  # keeps squares within range
-    length = F.sqrt(F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x))
-    usable = F.forall(values, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & (largest > 0)
-    return F.when(usable, F.transform(scaled, lambda x: x / length))
+    """The vector in double precision scaled to length 1; null if it is null, empty, zero or not finite throughout."""
+
+    def scaled(values) -> np.ndarray | None:
+        if values is None or not len(values):
+            return None
+        x = np.array(values, dtype=np.float64)  # missing components become NaN
+        largest = np.abs(x).max()
+        if not 0 < largest < np.inf:
+            return None
+        x /= largest  # keeps squares within range
+        return x / np.sqrt(x @ x)
+
+    @F.pandas_udf("array<double>")
+    def unit(batch: pd.Series) -> pd.Series:
+        return pd.Series([scaled(v) for v in batch], dtype=object)
+
+    return unit(vector)
 
 
 def near_copies(vectors: DataFrame, vec_id: str = "vec_id", embedding: str = "embedding", label: str = "label",
