@@ -79,10 +79,3 @@ def published_path(spark: SparkSession, data_dir: str, table: str) -> str:
             or f"{(spark.conf.get('spark.checkpoint.dir', None) or checkpoint_dir(spark)).rstrip('/')}/subscription-mart/tables")
     folder = data_dir.rstrip("/")
     return f"{root.rstrip('/')}/{folder.rpartition('/')[2]}-{hashlib.sha256(folder.encode()).hexdigest()[:12]}/{table}"
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on its file system (any Hadoop-supported store)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
