@@ -145,9 +145,11 @@ def _fragmented(texts: DataFrame, marked: np.ndarray) -> DataFrame:
     return texts.select("text_key", "text").mapInArrow(cut, "set_key long, fragment int, part array<long>")
 
 
-def _similar(pairs: DataFrame, texts: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+def _similar(pairs: DataFrame, texts: DataFrame, nodes: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
     """The pairs (a, b, na, nb) whose overlap, summed over the fragments, reaches ``percent`` of their union.
 
+    Also returns the pairs whose sets were compared for that.
+
     Pairs whose signatures differ in more bits than similar sets may differ
     in shingles are dropped before any set is read.
     """
@@ -161,7 +163,7 @@ def _similar(pairs: DataFrame, texts: DataFrame, nodes: DataFrame, percent: int)
                    .agg(F.first("part").alias("part")), "shingle-fragments")
     partial = (possible.join(parts.toDF("a", "fragment", "part_a"), "a").join(parts.toDF("b", "fragment", "part_b"), ["b", "fragment"])
                .select("a", "b", "na", "nb", F.size(F.array_intersect("part_a", "part_b")).alias("shared")))
-    return (partial.groupBy("a", "b", "na", "nb").agg(F.sum("shared").alias("shared"))
+    return possible, (partial.groupBy("a", "b", "na", "nb").agg(F.sum("shared").alias("shared"))
             .where(100 * F.col("shared") >= percent * (F.col("na") + F.col("nb") - F.col("shared"))).select("a", "b"))
 
 
@@ -196,7 +198,7 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         return stored(members.withColumn("several", several).where("several").drop("several"), "undecided-shingles")
 
     members = undecided(_leading_shingles(texts, frequency, percent).withColumn("component", F.col("set_key")))
-    links = components = None
+    links = components = compared = None
     for turn in range(PIVOT_ROUNDS + 1):
         if turn < PIVOT_ROUNDS:
             chosen = F.min(F.struct(F.xxhash64("set_key", F.lit(turn)), F.col("set_key").alias("b"),
@@ -212,7 +214,10 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                  .where(F.least("na", "nb") * 100 >= percent * F.greatest("na", "nb"))
                  .select(F.least(first, second).alias("x"), F.greatest(first, second).alias("y")).distinct()
                  .select(F.col("x.a").alias("a"), F.col("y.a").alias("b"), F.col("x.n").alias("na"), F.col("y.n").alias("nb")))
-        found = _similar(pairs, texts, nodes, percent)
+        if compared is not None:  # what was compared before and is still apart is not similar
+            pairs = pairs.join(compared, ["a", "b"], "left_anti")
+        possible, found = _similar(pairs, texts, nodes, percent)
+        compared = possible.select("a", "b") if compared is None else compared.union(possible.select("a", "b"))
         links = stored(found if links is None else links.union(found), "similar-sets")
         components = connected_components(links, "a", "b").withColumnRenamed("node", "set_key")
         if turn < PIVOT_ROUNDS:
