@@ -28,8 +28,13 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies; rows are told apart by their place in the stored table."""
-    placed = docs.withColumn("_place", F.monotonically_increasing_id())
+    """Keep one document of each group of near copies.
+
+    Rows are told apart by numbers that are written once with them: counted
+    again later, a row could get another number, as how files are split
+    depends on the cores at hand.
+    """
+    placed = stored(docs.withColumn("_place", F.monotonically_increasing_id()), "numbered-documents")
     groups = similar_groups(placed, doc_id="_place")
     kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_place"))
     return placed.join(kept, "_place", "left_semi").drop("_place")

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from corpus_pipeline import keep_one_of_near_copies
 from subscription_mart.llm.bpe import BytePairVocabulary
 from subscription_mart.llm.components import connected_components
 from subscription_mart.llm.decontamination import contained_items
@@ -69,6 +70,16 @@ def test_similar_groups_equal_all_pairs(spark, texts):
     assert similar_groups(documents(spark, texts).limit(0)).count() == 0
 
 
+def test_one_of_near_copies_is_kept_when_files_are_split_anew(spark, texts, scratch):
+    documents(spark, [*texts[:12], *texts[:12]]).repartition(6, "doc_id").write.parquet(f"{scratch}/documents")
+    kept = keep_one_of_near_copies(spark, spark.read.parquet(f"{scratch}/documents"), scratch)
+    spark.conf.set("spark.sql.files.minPartitionNum", "1")  # as if most cores had gone
+    try:
+        assert sorted(r.text for r in kept.collect()) == sorted(texts[:12])
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+
+
 def test_removed_passages_equal_brute_force(spark, texts):
     data = [(t or "").encode() for t in texts]
     seen = Counter(d[i:i + LENGTH] for d in data for i in range(len(d) - LENGTH + 1))
