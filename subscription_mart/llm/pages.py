@@ -123,6 +123,11 @@ class Nodes:
                 stack.append((tag, self._open(tag, attributes, stack[-1][1]) if marked else stack[-1][1]))
         text(page[at:])
 
+    def said(self, node: int) -> frozenset[str]:
+        """Tag and names of a node; names of ``html`` and ``body`` tell of the whole page, not of a part of it."""
+        tag = self.tag[node]
+        return frozenset({tag}) if tag in ("html", "body") else self.names[node] | {tag}
+
     def measured(self) -> tuple[np.ndarray, list[np.ndarray]]:
         """Feature bins of every node, and the nodes of each level from the deepest up (roots excluded)."""
         parent, depth = np.array(self.parent), np.array(self.depth)
@@ -159,8 +164,8 @@ class Nodes:
         """What the pages say themselves: 1 for nodes in or above an article; and which nodes are on pages that say so."""
         n = len(self.parent)
         inside, around, holds = np.zeros(n, dtype=bool), np.zeros(n, dtype=bool), np.zeros(n, dtype=bool)
-        for i, (p, tag, names) in enumerate(zip(self.parent, self.tag, self.names)):
-            said = names | {tag}
+        for i, p in enumerate(self.parent):
+            said = self.said(i)
             around[i] = around[p] or bool(said & _AROUND)
             inside[i] = (inside[p] or bool(said & _ARTICLE)) and not around[i]
         for i in range(n - 1, -1, -1):
@@ -243,7 +248,7 @@ class PageModel:
             return []
         bins, levels = nodes.measured()
         if self.trees is None:
-            around = [bool((names | {tag}) & _AROUND) for names, tag in zip(nodes.names, nodes.tag)]
+            around = [bool(nodes.said(i) & _AROUND) for i in range(len(nodes.tag))]
             odds = np.where(around, -20.0, 20.0)
         else:
             odds = np.where(nodes.marked()[1], self.trees.log_odds(bins), self.shapes.log_odds(bins[:, :_MEASURES]))
@@ -282,22 +287,48 @@ def _joined(pieces: list[tuple[int, str | None]], kept: np.ndarray) -> str:
     return "\n".join(blocks)
 
 
+def _marks_article(page: Column) -> Column:
+    """Whether a page says where its article is."""
+
+    def marks(text: str | None) -> bool:
+        nodes = Nodes()
+        nodes.add(text)
+        return bool(nodes.marked()[1].any())
+
+    @F.pandas_udf("boolean")
+    def marked(pages: pd.Series) -> pd.Series:
+        return pd.Series([marks(text) for text in pages], dtype=bool)
+
+    return marked(page)
+
+
+def _marked_pages(pages: DataFrame, max_pages: int) -> list[str]:
+    """Of all pages (id, page) that mark their article, the ``max_pages`` with the smallest hashes of the id.
+
+    Pages are read in the order of these hashes, and only as far as needed:
+    where few are marked, up to the whole table.
+    """
+    placed = pages.withColumn("place", F.xxhash64("id"))
+    share = 2 * max_pages / max(pages.count(), 1)
+    while True:
+        near = placed if share >= 1 else placed.where(F.col("place") < int((share - 0.5) * 2 ** 64))
+        found = (near.where(_marks_article(F.col("page"))).groupBy("place", "id").agg(F.min("page").alias("page"))
+                 .orderBy("place", "id").limit(max_pages).orderBy("id").collect())
+        if share >= 1 or len(found) == max_pages:
+            return [row["page"] for row in found]
+        share *= 8
+
+
 def fit_page_model(pages: DataFrame, page_id: str = "page_id", page: str = "html", max_pages: int = 500) -> PageModel:
-    """Learn from the pages that mark their article, among at most ``max_pages`` drawn by a hash of the id.
+    """Learn from at most ``max_pages`` of the pages that mark their article, drawn by a hash of the id.
 
-    If no drawn page marks an article, the model keeps all text that is not
-    marked as something else.
+    If no page marks an article, the model keeps all text that is not marked
+    as something else.
     """
-    drawn = pages.select(F.col(page_id).alias("id")).distinct().orderBy(F.xxhash64("id"), "id").limit(max_pages)
-    sample = (pages.select(F.col(page_id).alias("id"), F.col(page).alias("page")).join(F.broadcast(drawn), "id")
-              .groupBy("id").agg(F.min("page").alias("page")).orderBy("id").collect())
     nodes = Nodes()
-    for row in sample:
-        nodes.add(row["page"])
-    if not sample:
-        return PageModel(None)
-    (bins, _), (labels, told) = nodes.measured(), nodes.marked()
-    if not told.any():
+    for marked in _marked_pages(pages.select(F.col(page_id).alias("id"), F.col(page).alias("page")), max_pages):
+        nodes.add(marked)
+    if not nodes.first:
         return PageModel(None)
-    bins, labels = bins[told], labels[told]
+    (bins, _), (labels, _) = nodes.measured(), nodes.marked()
     return PageModel(Trees.fit(bins, labels), Trees.fit(bins[:, :_MEASURES], labels))

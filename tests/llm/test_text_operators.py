@@ -236,6 +236,17 @@ def test_page_texts(spark):
     assert fit_page_model(pages.limit(0)) == PageModel(None)
 
 
+def test_page_model_learns_from_the_few_pages_that_mark_their_article(spark):
+    plain = "<html><body class='has-sidebar'><p>Only text {n}</body></html>"
+    rows = [(i, PAGE.format(n=i) if i % 50 == 0 else plain.format(n=i)) for i in range(1000)]
+    pages = spark.createDataFrame(rows, "page_id long, html string")
+    few = pages.where("page_id % 50 = 0")
+    learned, expected = fit_page_model(pages, max_pages=10), fit_page_model(few, max_pages=10)
+    assert learned.trees is not None and np.array_equal(learned.trees.value, expected.trees.value)
+    unmarked = fit_page_model(pages.where("page_id % 50 != 0"), max_pages=10)
+    assert unmarked == PageModel(None) and unmarked.texts([rows[1][1]]) == ["Only text 1"]
+
+
 def test_kept_nodes_have_kept_parents():
     parent, levels = np.array([0, 0, 1, 1, 0]), [np.array([2, 3]), np.array([1, 4])]
     kept = consistent_choice(np.array([0.0, -1.0, 5.0, -5.0, -2.0]), parent, levels)
