@@ -102,6 +102,8 @@ class Nodes:
                         break
                 if not inline:
                     pieces.append((stack[-1][1], None))
+            elif tag == "svg" and attributes.endswith("/"):
+                continue
             elif tag in _HIDDEN:
                 end = re.compile(rf"</{re.escape(tag)}\s*>", re.IGNORECASE).search(page, at)
                 at = end.end() if end else len(page)

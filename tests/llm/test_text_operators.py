@@ -236,6 +236,11 @@ def test_page_texts(spark):
     assert fit_page_model(pages.limit(0)) == PageModel(None)
 
 
+def test_an_svg_that_closes_itself_hides_no_text():
+    pages = ["<p>One<svg class='x'/> two</p><p>three", "<p>One<svg/> two<svg><text>no</text></svg></p><p>three"]
+    assert PageModel(None).texts(pages) == ["One two\nthree"] * 2
+
+
 def test_page_model_learns_from_the_few_pages_that_mark_their_article(spark):
     plain = "<html><body class='has-sidebar'><p>Only text {n}</body></html>"
     rows = [(i, PAGE.format(n=i) if i % 50 == 0 else plain.format(n=i)) for i in range(1000)]
