@@ -5,6 +5,7 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -21,7 +22,15 @@ BIN, LOWEST, HIGHEST = 0.001, -1.0, 2.0
 
 _SYMBOLS = "|#$%&*@<>{}[]=_~^\\/+"
 _KINDS = [str.isalpha, str.isupper, str.isdigit, str.isspace, lambda c: c in _SYMBOLS, lambda c: c in ".,;:?", "!".__eq__]
-_KIND_TABLE = np.array([[bool(kind(chr(c))) for kind in _KINDS] for c in range(0x3000)])
+
+
+@lru_cache(maxsize=1 << 16)
+def _kinds(code: int) -> tuple[bool, ...]:
+    return tuple(bool(kind(chr(code))) for kind in _KINDS)
+
+
+# Kinds of the characters of most alphabets; those above, such as Chinese and Korean ones, are looked up one by one.
+_KIND_TABLE = np.array([_kinds(c) for c in range(0x3000)])
 
 
 def text_statistics(text: str | None) -> list[float]:
@@ -36,8 +45,11 @@ def text_statistics(text: str | None) -> list[float]:
     for at in range(0, len(text), PIECE_CHARS):
         piece = text[at:at + PIECE_CHARS]
         codes = np.frombuffer(piece.encode("utf-32-le"), dtype=np.uint32)
-        seen = np.bincount(np.minimum(codes, len(_KIND_TABLE) - 1), minlength=len(_KIND_TABLE))
-        kinds += seen @ _KIND_TABLE
+        high = codes >= len(_KIND_TABLE)
+        kinds += np.bincount(codes[~high], minlength=len(_KIND_TABLE)) @ _KIND_TABLE
+        if high.any():
+            found, counts = np.unique(codes[high], return_counts=True)
+            kinds += counts @ np.array([_kinds(c) for c in found.tolist()])
         raw = piece.encode()
         packed, size = packed + len(zlib.compress(raw, 1)), size + len(raw)
     letters, upper, digits, spaces, symbols, stops, shouts = kinds

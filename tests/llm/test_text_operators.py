@@ -18,7 +18,7 @@ from subscription_mart.llm.components import connected_components
 from subscription_mart.llm.decontamination import contained_items
 from subscription_mart.llm.language import UNKNOWN, fit_language_model
 from subscription_mart.llm.pages import PageModel, consistent_choice, fit_page_model
-from subscription_mart.llm.quality import describe, fit_quality_model, isotonic
+from subscription_mart.llm.quality import describe, fit_quality_model, isotonic, text_statistics
 from subscription_mart.llm.repeats import LENGTH, remove_repeats
 from subscription_mart.llm.sharding import assign_shards
 from subscription_mart.llm.similarity_join import similar_groups
@@ -200,6 +200,14 @@ def test_quality_model_scores_held_out_texts(spark):
     assert described.select(empty.score(F.col("statistics")).alias("s")).agg(F.max("s")).first()[0] <= 1
 
 
+def test_character_kinds_of_all_alphabets():
+    text = "漢字 かな 한국어 𠀀 Ａ１ 🙂　é!"
+    letters, upper, digits, spaces = text_statistics(text)[1:5]
+    n, alpha = len(text), sum(map(str.isalpha, text))
+    assert (letters, upper, digits, spaces) == (alpha / n, 1 / alpha, 1 / n, sum(map(str.isspace, text)) / n)
+    assert text_statistics("漢字かな한국어")[1] == 1
+
+
 def test_isotonic_pools_violators():
     assert isotonic(np.array([1.0, 3.0, 2.0, 4.0]), np.array([1, 1, 3, 1])).tolist() == [1, 2.25, 2.25, 4]
 
