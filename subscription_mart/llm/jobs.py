@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subscription_mart.llm.language import fit_language_model
 from subscription_mart.llm.bpe import BytePairVocabulary
 from subscription_mart.llm.decontamination import contained_items
+from subscription_mart.llm.importance import resample
 from subscription_mart.llm.pages import fit_page_model
 from subscription_mart.llm.quality import QualityModel, describe, fit_quality_model
 from subscription_mart.llm.repeats import remove_repeats
+from subscription_mart.llm.secrets import OPAQUE, find_secrets
 from subscription_mart.llm.sharding import assign_shards
 from subscription_mart.llm.similarity_join import similar_groups
 from subscription_mart.llm.text import fold, stored
@@ -118,3 +120,29 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = _table(spark, data_dir, "pages")
     return (pages.select("page_id", "url", fit_page_model(pages).extract(F.col("html")).alias("text"))
             .withColumn("n_chars", F.length("text").cast("long")))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets of every document: counts by kind, a digest of the base kinds' places, and all places.
+
+    The source of a document is its repository, and what stands before the
+    first slash of that name its owner.
+    """
+    found = find_secrets(_table(spark, data_dir, "documents"), F.col("source"), F.substring_index("source", "/", 1))
+
+    def places(secrets: Column) -> Column:
+        return F.array_join(F.transform(secrets, lambda s: F.concat_ws(
+            ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    base = F.filter("secrets", lambda s: s["kind"] != OPAQUE)
+    return found.select("doc_id", count("assign"), count("access"), count("hex"),
+                        F.sha2(places(base).cast("binary"), 256).alias("base_sha256"), places(F.col("secrets")).alias("spans"))
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its weight towards the benchmark texts, and its rank among the quarter drawn by it."""
+    drawn = resample(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
