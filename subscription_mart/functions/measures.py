@@ -46,12 +46,6 @@ def round_ratio(num: Column | str, den: Column | str, places: int = 2) -> Column
     return F.when(d != 0, value)
 
 
-def exact_mean(c: Column | str, places: int = 2) -> Column:
-    """Mean of the non-NULL values of a decimal column, rounded once (aggregate)."""
-    col = _col(c)
-    return round_ratio(F.sum(col.cast(f"decimal(38,{_UNIT_SCALE})")), F.count(col), places)
-
-
 def percent_of(part: Column | str, whole: Column | str, places: int = 2) -> Column:
     """``part * 100 / whole`` rounded once; NULL when ``whole`` is zero."""
     return round_ratio(_col(part) * 100, whole, places)
@@ -61,8 +55,3 @@ def growth_pct(current: Column | str, previous: Column | str, places: int = 2) -
     """``(current - previous) / previous * 100``; NULL when previous is 0 or NULL."""
     cur, prev = _col(current), _col(previous)
     return round_ratio((cur - prev) * 100, prev, places)
-
-
-def to_money(c: Column | str) -> Column:
-    """An exact two-place value as decimal(38,2)."""
-    return _col(c).cast("decimal(38,2)")

@@ -15,7 +15,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subscription_mart.operators import approx, kpi, ml, profile, quality, reconcile, scorecards
+from subscription_mart.operators import approx, bridge, kpi, ml, profile, quality, reconcile, scorecards, survival
+from subscription_mart.operators.history import merge_history
 from subscription_mart.operators.upsert import merge_subscribers
 from subscription_mart.plans.incremental import SALES_FEED, SUBSCRIBER_FEED, load_new_lines
 from subscription_mart.plans.marts import (
@@ -25,6 +26,7 @@ from subscription_mart.plans.marts import (
     publish_sales_mart,
     published_counts,
 )
+from subscription_mart.plans.restatement import restate_monthly_revenue
 from subscription_mart.schemas import SALES_FEED_COLUMNS, SALES_FILE_PREFIX
 from subscription_mart.session import published_path, work_path
 from subscription_mart.sources import csv_lines, landing
@@ -149,6 +151,11 @@ def subscriber_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.subscriber_changes(read_subscriber_snapshot(spark, data_dir))
 
 
+def subscriber_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every subscriber's versions across all landed extracts, merged into the published history."""
+    return merge_history(read_subscriber_snapshot(spark, data_dir), published_path(spark, data_dir, "churn_mart/subscriber_history"))
+
+
 def late_landing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.late_landing_lines(read_order_lines(spark, data_dir))
 
@@ -186,27 +193,27 @@ def churn_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return publish_table(_sales(spark, data_dir).clean_sales, published_path(spark, data_dir, "silver/clean_sales"))
+    return publish_table(_sales(spark, data_dir).clean_sales, published_path(spark, data_dir, "sales_mart/clean_sales"))
 
 
 def clean_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return publish_table(_churn(spark, data_dir).clean_subscribers, published_path(spark, data_dir, "silver/clean_subscribers"))
+    return publish_table(_churn(spark, data_dir).clean_subscribers, published_path(spark, data_dir, "churn_mart/clean_subscribers"))
 
 
 def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
-    return publish_table(_churn(spark, data_dir).dim_customer, published_path(spark, data_dir, "gold/dim_customer"))
+    return publish_table(_churn(spark, data_dir).dim_customer, published_path(spark, data_dir, "churn_mart/dim_customer"))
 
 
 def dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    return publish_table(_sales(spark, data_dir).dim_product, published_path(spark, data_dir, "gold/dim_product"))
+    return publish_table(_sales(spark, data_dir).dim_product, published_path(spark, data_dir, "sales_mart/dim_product"))
 
 
 def dim_geography(spark: SparkSession, data_dir: str) -> DataFrame:
-    return publish_table(_sales(spark, data_dir).dim_geography, published_path(spark, data_dir, "gold/dim_geography"))
+    return publish_table(_sales(spark, data_dir).dim_geography, published_path(spark, data_dir, "sales_mart/dim_geography"))
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    return publish_table(_sales(spark, data_dir).dim_date, published_path(spark, data_dir, "gold/dim_date"))
+    return publish_table(_sales(spark, data_dir).dim_date, published_path(spark, data_dir, "sales_mart/dim_date"))
 
 
 def fact_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -280,6 +287,15 @@ def yearly_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpi.yearly_performance(_sales(spark, data_dir).fact_revenue)
 
 
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bridge.revenue_bridge(read_order_lines(spark, data_dir))
+
+
+def monthly_revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count newly landed lines into the published monthly revenue; return what each landing month changed."""
+    return restate_monthly_revenue(read_order_lines(spark, data_dir), published_path(spark, data_dir, "restatement"))
+
+
 def revenue_ytd(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpi.revenue_ytd(_sales(spark, data_dir).fact_revenue)
 
@@ -303,6 +319,10 @@ def ltv_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpi.ltv_by_segment(c.fact_churn_compact, c.dim_customer)
 
 
+def subscriber_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    return survival.subscriber_survival(read_subscriber_snapshot(spark, data_dir))
+
+
 def customer_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpi.customer_concentration(_sales(spark, data_dir).clean_sales)
 
