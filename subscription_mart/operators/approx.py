@@ -34,6 +34,33 @@ def approx_unique_customers_monthly(fact_revenue: DataFrame) -> DataFrame:
     ).orderBy("year", "month_number")
 
 
+# Customer sketches have 2^14 registers: a relative standard deviation of 0.8%.
+SKETCH_BITS = 14
+
+
+def monthly_customer_sketches(fact_revenue: DataFrame) -> DataFrame:
+    """(year, month_number, customers): one mergeable sketch of each month's customers."""
+    return dated_lines(fact_revenue).groupBy("year", "month_number").agg(
+        F.hll_sketch_agg("customer_id", SKETCH_BITS).alias("customers"))
+
+
+def unique_customers(sketch: str = "customers") -> F.Column:
+    """Aggregate: estimated distinct customers of all months together; one who bought in several counts once."""
+    return F.hll_sketch_estimate(F.hll_union_agg(sketch)).cast("double")
+
+
+def rolling_unique_customers(sketches: DataFrame, months: int = 12) -> DataFrame:
+    """Estimated distinct customers over the ``months`` calendar months up to each month, from monthly sketches alone.
+
+    Each sketch joins the windows it belongs to by their last month.
+    """
+    number = F.col("year") * 12 + F.col("month_number")
+    ends = sketches.select("year", "month_number", number.alias("window"))
+    spread = sketches.select(F.explode(F.sequence(number, number + months - 1)).alias("window"), "customers")
+    return (ends.join(spread, "window").groupBy("year", "month_number")
+            .agg(unique_customers().alias("approx_customers")).orderBy("year", "month_number"))
+
+
 def approx_revenue_by_region(fact_revenue: DataFrame, dim_geography: DataFrame) -> DataFrame:
     """Exact revenue and estimated distinct orders and customers per region and subregion."""
     geo = stored_lookup(dim_geography).select("geography_key", "region", "subregion")

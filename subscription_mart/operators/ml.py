@@ -7,6 +7,7 @@ is collected to the driver but model coefficients and cluster centres.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -15,10 +16,11 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subscription_mart.session import checkpoint_dir
+from subscription_mart.sources.sinks import current_version, publish_table, read_published
 
 # Attributes a churn model may learn from (never the churn flag itself,
 # total charges, which grow until a subscriber leaves, or the id).
@@ -57,20 +59,24 @@ def _churn_pipeline() -> Pipeline:
     ])
 
 
-def churn_features(clean_subscribers: DataFrame) -> DataFrame:
+def churn_features(clean_subscribers: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Model input: id, the attributes a churn model may learn from, and the 0/1 label (NULL if unknown)."""
     label = F.when(F.col("churn_flag") == "YES", 1.0).when(F.col("churn_flag") == "NO", 0.0)
     return clean_subscribers.select(
         "customer_id", *CHURN_CATEGORICAL,
         *[F.col(c).cast("double").alias(c) for c in CHURN_NUMERIC],
-        label.alias("label"))
+        label.alias("label"), *carry)
 
 
-def score_churn(model: PipelineModel, clean_subscribers: DataFrame) -> DataFrame:
-    """Churn probability and 0/1 prediction of every clean subscriber row under a fitted model."""
-    scored = model.transform(churn_features(clean_subscribers)).withColumn(
+def score_churn(model: PipelineModel, clean_subscribers: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Churn probability and 0/1 prediction of every clean subscriber row under a fitted model.
+
+    Missing attributes, and values the model has never seen, are scored too.
+    Columns named in ``carry`` follow the id.
+    """
+    scored = model.transform(churn_features(clean_subscribers, carry)).withColumn(
         "churn_probability", vector_to_array("probability")[1])
-    return scored.select("customer_id", "churn_probability",
+    return scored.select("customer_id", *carry, "churn_probability",
                          (F.col("churn_probability") >= 0.5).cast("int").alias("predicted_churn"))
 
 
@@ -114,6 +120,26 @@ def churn_model(clean_subscribers: DataFrame, seed: int = 42, model_path: str |
     return ChurnModelResult(scores=scores, model=model, holdout_auc=auc, metrics=metrics)
 
 
+def publish_churn_model(clean_subscribers: DataFrame, target: str) -> ChurnModelResult:
+    """Train the churn model and make it the current one under ``target``.
+
+    Each model lies in a folder of its own.  The published table names the
+    current one and holds its metrics; it changes in one step, after the
+    model is complete.
+    """
+    path = f"{target.rstrip('/')}/model-{uuid.uuid4().hex[:12]}"
+    result = churn_model(clean_subscribers, model_path=path)
+    publish_table(result.metrics.withColumn("model_path", F.lit(path)), target)
+    return result
+
+
+def load_churn_model(spark: SparkSession, target: str) -> PipelineModel | None:
+    """The current churn model under ``target``, if one has been published."""
+    if current_version(spark, target) is None:
+        return None
+    return PipelineModel.load(read_published(spark, target).first()["model_path"])
+
+
 def subscriber_segments(clean_subscribers: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     """Cluster subscribers by standardised tenure and monthly charge with k-means.
 

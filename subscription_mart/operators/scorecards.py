@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from subscription_mart.functions.measures import exact_sum, percent_of, round_ratio
-from subscription_mart.operators.kpi import churn_by_key, customer_rows_by, dated_lines
+from subscription_mart.operators.kpi import CUSTOMER_GROUP, churn_by_key, customer_rows_by, dated_lines
 from subscription_mart.operators.lookups import stored_lookup
 from subscription_mart.operators.model import fact_weight
 
@@ -73,18 +73,24 @@ def scorecard_product(product_profitability: DataFrame, fact_revenue: DataFrame)
         "unprofitable_products", "avg_discount_pct")
 
 
-def scorecard_customer_geo(top_customers: DataFrame, fact_revenue: DataFrame,
-                           revenue_by_region: DataFrame) -> DataFrame:
-    """Top customer and revenue, revenue per distinct customer, total profit, loss-making subregions."""
-    top = top_customers.orderBy("revenue_rank", F.col("customer_id").asc_nulls_last(),
-                                F.col("customer_name").asc_nulls_last(), F.col("segment").asc_nulls_last(),
-                                F.col("industry").asc_nulls_last()).limit(1).select(
-        F.col("customer_name").alias("top_customer_name"),
-        F.col("total_revenue").alias("top_customer_revenue"))
-    totals = fact_revenue.agg(
-        round_ratio(exact_sum("sales_amount"), F.count_distinct("customer_id")).alias("revenue_per_customer"),
-        exact_sum("profit_amount").alias("total_profit"))
-    losses = revenue_by_region.agg(F.count_if(F.col("total_profit") < 0).alias("loss_subregions"))
+def scorecard_customer_geo(fact_revenue: DataFrame, dim_geography: DataFrame) -> DataFrame:
+    """Top customer and revenue, revenue per distinct customer, total profit, loss-making subregions.
+
+    The fact is read once and stored as one row per customer group and place.
+    """
+    per_place = stored_lookup(fact_revenue.groupBy(*CUSTOMER_GROUP, "geography_key").agg(
+        exact_sum("sales_amount").alias("revenue"), exact_sum("profit_amount").alias("profit")))
+    customers = per_place.groupBy(*CUSTOMER_GROUP).agg(exact_sum("revenue").alias("revenue"))
+    top = customers.orderBy(F.col("revenue").desc_nulls_first(), *[
+        F.col(c).asc_nulls_last() for c in ("customer_id", "customer_name", "segment", "industry")]).limit(1).select(
+        F.col("customer_name").alias("top_customer_name"), F.col("revenue").alias("top_customer_revenue"))
+    totals = per_place.agg(
+        round_ratio(exact_sum("revenue"), F.count_distinct("customer_id")).alias("revenue_per_customer"),
+        exact_sum("profit").alias("total_profit"))
+    losses = (per_place.groupBy("geography_key").agg(exact_sum("profit").alias("profit"))
+              .join(dim_geography.select("geography_key", "region", "subregion"), "geography_key")
+              .groupBy("region", "subregion").agg(exact_sum("profit").alias("profit"))
+              .agg(F.count_if(F.col("profit") < 0).alias("loss_subregions")))
     # An empty top list still yields the one scorecard row.
     anchor = fact_revenue.sparkSession.range(1).select()
     top_row = anchor.join(top, how="left")

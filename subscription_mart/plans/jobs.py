@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subscription_mart.operators import approx, bridge, kpi, ml, profile, quality, reconcile, scorecards, survival
+from subscription_mart.operators import approx, bridge, clean, kpi, ml, profile, quality, reconcile, scorecards, survival
 from subscription_mart.operators.history import merge_history
 from subscription_mart.operators.upsert import merge_subscribers
 from subscription_mart.plans.incremental import SALES_FEED, SUBSCRIBER_FEED, load_new_lines
@@ -27,8 +27,9 @@ from subscription_mart.plans.marts import (
     published_counts,
 )
 from subscription_mart.plans.restatement import restate_monthly_revenue
+from subscription_mart.plans.warehouse import refresh_warehouse
 from subscription_mart.schemas import SALES_FEED_COLUMNS, SALES_FILE_PREFIX
-from subscription_mart.session import published_path, work_path
+from subscription_mart.session import published_path
 from subscription_mart.sources import csv_lines, landing
 from subscription_mart.sources.csv_texts import parse_texts
 from subscription_mart.sources.sinks import publish_table, read_published
@@ -44,14 +45,21 @@ from subscription_mart.sources.tables import (
 from subscription_mart.streaming import high_loss_alerts, monthly_revenue
 
 
-def _sales(spark: SparkSession, data_dir: str, store: bool = False) -> SalesMart:
-    return SalesMart(read_order_lines(spark, data_dir), store)
+def _sales(spark: SparkSession, data_dir: str) -> SalesMart:
+    return SalesMart(read_order_lines(spark, data_dir))
 
 
-def _churn(spark: SparkSession, data_dir: str, store: bool = False) -> ChurnMart:
+def _churn(spark: SparkSession, data_dir: str, store: tuple[str, ...] = ()) -> ChurnMart:
     return ChurnMart(read_subscriber_snapshot(spark, data_dir), store)
 
 
+# Clean columns that subscriber reports store before they read them several times.
+CHURN_COUNTS = ("customer_id", "record_quality", "is_churned")
+CHURN_MEASURES = (*CHURN_COUNTS, "contract_type", "tenure_months", "monthly_charges", "total_charges")
+WATCHLIST_COLUMNS = (*CHURN_MEASURES, "churn_flag", "payment_method", "internet_service", "tenure_segment",
+                     "customer_value_segment")
+
+
 # ------------------------------------------------------------------ loading
 
 def load_sales_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,6 +200,11 @@ def churn_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return published_counts(_published_churn(spark, data_dir))
 
 
+def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed CSV files of both feeds to raw, clean and gold tables, which readers all see change at once."""
+    return refresh_warehouse(read_landing_lines(spark, data_dir), published_path(spark, data_dir, "warehouse"))
+
+
 def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_table(_sales(spark, data_dir).clean_sales, published_path(spark, data_dir, "sales_mart/clean_sales"))
 
@@ -305,17 +318,17 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def churn_by_contract(spark: SparkSession, data_dir: str) -> DataFrame:
-    c = _churn(spark, data_dir, store=True)
+    c = _churn(spark, data_dir, store=CHURN_MEASURES)
     return kpi.churn_by_contract(c.fact_churn_compact, c.dim_customer)
 
 
 def risk_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
-    c = _churn(spark, data_dir, store=True)
+    c = _churn(spark, data_dir, store=WATCHLIST_COLUMNS)
     return kpi.risk_watchlist(c.fact_churn_compact, c.dim_customer)
 
 
 def ltv_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
-    c = _churn(spark, data_dir, store=True)
+    c = _churn(spark, data_dir, store=(*CHURN_MEASURES, "customer_value_segment"))
     return kpi.ltv_by_segment(c.fact_churn_compact, c.dim_customer)
 
 
@@ -361,11 +374,11 @@ def kpi_tables_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scorecard_executive(spark: SparkSession, data_dir: str) -> DataFrame:
     return scorecards.scorecard_executive(_sales(spark, data_dir).fact_revenue,
-                                          _churn(spark, data_dir, store=True).fact_churn_compact)
+                                          _churn(spark, data_dir, store=CHURN_COUNTS).fact_churn_compact)
 
 
 def scorecard_churn(spark: SparkSession, data_dir: str) -> DataFrame:
-    c = _churn(spark, data_dir, store=True)
+    c = _churn(spark, data_dir, store=CHURN_MEASURES)
     return scorecards.scorecard_churn(c.fact_churn_compact, c.dim_customer)
 
 
@@ -375,9 +388,8 @@ def scorecard_product(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scorecard_customer_geo(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = _sales(spark, data_dir, store=True)
-    return scorecards.scorecard_customer_geo(kpi.top_customers(s.fact_revenue), s.fact_revenue,
-                                             kpi.revenue_by_region(s.fact_revenue, s.dim_geography))
+    s = _sales(spark, data_dir)
+    return scorecards.scorecard_customer_geo(s.fact_revenue, s.dim_geography)
 
 
 def revenue_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -395,6 +407,12 @@ def approx_unique_customers_monthly(spark: SparkSession, data_dir: str) -> DataF
     return approx.approx_unique_customers_monthly(_sales(spark, data_dir).fact_revenue)
 
 
+def rolling_unique_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct customers over the twelve months up to each month; the monthly sketches are published."""
+    sketches = approx.monthly_customer_sketches(_sales(spark, data_dir).fact_revenue)
+    return approx.rolling_unique_customers(publish_table(sketches, published_path(spark, data_dir, "reports/monthly_customer_sketches")))
+
+
 def approx_revenue_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     s = _sales(spark, data_dir)
     return approx.approx_revenue_by_region(s.fact_revenue, s.dim_geography)
@@ -411,10 +429,22 @@ def approx_charge_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ models
 
 def churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Churn probability of every clean subscriber row; the model is saved beside the run."""
-    result = ml.churn_model(_churn(spark, data_dir).clean_subscribers,
-                            model_path=work_path(spark, "models/churn"))
-    return result.scores
+    """Churn probability of every clean subscriber row; the model becomes the current one for later scoring."""
+    return ml.publish_churn_model(_churn(spark, data_dir).clean_subscribers, published_path(spark, data_dir, "models/churn")).scores
+
+
+def score_new_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn probability of newly landed subscriber records under the current model, as a published table.
+
+    Scoring never trains.  Only where no model has been published yet is the
+    model job run first.
+    """
+    models, place = published_path(spark, data_dir, "models/churn"), ("source_file", "source_line")
+    if ml.load_churn_model(spark, models) is None:
+        churn_model(spark, data_dir)
+    records = csv_lines.parse_subscriber_records(read_landing_lines(spark, data_dir))
+    scores = ml.score_churn(ml.load_churn_model(spark, models), clean.clean_subscribers(records, place), place)
+    return publish_table(scores, published_path(spark, data_dir, "models/new_subscriber_scores"))
 
 
 def churn_model_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from subscription_mart.operators import clean, model
 from subscription_mart.operators.lookups import stored_lookup
@@ -26,14 +27,9 @@ from subscription_mart.sources.sinks import publish_table, read_published
 
 @dataclass
 class SalesMart:
-    """Silver and gold sales tables derived from the raw sales lines.
-
-    With ``store``, the revenue fact is written once, for reports that read
-    it several times.
-    """
+    """Silver and gold sales tables derived from the raw sales lines."""
 
     raw: DataFrame
-    store: bool = False
 
     @cached_property
     def clean_sales(self) -> DataFrame:
@@ -54,25 +50,29 @@ class SalesMart:
 
     @cached_property
     def fact_revenue(self) -> DataFrame:
-        fact = model.fact_revenue(self.clean_sales, self.dim_geography)
-        return stored_lookup(fact) if self.store else fact
+        return model.fact_revenue(self.clean_sales, self.dim_geography)
 
 
 @dataclass
 class ChurnMart:
     """Silver and gold subscriber tables derived from the raw subscriber records.
 
-    With ``store``, the clean rows are written once, so that reports which
-    need them several times read the raw records only once.
+    With ``store``, these columns of the clean rows are written once, so that
+    a report which needs them several times reads the raw records only once.
+    All other columns are NULL then.
     """
 
     raw: DataFrame
-    store: bool = False
+    store: tuple[str, ...] = ()
 
     @cached_property
     def clean_subscribers(self) -> DataFrame:
         rows = clean.clean_subscribers(self.raw)
-        return stored_lookup(rows) if self.store else rows
+        if not self.store:
+            return rows
+        narrow = stored_lookup(rows.select(*self.store))
+        return narrow.select(*[F.col(c.name) if c.name in self.store else F.lit(None).cast(c.dataType).alias(c.name)
+                               for c in rows.schema])
 
     @cached_property
     def dim_customer(self) -> DataFrame:

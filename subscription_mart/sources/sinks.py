@@ -36,6 +36,14 @@ def _folders(spark: SparkSession, table: str, prefix: str, complete: bool = Fals
             and (not complete or fs.exists(path_class(status.getPath(), "_SUCCESS")))]
 
 
+def list_files(spark: SparkSession, pattern: str) -> list[tuple[str, int]]:
+    """Name and size of each file that matches a path pattern, empty files included (Spark's readers skip those)."""
+    path_class, conf = _hadoop(spark)
+    path = path_class(pattern)
+    return [(status.getPath().getName(), status.getLen()) for status in path.getFileSystem(conf).globStatus(path) or []
+            if status.isFile()]
+
+
 def current_version(spark: SparkSession, table: str) -> str | None:
     """Folder of the newest complete version of the table at ``table``, if any."""
     complete = _folders(spark, table, VERSION_PREFIX, complete=True)

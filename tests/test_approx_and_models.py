@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -38,6 +39,23 @@ def test_distinct_estimates_within_five_percent(spark):
         assert abs(e.approx_customers - r.unique_customers) <= 0.05 * r.unique_customers
 
 
+def test_rolling_customers_from_monthly_sketches(spark):
+    mart = SalesMart(read_order_lines(spark, data_dir("sf0.01")))
+    bought = defaultdict(set)
+    for r in kpi.dated_lines(mart.fact_revenue).select("year", "month_number", "customer_id").distinct().collect():
+        bought[r.year * 12 + r.month_number].add(r.customer_id)
+    sketches = approx.monthly_customer_sketches(mart.fact_revenue.union(mart.fact_revenue)).cache()
+    rows = approx.rolling_unique_customers(sketches).collect()
+    assert [r.year * 12 + r.month_number for r in rows] == sorted(bought)
+    for r in rows:
+        end = r.year * 12 + r.month_number
+        exact = len(set().union(*[bought[m] for m in range(end - 11, end + 1) if m in bought]) - {None})
+        assert abs(r.approx_customers - exact) <= 0.05 * exact
+    some = sketches.where(F.col("month_number").isin(1, 7))
+    exact = len(set().union(*[own for m, own in bought.items() if m % 12 in (1, 7)]) - {None})
+    assert abs(some.agg(approx.unique_customers()).first()[0] - exact) <= 0.05 * exact
+
+
 def test_quantiles_within_rank_error(spark):
     mart = SalesMart(read_order_lines(spark, data_dir("odd")))
     got = approx.approx_deal_size_quantiles(mart.clean_sales).collect()

@@ -5,12 +5,14 @@ from __future__ import annotations
 import csv
 import io
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from subscription_mart.plans.incremental import SALES_FEED, SUBSCRIBER_FEED, load_new_files, load_new_lines
 from subscription_mart.schemas import SALES_FEED_COLUMNS, SUBSCRIBER_FEED_COLUMNS
+from subscription_mart.sources.csv_files import file_manifest
 from subscription_mart.sources import csv_lines, csv_texts, landing, sinks
 from subscription_mart.sources.tables import read_landing_lines
 from support import assert_same_rows, data_dir
@@ -131,9 +133,8 @@ def test_bulk_csv_reader_matches_line_parser(spark, scratch):
     assert_same_rows(bulk.collect(), parsed.collect())
     manifest = {r.file_name: tuple(r)[1:] for r in csv_files.file_manifest(spark, scratch).collect()}
     size = sum(len(line.encode()) + 1 for line in files["sales_feed_1.csv"])
-    assert manifest["sales_feed_1.csv"] == ("sales", size, 3, 2)
-    assert manifest["sales_feed_2.csv"][2:] == (1, 0)
-    assert manifest["notes.csv"][0] is None
+    assert manifest["sales_feed_1.csv"] == (size, 2)
+    assert manifest["sales_feed_2.csv"][1] == 0 and "notes.csv" in manifest
 
 
 def test_lines_keep_numbers_across_many_splits(spark, scratch):
@@ -237,3 +238,37 @@ def test_whole_texts_parse_like_python_csv(spark):
                 expected.append((*(f or None for f in padded), name))
     assert_same_rows(records.collect(), expected)
     assert [tuple(r) for r in rejects.collect()] == [("sales_feed_cut.csv", '5,"cut\noff')]
+
+
+def records_after_header(text: str) -> int:
+    """Records of a CSV text, read character by character."""
+    records, quoted, record = 0, False, ""
+    for c in text:
+        quoted ^= c == '"'
+        if c == "\n" and not quoted:
+            records += record not in ("", "\r")
+            record = ""
+        else:
+            record += c
+    return max(records + (record not in ("", "\r")) - 1, 0)
+
+
+def test_record_counts_equal_a_sequential_parse_with_tiny_splits(spark, scratch):
+    rng = random.Random(4)  # files made up for the test, some cut off inside quotes
+    pieces = ["a,b\n", '"x\ny",1\n', '"\n\n"\n', "\n", "\r\n", 'c,"d ""e"" \n f"\r\n', "12345678901234567890,1\n"]
+    files = {f"file{i}.csv": "".join(rng.choices(pieces, k=rng.randint(1, 40))) + rng.choice(["", "", "last", '"cut\noff\n'])
+             for i in range(12)} | {"empty.csv": "", "header.csv": "a,b\n", "note.txt": "no table"}
+    for name, text in files.items():
+        with open(f"{scratch}/{name}", "w", encoding="utf-8", newline="") as handle:
+            handle.write(text)
+    expected = {(name, len(text), records_after_header(text)) for name, text in files.items() if name.endswith(".csv")}
+    assert {tuple(r) for r in file_manifest(spark, scratch).collect()} == expected
+    settings = {"spark.sql.files.maxPartitionBytes": "7", "spark.sql.files.openCostInBytes": "0"}
+    previous = {k: spark.conf.get(k) for k in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        assert {tuple(r) for r in file_manifest(spark, scratch).collect()} == expected
+    finally:
+        for key, value in previous.items():
+            spark.conf.set(key, value)
