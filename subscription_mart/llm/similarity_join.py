@@ -1,9 +1,10 @@
 """Groups of similar documents: Jaccard join of word shingles with vertical partitioning.
 
 All shingles have one global order, rare before frequent.  Two sets that
-are similar enough share a shingle among the first few of that order, so
-only documents that meet there are compared.  The order is cut into
-fragments, every document set is cut with it, the overlap of a pair is
+are similar enough share a certain number of the first shingles of that
+order.  A set without so many shingles that others have too is similar to
+none, and only sets that meet under a leading shingle are compared.  Sets are
+cut into fragments by the value of their shingles, the overlap of a pair is
 counted in each fragment on its own, and the counts are summed per pair.
 """
 
@@ -12,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,8 +28,10 @@ COUNTERS, COUNTER_RUN = 1 << 20, 1 << 14
 SIGNATURE_BITS = 1024
 # Size of the filter that picks the texts whose sets are read; texts it lets through in vain cost time only.
 FILTER_BITS = 1 << 24
-# Comparisons with one chosen member per shingle, before all pairs still undecided are compared.
-PIVOT_ROUNDS = 2
+# Similar sets share at least one in MEETING of their shingles among the leading ones, whose number grows by as many.
+MEETING = 8
+# Sets compared with each other at once, and pairs of them looked at in one step.
+BLOCK, PAIRS = 2048, 1 << 18
 
 
 def _set_key(found: np.ndarray) -> int:
@@ -87,30 +91,117 @@ def _shingle_frequencies(counters: DataFrame) -> np.ndarray:
 
 
 def _leading_shingles(texts: DataFrame, frequency: np.ndarray, percent: int) -> DataFrame:
-    """(shingle, set_key, n): the shingles by which a set can meet all sets similar to it."""
+    """(shingle, set_key, n, first): the shingles by which a set can meet all sets similar to it.
+
+    Similar sets share one of those marked ``first``, and one in ``MEETING`` of all.
+    """
     level = np.log2(np.maximum(frequency / max(frequency.mean(), 1), 1)).round(1).astype(np.float32)
 
     def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         done: set[int] = set()  # copies in one task lead once
         for batch in batches:
-            parts, keys, sizes = [np.empty(0, dtype=np.int64)], [], []
+            parts, keys, sizes, firsts = [np.empty(0, dtype=np.int64)], [], [], [np.empty(0, dtype=bool)]
             for text in batch.column("text"):
                 found = shingle_set(text.as_py())
                 key = _set_key(found)
                 if not len(found) or key in done:
                     continue
                 done.add(key)
-                count = len(found) - -(-percent * len(found) // 100) + 1
+                first = len(found) - -(-percent * len(found) // 100) + 1
+                count = min(len(found), first - 1 + max(1, len(found) // MEETING))
                 order = np.argsort(level[(found & np.uint64(COUNTERS - 1)).astype(np.int64)], kind="stable")
                 parts.append(found[order[:count]].astype(np.int64))
+                firsts.append(np.arange(count) < first)
                 keys.append(key)
                 sizes.append(len(found))
             lengths = [len(p) for p in parts[1:]]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.concatenate(parts)), pa.array(np.repeat(np.array(keys, dtype=np.int64), lengths)),
-                 pa.array(np.repeat(np.array(sizes, dtype=np.int64), lengths))], names=["shingle", "set_key", "n"])
+                 pa.array(np.repeat(np.array(sizes, dtype=np.int64), lengths)), pa.array(np.concatenate(firsts))],
+                names=["shingle", "set_key", "n", "first"])
+
+    return texts.select("text").mapInArrow(lead, "shingle long, set_key long, n long, first boolean")
 
-    return texts.select("text").mapInArrow(lead, "shingle long, set_key long, n long")
+
+def _meeting_sets(leading: DataFrame, percent: int) -> DataFrame:
+    """(shingle, set_key, n, component) of the sets that share enough leading shingles with others."""
+    same_shingle = Window.partitionBy("shingle")
+    several = F.min("set_key").over(same_shingle) != F.max("set_key").over(same_shingle)
+    shared = stored(leading.withColumn("several", several).where("several").drop("several"), "shared-shingles")
+    # The smallest similar partner has this share of the set's shingles.
+    enough = F.greatest(F.lit(1), F.floor(F.ceil(F.col("n") * percent / 100) / MEETING))
+    meeting = (shared.select("set_key", "n", "shingle").distinct().groupBy("set_key", "n").agg(F.count("*").alias("meets"))
+               .where(F.col("meets") >= enough).select("set_key"))
+    return (shared.where("first").join(meeting, "set_key", "left_semi").select("shingle", "set_key", "n").distinct()
+            .withColumn("component", F.col("set_key")))
+
+
+def _apart(members: DataFrame) -> DataFrame:
+    """Without the shingles whose sets are all in one component; with a ``chosen`` set for each of the others."""
+    chosen = F.min(F.struct(F.xxhash64("set_key").alias("order"), F.col("set_key").alias("b"), F.col("n").alias("nb"),
+                            F.col("component").alias("other"))).alias("chosen")
+    spread = members.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"), chosen)
+    return stored(members.join(spread.where("low != high").select("shingle", "chosen"), "shingle"), "undecided-shingles")
+
+
+def _pairs_with_chosen(members: DataFrame, percent: int) -> DataFrame:
+    """(a, b, na, nb): each set with the chosen set of each of its shingles."""
+    first, second = F.struct(F.col("set_key").alias("a"), "n"), F.struct(F.col("chosen.b").alias("a"), F.col("chosen.nb").alias("n"))
+    return (members.where(F.col("component") != F.col("chosen.other"))
+            .where(F.least("n", "chosen.nb") * 100 >= percent * F.greatest("n", "chosen.nb"))
+            .select(F.least(first, second).alias("x"), F.greatest(first, second).alias("y")).distinct()
+            .select(F.col("x.a").alias("a"), F.col("y.a").alias("b"), F.col("x.n").alias("na"), F.col("y.n").alias("nb")))
+
+
+def _pairs_in_blocks(members: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """(a, b, na, nb): sets of different components that meet under a shingle and may be similar.
+
+    The sets of a shingle are dealt into blocks of about ``BLOCK``, and each
+    pair of blocks is compared inside one task by signatures, so only pairs
+    that pass leave it, and no task holds more than two blocks of a shingle.
+    """
+    sizes = members.groupBy("shingle").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    dealt = (members.join(sizes, "shingle").withColumn("block", F.pmod(F.xxhash64("set_key"), F.col("blocks")).cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
+             .join(nodes.select("set_key", "signature"), "set_key"))
+    place = ["shingle", "low", "high"]
+
+    def compare(rows: pd.DataFrame) -> pa.RecordBatch:
+        group = np.cumsum((rows[place] != rows[place].shift()).any(axis=1).to_numpy())
+        left = np.searchsorted(group, group, side="right") - np.arange(len(rows)) - 1  # partners further down
+        key, n, component, block = (rows[c].to_numpy() for c in ("set_key", "n", "component", "block"))
+        across = (rows["low"] != rows["high"]).to_numpy()
+        signatures = np.stack(rows["signature"]).view(np.uint64)
+        ends, found, at = np.cumsum(left), [], 0
+        while at < len(rows):
+            stop = max(at + 1, int(np.searchsorted(ends, ends[at] - left[at] + PAIRS, side="right")))
+            i = np.repeat(np.arange(at, stop), left[at:stop])
+            j = i + 1 + np.arange(len(i)) - np.repeat(ends[at:stop] - left[at:stop] - ends[at] + left[at], left[at:stop])
+            possible = ((component[i] != component[j]) & (~across[i] | (block[i] != block[j]))
+                        & (np.minimum(n[i], n[j]) * 100 >= percent * np.maximum(n[i], n[j])))
+            i, j = i[possible], j[possible]
+            differ = np.bitwise_count(signatures[i] ^ signatures[j]).sum(axis=1, dtype=np.int64)
+            close = differ * (100 + percent) <= (n[i] + n[j]) * (100 - percent)
+            found.append((i[close], j[close]))
+            at = stop
+        i, j = (np.concatenate(side) for side in zip(*found))
+        i, j = np.where(key[i] < key[j], i, j), np.where(key[i] < key[j], j, i)
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in (key[i], key[j], n[i], n[j])], names=["a", "b", "na", "nb"])
+
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = pd.DataFrame()
+        for batch in batches:
+            rows = pd.concat([waiting, batch.to_pandas()], ignore_index=True)
+            last = (rows[place] == rows[place].iloc[-1]).all(axis=1).to_numpy()  # may go on in the next batch
+            if not last.all():
+                yield compare(rows[~last])
+            waiting = rows[last]
+        if len(waiting):
+            yield compare(waiting)
+
+    return (dealt.select(*place, "block", "set_key", "n", "component", "signature").repartition(*place)
+            .sortWithinPartitions(*place).mapInArrow(compared, "a long, b long, na long, nb long").distinct())
 
 
 def _marked(keys: DataFrame) -> np.ndarray:
@@ -145,11 +236,9 @@ def _fragmented(texts: DataFrame, marked: np.ndarray) -> DataFrame:
     return texts.select("text_key", "text").mapInArrow(cut, "set_key long, fragment int, part array<long>")
 
 
-def _similar(pairs: DataFrame, texts: DataFrame, nodes: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+def _similar(pairs: DataFrame, texts: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b, na, nb) whose overlap, summed over the fragments, reaches ``percent`` of their union.
 
-    Also returns the pairs whose sets were compared for that.
-
     Pairs whose signatures differ in more bits than similar sets may differ
     in shingles are dropped before any set is read.
     """
@@ -163,7 +252,7 @@ def _similar(pairs: DataFrame, texts: DataFrame, nodes: DataFrame, percent: int)
                    .agg(F.first("part").alias("part")), "shingle-fragments")
     partial = (possible.join(parts.toDF("a", "fragment", "part_a"), "a").join(parts.toDF("b", "fragment", "part_b"), ["b", "fragment"])
                .select("a", "b", "na", "nb", F.size(F.array_intersect("part_a", "part_b")).alias("shared")))
-    return possible, (partial.groupBy("a", "b", "na", "nb").agg(F.sum("shared").alias("shared"))
+    return (partial.groupBy("a", "b", "na", "nb").agg(F.sum("shared").alias("shared"))
             .where(100 * F.col("shared") >= percent * (F.col("na") + F.col("nb") - F.col("shared"))).select("a", "b"))
 
 
@@ -179,8 +268,9 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     Documents with equal sets are one node, whatever their number.  A node is
     first compared with one chosen member for each leading shingle.  Most
-    near copies are connected by then; only pairs that share a leading
-    shingle and are still in different components are compared one by one.
+    near copies are connected by then; only sets that share a leading
+    shingle and are still in different components are compared with each
+    other, in blocks.
     """
     texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.xxhash64(text).alias("text_key"))
     described = stored(texts.mapInArrow(
@@ -190,39 +280,13 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     described = described.where("run is null")
     nodes = stored(described.groupBy("set_key").agg(F.min(F.struct("text_key", "signature")).alias("one"))
                    .select("set_key", "one.*"), "set-nodes")
-    same_shingle = Window.partitionBy("shingle")
-
-    def undecided(members: DataFrame) -> DataFrame:
-        """Without the shingles whose sets are all in one component."""
-        several = F.min("component").over(same_shingle) != F.max("component").over(same_shingle)
-        return stored(members.withColumn("several", several).where("several").drop("several"), "undecided-shingles")
-
-    members = undecided(_leading_shingles(texts, frequency, percent).withColumn("component", F.col("set_key")))
-    links = components = compared = None
-    for turn in range(PIVOT_ROUNDS + 1):
-        if turn < PIVOT_ROUNDS:
-            chosen = F.min(F.struct(F.xxhash64("set_key", F.lit(turn)), F.col("set_key").alias("b"),
-                                    F.col("n").alias("nb"), F.col("component").alias("other")))
-            met = members.withColumn("chosen", chosen.over(same_shingle)).select(
-                F.col("set_key").alias("a"), F.col("n").alias("na"), "component", "chosen.b", "chosen.nb", "chosen.other")
-        else:
-            other = members.select("shingle", F.col("set_key").alias("b"), F.col("n").alias("nb"),
-                                   F.col("component").alias("other"))
-            met = members.withColumnsRenamed({"set_key": "a", "n": "na"}).join(other, "shingle").where("a < b")
-        first, second = F.struct("a", F.col("na").alias("n")), F.struct(F.col("b").alias("a"), F.col("nb").alias("n"))
-        pairs = (met.where(F.col("component") != F.col("other"))
-                 .where(F.least("na", "nb") * 100 >= percent * F.greatest("na", "nb"))
-                 .select(F.least(first, second).alias("x"), F.greatest(first, second).alias("y")).distinct()
-                 .select(F.col("x.a").alias("a"), F.col("y.a").alias("b"), F.col("x.n").alias("na"), F.col("y.n").alias("nb")))
-        if compared is not None:  # what was compared before and is still apart is not similar
-            pairs = pairs.join(compared, ["a", "b"], "left_anti")
-        possible, found = _similar(pairs, texts, nodes, percent)
-        compared = possible.select("a", "b") if compared is None else compared.union(possible.select("a", "b"))
-        links = stored(found if links is None else links.union(found), "similar-sets")
-        components = connected_components(links, "a", "b").withColumnRenamed("node", "set_key")
-        if turn < PIVOT_ROUNDS:
-            members = undecided(members.drop("component").join(components, "set_key", "left")
-                                .withColumn("component", F.coalesce("component", "set_key")))
+    members = _apart(_meeting_sets(_leading_shingles(texts, frequency, percent), percent))
+    links = stored(_similar(_pairs_with_chosen(members, percent), texts, nodes, percent), "similar-sets")
+    components = connected_components(links, "a", "b").withColumnRenamed("node", "set_key")
+    members = _apart(members.drop("component", "chosen").join(components, "set_key", "left")
+                     .withColumn("component", F.coalesce("component", "set_key")))
+    rest = _similar(_pairs_in_blocks(members, nodes, percent), texts, nodes, percent)
+    components = connected_components(links.union(rest), "a", "b").withColumnRenamed("node", "set_key")
     named = described.select("doc_id", "n", "set_key").join(components, "set_key", "left").withColumn(
         "component", F.coalesce("component", "set_key"))
     smallest = named.groupBy("component").agg(F.min("doc_id").alias("smallest"))

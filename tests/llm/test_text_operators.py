@@ -70,6 +70,32 @@ def test_similar_groups_equal_all_pairs(spark, texts):
     assert similar_groups(documents(spark, texts).limit(0)).count() == 0
 
 
+def test_similar_groups_among_many_edits_of_a_few_texts(spark):
+    rng = random.Random(12)
+    bases = [words(rng, n).split() for n in (30, 45, 60)]
+    edits = []
+    for _ in range(240):  # most edits of a text are too far apart to link, some are not
+        text = list(rng.choice(bases))
+        for at in rng.sample(range(len(text)), rng.randint(1, 2)):
+            text[at] = rng.choice("xyz")
+        edits.append(" ".join(text))
+    sets = shingle_sets(edits)
+    group = list(range(len(edits)))
+
+    def root(i):
+        while group[i] != i:
+            i = group[i]
+        return i
+
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if 100 * len(a & b) >= 75 * len(a | b):
+                low, high = sorted((root(i), root(j)))
+                group[high] = low
+    got = {r.doc_id: r.component_id for r in similar_groups(documents(spark, edits)).collect()}
+    assert got == {i: root(i) for i in range(len(edits))} and len(set(got.values())) > 10
+
+
 def test_one_of_near_copies_is_kept_when_files_are_split_anew(spark, texts, scratch):
     documents(spark, [*texts[:12], *texts[:12]]).repartition(6, "doc_id").write.parquet(f"{scratch}/documents")
     kept = keep_one_of_near_copies(spark, spark.read.parquet(f"{scratch}/documents"), scratch)
