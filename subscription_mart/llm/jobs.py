@@ -17,7 +17,7 @@ from subscription_mart.llm.repeats import remove_repeats
 from subscription_mart.llm.secrets import OPAQUE, find_secrets
 from subscription_mart.llm.sharding import assign_shards
 from subscription_mart.llm.similarity_join import similar_groups
-from subscription_mart.llm.text import fold, stored
+from subscription_mart.llm.text import fold, limit_batches, stored
 from subscription_mart.llm.toxicity import fit_toxicity_model
 from subscription_mart.llm.vectors import near_copies
 
@@ -101,6 +101,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its shingle count and the group of near copies it belongs to."""
+    limit_batches(spark)
     return similar_groups(_table(spark, data_dir, "documents"))
 
 

@@ -29,9 +29,11 @@ SIGNATURE_BITS = 1024
 # Size of the filter that picks the texts whose sets are read; texts it lets through in vain cost time only.
 FILTER_BITS = 1 << 24
 # Similar sets share at least one in MEETING of their shingles among the leading ones, whose number grows by as many.
-MEETING = 8
+MEETING = 16
+# Closest partners with which a set is compared first.
+CLOSEST = 4
 # Sets compared with each other at once, and pairs of them looked at in one step.
-BLOCK, PAIRS = 2048, 1 << 18
+BLOCK, PAIRS = 2048, 1 << 16
 
 
 def _set_key(found: np.ndarray) -> int:
@@ -154,7 +156,7 @@ def _pairs_with_chosen(members: DataFrame, percent: int) -> DataFrame:
 
 
 def _pairs_in_blocks(members: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """(a, b, na, nb): sets of different components that meet under a shingle and may be similar.
+    """(a, b, na, nb, differ): sets of different components that meet under a shingle and may be similar.
 
     The sets of a shingle are dealt into blocks of about ``BLOCK``, and each
     pair of blocks is compared inside one task by signatures, so only pairs
@@ -183,11 +185,12 @@ def _pairs_in_blocks(members: DataFrame, nodes: DataFrame, percent: int) -> Data
             i, j = i[possible], j[possible]
             differ = np.bitwise_count(signatures[i] ^ signatures[j]).sum(axis=1, dtype=np.int64)
             close = differ * (100 + percent) <= (n[i] + n[j]) * (100 - percent)
-            found.append((i[close], j[close]))
+            found.append((i[close], j[close], differ[close]))
             at = stop
-        i, j = (np.concatenate(side) for side in zip(*found))
+        i, j, differ = (np.concatenate(side) for side in zip(*found))
         i, j = np.where(key[i] < key[j], i, j), np.where(key[i] < key[j], j, i)
-        return pa.RecordBatch.from_arrays([pa.array(c) for c in (key[i], key[j], n[i], n[j])], names=["a", "b", "na", "nb"])
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in (key[i], key[j], n[i], n[j], differ)],
+                                          names=["a", "b", "na", "nb", "differ"])
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting = pd.DataFrame()
@@ -201,7 +204,7 @@ def _pairs_in_blocks(members: DataFrame, nodes: DataFrame, percent: int) -> Data
             yield compare(waiting)
 
     return (dealt.select(*place, "block", "set_key", "n", "component", "signature").repartition(*place)
-            .sortWithinPartitions(*place).mapInArrow(compared, "a long, b long, na long, nb long").distinct())
+            .sortWithinPartitions(*place).mapInArrow(compared, "a long, b long, na long, nb long, differ long").distinct())
 
 
 def _marked(keys: DataFrame) -> np.ndarray:
@@ -236,6 +239,14 @@ def _fragmented(texts: DataFrame, marked: np.ndarray) -> DataFrame:
     return texts.select("text_key", "text").mapInArrow(cut, "set_key long, fragment int, part array<long>")
 
 
+def _closest(pairs: DataFrame) -> DataFrame:
+    """For each set, the closest partner in each of ``CLOSEST`` random classes of partners."""
+    ways = pairs.select("*", F.explode(F.array("a", "b")).alias("own"))
+    partner = F.pmod(F.xxhash64(F.col("a").bitwiseXOR(F.col("b")).bitwiseXOR(F.col("own"))), F.lit(CLOSEST))
+    nearest = F.min(F.struct("differ", "a", "b", "na", "nb")).alias("nearest")
+    return ways.groupBy("own", partner).agg(nearest).select("nearest.*").distinct()
+
+
 def _similar(pairs: DataFrame, texts: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b, na, nb) whose overlap, summed over the fragments, reaches ``percent`` of their union.
 
@@ -245,7 +256,7 @@ def _similar(pairs: DataFrame, texts: DataFrame, nodes: DataFrame, percent: int)
     signatures = nodes.select("set_key", "signature")
     differ = F.aggregate(F.zip_with("sa", "sb", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda t, x: t + x)
     possible = stored(
-        pairs.join(signatures.toDF("a", "sa"), "a").join(signatures.toDF("b", "sb"), "b")
+        pairs.select("a", "b", "na", "nb").join(signatures.toDF("a", "sa"), "a").join(signatures.toDF("b", "sb"), "b")
         .where(differ * (100 + percent) <= (F.col("na") + F.col("nb")) * (100 - percent)).drop("sa", "sb"), "possible-pairs")
     compared = possible.select("a").union(possible.select("b")).toDF("set_key").distinct().join(nodes, "set_key")
     parts = stored(_fragmented(texts, _marked(compared.select("text_key"))).groupBy("set_key", "fragment")
@@ -268,9 +279,9 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     Documents with equal sets are one node, whatever their number.  A node is
     first compared with one chosen member for each leading shingle.  Most
-    near copies are connected by then; only sets that share a leading
-    shingle and are still in different components are compared with each
-    other, in blocks.
+    near copies are connected by then.  Sets that share a leading shingle and
+    are still in different components are compared by signature, in blocks;
+    those that may be similar are counted exactly, the closest ones first.
     """
     texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.xxhash64(text).alias("text_key"))
     described = stored(texts.mapInArrow(
@@ -285,8 +296,15 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     components = connected_components(links, "a", "b").withColumnRenamed("node", "set_key")
     members = _apart(members.drop("component", "chosen").join(components, "set_key", "left")
                      .withColumn("component", F.coalesce("component", "set_key")))
-    rest = _similar(_pairs_in_blocks(members, nodes, percent), texts, nodes, percent)
-    components = connected_components(links.union(rest), "a", "b").withColumnRenamed("node", "set_key")
+    near = stored(_pairs_in_blocks(members, nodes, percent), "near-pairs")
+    links = stored(links.union(_similar(_closest(near), texts, nodes, percent)), "similar-sets")
+    components = connected_components(links, "a", "b").withColumnRenamed("node", "set_key")
+    left = near
+    for side in ("a", "b"):
+        left = left.join(components.toDF(side, f"component_{side}"), side, "left")
+    left = left.where(F.coalesce("component_a", "a") != F.coalesce("component_b", "b")).select("a", "b", "na", "nb")
+    links = links.union(_similar(left.join(_closest(near), ["a", "b"], "left_anti"), texts, nodes, percent))
+    components = connected_components(links, "a", "b").withColumnRenamed("node", "set_key")
     named = described.select("doc_id", "n", "set_key").join(components, "set_key", "left").withColumn(
         "component", F.coalesce("component", "set_key"))
     smallest = named.groupBy("component").agg(F.min("doc_id").alias("smallest"))

@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subscription_mart.session import work_path
 
 # Characters handled at once inside a task, so that memory does not follow the length of a text.
 PIECE_CHARS = 1 << 20
+BATCH_ROWS = 2000
 
 
 def fold(doc_id: Column, folds: int) -> Column:
@@ -19,6 +20,13 @@ def fold(doc_id: Column, folds: int) -> Column:
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % folds
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Hand texts to Python in batches of at most ``BATCH_ROWS`` rows from now on, as rows with texts are large."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    rows = int(spark.conf.get(setting))
+    spark.conf.set(setting, str(min(rows, BATCH_ROWS) if rows > 0 else BATCH_ROWS))
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written as a Parquet table in the session's shared folder and read back.
 
