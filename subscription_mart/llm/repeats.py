@@ -25,7 +25,7 @@ from subscription_mart.llm.shingles import distinct, mixed
 from subscription_mart.llm.suffixes import suffix_arrays
 from subscription_mart.llm.text import stored
 
-LENGTH = 200
+LENGTH = 200  # a multiple of 8
 # Strings that compete for the smallest hash, a power of two; also the most strings in a stretch.
 COMPETING = 128
 # Text handled at once.  Stretches are gathered by hash up to GATHERED different ones; beyond, strings are counted one by one.
@@ -115,16 +115,15 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows += [w | {"data": data[w["first"]:w["first"] + w["strings"] + LENGTH - 1]} for w in wanted.as_py()]
         yield pa.RecordBatch.from_arrays([
             pa.array([r["filed"] for r in rows], pa.int64()), pa.array([r["stretch"] for r in rows], pa.int64()),
-            pa.array([r["seen"] for r in rows], pa.int32()), pa.array([r["data"] for r in rows], pa.binary())],
-            names=["filed", "stretch", "seen", "data"])
+            pa.array([r["seen"] for r in rows], pa.int32()), pa.array([r["different"] for r in rows], pa.int64()),
+            pa.array([r["data"] for r in rows], pa.binary())], names=["filed", "stretch", "seen", "different", "data"])
 
 
-def repeated_strings(groups: list[list[bytes]], copies: list[list[int]]) -> list[list[np.ndarray]]:
+def repeated_strings(groups: list[list[bytes]]) -> list[list[np.ndarray]]:
     """For each text of each group: where strings of ``LENGTH`` bytes start that also start elsewhere in the group.
 
-    ``copies`` tells how often each text occurs.  In the suffix array equal
-    strings are neighbours, and a string of a text with copies has company
-    even where it stands alone.
+    In the suffix array equal strings are neighbours, so a string is repeated
+    if it has ``LENGTH`` bytes in common with the suffix before or after it.
     """
     parts, lengths = [], []
     for group in groups:
@@ -136,14 +135,16 @@ def repeated_strings(groups: list[list[bytes]], copies: list[list[int]]) -> list
     order = suffix_arrays(symbols)
     starts = np.cumsum([0, *lengths[:-1]])
     room = np.repeat(starts + lengths, lengths) - np.arange(len(symbols)) > LENGTH
-    hashes = np.zeros(len(symbols), dtype=np.uint64)
-    runs = _run_hashes(np.maximum(symbols - 2, 0).astype(np.uint8), LENGTH)
-    hashes[:len(runs)] = runs
     text_group = np.repeat(np.arange(len(groups)), [sum(len(d) + 1 for d in g) for g in groups])
-    same = (hashes[order[1:]] == hashes[order[:-1]]) & room[order[1:]] & room[order[:-1]]
-    same &= text_group[order[1:]] == text_group[order[:-1]]
-    repeated = room & np.repeat([c > 1 for group in copies for c in group], lengths)
-    repeated[order[1:][same]] = repeated[order[:-1][same]] = True
+    same = room[order[1:]] & room[order[:-1]] & (text_group[order[1:]] == text_group[order[:-1]])
+    before, after = order[:-1][same], order[1:][same]
+    data = np.maximum(symbols - 2, 0).astype(np.uint8)
+    words = np.lib.stride_tricks.sliding_window_view(data, 8).copy().view(np.uint64).ravel()
+    for at in range(LENGTH - 8, -1, -8):  # the common prefix of neighbours, eight bytes at a time
+        equal = words[before + at] == words[after + at]
+        before, after = before[equal], after[equal]
+    repeated = np.zeros(len(symbols), dtype=bool)
+    repeated[before] = repeated[after] = True
     each = iter(np.flatnonzero(repeated[s:s + n]) for s, n in zip(starts, lengths))
     return [[next(each) for _ in group] for group in groups]
 
@@ -154,9 +155,9 @@ def _matched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     size = 0
 
     def solve() -> pa.RecordBatch:
-        found = repeated_strings([[data for _, _, data in rows] for _, rows in waiting],
-                                 [[seen for _, seen, _ in rows] for _, rows in waiting])
-        hits = [(row[0], h.astype(np.int32)) for (_, rows), own in zip(waiting, found) for row, h in zip(rows, own) if len(h)]
+        found = repeated_strings([[data for _, _, data in rows] for _, rows in waiting])
+        hits = [(stretch, h.astype(np.int32)) for (_, rows), own in zip(waiting, found)
+                for (stretch, seen, _), h in zip(rows, own) if len(h) and seen == 1]
         return pa.RecordBatch.from_arrays([pa.array([s for s, _ in hits], pa.int64()),
                                            pa.array([h for _, h in hits], pa.list_(pa.int32()))], names=["stretch", "hits"])
 
@@ -196,19 +197,22 @@ def repeated_places(docs: DataFrame, text: str = "text") -> DataFrame:
     shared = stored(filed.withColumn("meeting", meeting).where("meeting > 1").drop("meeting", "again"), "shared-stretches")
     different = shared.groupBy("filed", "stretch").agg(
         F.least(F.sum("copies"), F.lit(2)).cast("int").alias("seen"), F.min(F.struct("text_key", "first", "strings")).alias("at"))
-    wanted = different.groupBy("at.text_key").agg(
-        F.collect_list(F.struct("filed", "stretch", "seen", "at.first", "at.strings")).alias("wanted"))
-    cut = (texts.dropDuplicates(["text_key"]).join(wanted, "text_key").select("text", "wanted")
-           .mapInArrow(_cut_out, "filed long, stretch long, seen int, data binary"))
     sizes = different.groupBy("filed").agg(F.count("*").alias("different"))
-    stretches = stored(cut.join(sizes, "filed"), "stretches")
+    different = stored(different.join(sizes, "filed"), "different-stretches")
+    # All strings of a stretch with copies are repeated.  One that meets no other stretch needs no further search.
+    copied = different.where("seen > 1").select("stretch", F.sequence(F.lit(0), F.col("at.strings") - 1).alias("hits"))
+    wanted = different.where("seen = 1 or different > 1").groupBy("at.text_key").agg(
+        F.collect_list(F.struct("filed", "stretch", "seen", "at.first", "at.strings", "different")).alias("wanted"))
+    stretches = stored(texts.dropDuplicates(["text_key"]).join(wanted, "text_key").select("text", "wanted")
+                       .mapInArrow(_cut_out, "filed long, stretch long, seen int, different long, data binary"), "stretches")
     gathered = (stretches.where(F.col("different") <= GATHERED).repartition("filed")
                 .sortWithinPartitions("different", "filed").mapInArrow(_matched, "stretch long, hits array<int>"))
     single = stretches.where(F.col("different") > GATHERED).mapInArrow(
         _single_strings, "string long, stretch long, hit int, seen int")
     again = single.groupBy("string").agg(F.sum("seen").alias("n")).where("n > 1").select("string")
-    counted = single.join(again, "string").groupBy("stretch").agg(F.collect_list("hit").alias("hits"))
-    return (shared.join(gathered.union(counted), "stretch").groupBy("text_key")
+    counted = single.where("seen = 1").join(again, "string").groupBy("stretch").agg(F.collect_list("hit").alias("hits"))
+    gathered = gathered.union(counted).union(copied)
+    return (shared.join(gathered, "stretch").groupBy("text_key")
             .agg(F.collect_set(F.struct("first", "hits")).alias("places")))
 
 
