@@ -42,6 +42,22 @@ _NAME_BUCKETS, _MEASURES, _BINS = 64, 12, 32
 TREES, DEPTH, STEP = 24, 3, 0.4
 
 
+def _hidden_end(page: str, tag: str, at: int) -> int:
+    """Where a hidden element that opened before ``at`` ends; an svg may hold others.
+
+    If some of those never close, the last end tag counts; without any, the rest of the page is hidden.
+    """
+    depth, end = 1, len(page)
+    for found in re.compile(rf"<(/?){re.escape(tag)}(?=[\s/>])([^>]*)>", re.IGNORECASE).finditer(page, at):
+        if found.group(1):
+            depth, end = depth - 1, found.end()
+            if not depth:
+                break
+        elif tag == "svg" and not found.group(2).endswith("/"):
+            depth += 1
+    return end
+
+
 @dataclass
 class Nodes:
     """Block elements of many pages side by side; parents come before their children."""
@@ -105,8 +121,7 @@ class Nodes:
             elif tag == "svg" and attributes.endswith("/"):
                 continue
             elif tag in _HIDDEN:
-                end = re.compile(rf"</{re.escape(tag)}\s*>", re.IGNORECASE).search(page, at)
-                at = end.end() if end else len(page)
+                at = _hidden_end(page, tag, at)
             elif tag in _EMPTY:
                 self.counts[stack[-1][1]][3] += 1
                 pieces.append((stack[-1][1], None if tag == "hr" else " "))

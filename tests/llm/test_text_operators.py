@@ -275,6 +275,11 @@ def test_an_svg_that_closes_itself_hides_no_text():
     assert PageModel(None).texts(pages) == ["One two\nthree"] * 2
 
 
+def test_an_svg_inside_an_svg_is_hidden_as_well():
+    page = "<p>One<svg><g/><svg class='x'><text>no</text></svg><text>nor this</text></SVG > two<script>'<svg>'</script></p><p>three"
+    assert PageModel(None).texts([page]) == ["One two\nthree"]
+
+
 def test_page_model_learns_from_the_few_pages_that_mark_their_article(spark):
     plain = "<html><body class='has-sidebar'><p>Only text {n}</body></html>"
     rows = [(i, PAGE.format(n=i) if i % 50 == 0 else plain.format(n=i)) for i in range(1000)]
