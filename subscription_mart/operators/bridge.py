@@ -1,10 +1,11 @@
-"""Revenue bridge: each year's revenue change explained by what customers did."""
+"""Bridges between years: revenue changes explained by customers, profit changes by volume, price, discount and cost."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from subscription_mart.functions.keys import product_key
 from subscription_mart.functions.measures import percent_of
 from subscription_mart.operators.clean import clean_sales
 from subscription_mart.operators.records import distinct_sales
@@ -54,3 +55,36 @@ def revenue_bridge(raw_sales: DataFrame) -> DataFrame:
     amounts = ["opening_revenue", *MOVEMENTS, "closing_revenue"]
     return (years.join(moved, "year").withColumn("net_retention_pct", percent_of(kept.cast("decimal(38,2)"), "opening_revenue"))
             .select("year", *[F.col(c).cast("decimal(38,2)").alias(c) for c in amounts], "net_retention_pct").orderBy("year"))
+
+
+def product_profit_bridge(raw_sales: DataFrame) -> DataFrame:
+    """Per product and order year: the profit change since the year before, by volume, list price, discount and cost.
+
+    Only lines with a date, product and profit, positive sales and quantity
+    and a discount below 100 % count; copies and resends of a line count once.
+    A product has a row for each year in which it was sold, if it was also
+    sold in the calendar year before.  Previous profit plus the four effects
+    equals profit.
+
+    Lines collapse to one row per product and year before the window runs.
+    """
+    lines = clean_sales(distinct_sales(raw_sales)).where(
+        "order_year IS NOT NULL AND product_name IS NOT NULL AND profit_amount IS NOT NULL"
+        " AND sales_amount > 0 AND quantity > 0 AND discount_rate >= 0 AND discount_rate < 1")
+    listed = F.col("sales_amount").cast("double") / (1 - F.col("discount_rate").cast("double"))
+    sold = lines.groupBy(product_key(F.col("product_name")).alias("product_key"), F.col("order_year").alias("year")).agg(
+        F.sum("quantity").cast("double").alias("units"), F.sum("sales_amount").cast("double").alias("revenue"),
+        F.sum(listed).alias("listed"), F.sum("profit_amount").cast("decimal(38,2)").alias("profit"))
+    rates = sold.select(
+        "product_key", "year", "units", "profit", (F.col("listed") / F.col("units")).alias("price"),
+        (F.col("revenue") / F.col("listed")).alias("kept"),
+        ((F.col("revenue") - F.col("profit").cast("double")) / F.col("units")).alias("cost"))
+    before = F.lag(F.struct("year", "units", "profit", "price", "kept", "cost")).over(
+        Window.partitionBy("product_key").orderBy("year"))
+    units, price, last = F.col("units"), F.col("price"), F.col("last")
+    return (rates.withColumn("last", before).where(last["year"] == F.col("year") - 1)
+            .select("product_key", "year", last["profit"].alias("previous_profit"),
+                    ((units - last["units"]) * last["profit"].cast("double") / last["units"]).alias("volume_effect"),
+                    (units * (price - last["price"]) * last["kept"]).alias("price_effect"),
+                    (units * price * (F.col("kept") - last["kept"])).alias("discount_effect"),
+                    (units * (last["cost"] - F.col("cost"))).alias("cost_effect"), "profit"))

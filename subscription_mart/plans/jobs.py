@@ -15,7 +15,21 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subscription_mart.operators import approx, bridge, clean, kpi, ml, profile, quality, reconcile, scorecards, survival
+from subscription_mart.operators import (
+    accounts,
+    approx,
+    bridge,
+    clean,
+    cube,
+    forecast,
+    kpi,
+    ml,
+    profile,
+    quality,
+    reconcile,
+    scorecards,
+    survival,
+)
 from subscription_mart.operators.history import merge_history
 from subscription_mart.operators.upsert import merge_subscribers
 from subscription_mart.plans.incremental import SALES_FEED, SUBSCRIBER_FEED, load_new_lines
@@ -304,6 +318,26 @@ def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     return bridge.revenue_bridge(read_order_lines(spark, data_dir))
 
 
+def product_profit_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bridge.product_profit_bridge(read_order_lines(spark, data_dir))
+
+
+def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cube.revenue_cube(read_order_lines(spark, data_dir))
+
+
+def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast.revenue_forecast(read_order_lines(spark, data_dir))
+
+
+def lapsing_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return accounts.lapsing_accounts(read_order_lines(spark, data_dir))
+
+
+def cross_sell_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return accounts.cross_sell_offers(read_order_lines(spark, data_dir))
+
+
 def monthly_revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count newly landed lines into the published monthly revenue; return what each landing month changed."""
     return restate_monthly_revenue(read_order_lines(spark, data_dir), published_path(spark, data_dir, "restatement"))
