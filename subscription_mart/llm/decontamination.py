@@ -14,15 +14,15 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from subscription_mart.llm.shingles import distinct, mixed, shingle_set, shingles
+from subscription_mart.llm.text import stored
 
 # With 64 functions, an item at the threshold is missed with a chance below one in a million.
 HASHES = 64
@@ -120,35 +120,43 @@ class ItemIndex:
         return result
 
 
-def contained_items(items: DataFrame, text: Column, threshold: float = 0.75,
-                    item_id: str = "item_id", item_text: str = "text") -> Column:
-    """Array of (item_id, containment) for the ``items`` contained in each value of ``text``.
+def _search(docs: DataFrame, text: str, items: DataFrame, threshold: float, result: str) -> DataFrame:
+    """``docs`` with the matches of one block of items added to the array ``result``."""
+    own = items.orderBy("item_id").collect()
+    index = ItemIndex([r[0] for r in own], [r[1] for r in own], items.schema["item_id"], threshold)
+
+    @F.pandas_udf(docs.schema[result].dataType)
+    def found(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            yield pd.Series([[{"item_id": i, "containment": c} for i, c in row] for row in index.matches(texts)],
+                            dtype=object)
+
+    return docs.withColumn(result, F.concat(result, found(F.col(text))))
+
+
+def add_contained_items(docs: DataFrame, items: DataFrame, threshold: float = 0.75, text: str = "text",
+                        item_id: str = "item_id", item_text: str = "text", result: str = "contained") -> DataFrame:
+    """``docs`` with the array ``result`` of (item_id, containment) for the ``items`` that each text contains.
 
     Null and empty texts contain nothing.  Items without words match
     nothing; an item or text of fewer than five words is one shingle, so it
-    matches only an equal text.  Repeated items are reported one by one.
-
-    The sketches of the items travel to every task.  Their size is bounded:
-    items beyond ``BLOCK_BYTES`` of text are split by hash into blocks, and
-    the texts are searched once for each block.
+    matches only an equal text.  Repeated items and documents are reported
+    one by one.  A column of ``docs`` that is named like ``result`` is replaced.
+
+    The sketches of the items travel to every task.  Items beyond
+    ``BLOCK_BYTES`` of text are split by hash into blocks.  The texts are
+    searched for one block after the other, and what was found is written
+    before the index of the next block is built, so only one index is held
+    at a time, however large the benchmark is.
     """
     rows = items.select(F.col(item_id).alias("item_id"), F.col(item_text).alias("text"))
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = total // BLOCK_BYTES + 1
-    id_field = rows.schema["item_id"]
-    match = StructType([StructField("item_id", id_field.dataType), StructField("containment", DoubleType())])
-
-    def search(index: ItemIndex) -> Column:
-        @F.pandas_udf(ArrayType(match))
-        def found(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            for texts in batches:
-                yield pd.Series([[{"item_id": i, "containment": c} for i, c in row] for row in index.matches(texts)],
-                                dtype=object)
-
-        return found(text)
-
-    passes = []
+    match = StructType([StructField("item_id", rows.schema["item_id"].dataType), StructField("containment", DoubleType())])
+    found = docs.withColumn(result, F.array().cast(ArrayType(match)))
     for block in range(blocks):
-        own = rows.where(F.pmod(F.xxhash64("text", "item_id"), F.lit(blocks)) == block).orderBy("item_id").collect()
-        passes.append(search(ItemIndex([r[0] for r in own], [r[1] for r in own], id_field, threshold)))
-    return reduce(lambda a, b: F.concat(a, b), passes)
+        if block:
+            found = stored(found, "contained-items")
+        own = rows.where(F.pmod(F.xxhash64("text", "item_id"), F.lit(blocks)) == block)
+        found = _search(found, text, own, threshold, result)
+    return found

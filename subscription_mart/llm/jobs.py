@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from subscription_mart.llm.language import fit_language_model
 from subscription_mart.llm.bpe import BytePairVocabulary
-from subscription_mart.llm.decontamination import contained_items
+from subscription_mart.llm.decontamination import add_contained_items
 from subscription_mart.llm.importance import resample
 from subscription_mart.llm.pages import fit_page_model
 from subscription_mart.llm.quality import QualityModel, describe, fit_quality_model
@@ -94,9 +94,9 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every (document, benchmark item) pair where the document holds at least three quarters of the item."""
-    found = contained_items(_table(spark, data_dir, "benchmark"), F.col("text"))
-    return (_table(spark, data_dir, "documents").select("doc_id", F.explode(found).alias("match"))
-            .select("doc_id", "match.item_id", "match.containment"))
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return (add_contained_items(docs, _table(spark, data_dir, "benchmark"))
+            .select("doc_id", F.explode("contained").alias("match")).select("doc_id", "match.item_id", "match.containment"))
 
 
 def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -336,14 +336,19 @@ def _marked_pages(pages: DataFrame, max_pages: int) -> list[str]:
         share *= 8
 
 
-def fit_page_model(pages: DataFrame, page_id: str = "page_id", page: str = "html", max_pages: int = 500) -> PageModel:
+def fit_page_model(pages: DataFrame, page_id: str = "page_id", page: str = "html", max_pages: int = 500,
+                   max_page_bytes: int = 256 << 10) -> PageModel:
     """Learn from at most ``max_pages`` of the pages that mark their article, drawn by a hash of the id.
 
+    Pages of more than ``max_page_bytes`` are not learned from, so that what
+    reaches Spark's driver is bounded; their texts are extracted like all others.
+
     If no page marks an article, the model keeps all text that is not marked
     as something else.
     """
     nodes = Nodes()
-    for marked in _marked_pages(pages.select(F.col(page_id).alias("id"), F.col(page).alias("page")), max_pages):
+    short = pages.select(F.col(page_id).alias("id"), F.col(page).alias("page")).where(F.octet_length("page") <= max_page_bytes)
+    for marked in _marked_pages(short, max_pages):
         nodes.add(marked)
     if not nodes.first:
         return PageModel(None)

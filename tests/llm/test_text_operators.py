@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import gc
 import hashlib
 import os
 import random
+import weakref
 from collections import Counter
 
 import numpy as np
@@ -15,7 +17,8 @@ from tokenizers import Tokenizer
 from corpus_pipeline import keep_one_of_near_copies
 from subscription_mart.llm.bpe import BytePairVocabulary
 from subscription_mart.llm.components import connected_components
-from subscription_mart.llm.decontamination import contained_items
+from subscription_mart.llm import decontamination
+from subscription_mart.llm.decontamination import ItemIndex, add_contained_items
 from subscription_mart.llm.language import UNKNOWN, fit_language_model
 from subscription_mart.llm.pages import PageModel, consistent_choice, fit_page_model
 from subscription_mart.llm.quality import describe, fit_quality_model, isotonic, text_statistics
@@ -139,17 +142,35 @@ def test_suffix_arrays_equal_sorted_suffixes():
     assert suffix_arrays(np.array([c for t in texts for c in t])).tolist() == expected
 
 
-def test_contained_items(spark, texts):
+def test_contained_items(spark, texts, monkeypatch):
     items = spark.createDataFrame([(1, " ".join(texts[1].split()[20:50])), (2, words(random.Random(77), 40)), (3, None), (4, ""),
                                    (5, "one two"), (6, " ".join(texts[-1].split()[9000:9025])), (6, " ".join(texts[-1].split()[9000:9025]))],
                                   "item_id long, text string")
-    rows = documents(spark, texts).select("doc_id", F.explode(contained_items(items, F.col("text"))).alias("m")).collect()
+    docs = documents(spark, texts)
+    rows = add_contained_items(docs, items).select("doc_id", F.explode("contained").alias("m")).collect()
     found = {(r.doc_id, r.m.item_id) for r in rows}
     pairs = {(d, i) for i, item in zip([1, 5, 6], shingle_sets([" ".join(texts[1].split()[20:50]), "one two",
                                                                 " ".join(texts[-1].split()[9000:9025])]))
              for d, own in enumerate(shingle_sets(texts)) if len(item & own) >= 0.75 * len(item)}
     assert found == pairs and len([r for r in rows if r.m.item_id == 6]) == 2
 
+    built = []
+
+    def build(*args):
+        gc.collect()
+        assert not any(index() for index in built)  # the one before is gone
+        index = ItemIndex(*args)
+        built.append(weakref.ref(index))
+        return index
+
+    monkeypatch.setattr(decontamination, "ItemIndex", build)
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", 150)
+    again = add_contained_items(docs, items)
+    assert len(built) > 3 and again.columns == [*docs.columns, "contained"] and again.count() == len(texts)
+    assert sorted(again.select("doc_id", F.explode("contained")).collect()) == sorted(rows)
+    assert add_contained_items(docs, items.limit(0)).where(F.size("contained") > 0).count() == 0
+    assert add_contained_items(docs.limit(0), items).count() == 0
+
 
 def test_tokens_equal_the_tokenizers_library(spark, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -251,6 +272,13 @@ def test_toxicity_model_finds_insults_in_held_out_texts(spark):
     model = fit_toxicity_model(learning, learning.select("doc_id", "toxic"), fit_language_model(learning))
     held = docs.where("doc_id % 5 = 0").select("toxic", model.score(F.col("text")).alias("s")).collect()
     assert np.mean([(r.s >= 0.3) == (r.toxic == 1) for r in held]) > 0.95 and all(0 <= r.s <= 1 for r in held)
+    # One very long text is left out, and the rest of the sample stays within its bytes.
+    long = spark.createDataFrame([(1001, "zonkhead " * 5000, "xx", 1)], docs.schema)
+    size = 8 * 41 * 100
+    small = fit_toxicity_model(learning.union(long), learning.union(long).select("doc_id", "toxic"), model.languages, max_bytes=size)
+    first = fit_toxicity_model(learning, learning.select("doc_id", "toxic"), model.languages, max_bytes=size)
+    assert np.array_equal(small.network.embeddings, first.network.embeddings)
+    assert not np.array_equal(small.network.embeddings, model.network.embeddings)
     none = fit_toxicity_model(learning.limit(0), learning.select("doc_id", "toxic").limit(0), fit_language_model(learning))
     assert docs.select(none.score(F.col("text")).alias("s")).agg(F.max("s")).first()[0] == 0
 
@@ -267,6 +295,7 @@ def test_page_texts(spark):
     for i in range(40):
         assert got[i] == f"News {i}\nFirst bold words, and more of them. Next\nSecond <part> with a longer sentence, which goes on."
     assert got[40] == got[41] == ""
+    assert fit_page_model(pages, max_page_bytes=100) == PageModel(None)
     assert fit_page_model(pages.limit(0)) == PageModel(None)
 
 
