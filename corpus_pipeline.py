@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subscription_mart.llm import jobs
-from subscription_mart.llm.decontamination import contained_items
+from subscription_mart.llm.decontamination import add_contained_items
 from subscription_mart.llm.quality import describe
 from subscription_mart.llm.repeats import remove_repeats
 from subscription_mart.llm.similarity_join import similar_groups
@@ -61,7 +61,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     """Drop documents that contain a benchmark item."""
     limit_batches(spark)
     items = spark.read.parquet(f"{data_dir.rstrip('/')}/benchmark.parquet")
-    return docs.where(F.size(contained_items(items, F.col("text"))) == 0)
+    searched = add_contained_items(_wrapped(docs), items, text="document.text")
+    return searched.where(F.size("contained") == 0).select("document.*")
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
