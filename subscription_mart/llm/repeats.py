@@ -9,6 +9,11 @@ form one stretch.  Equal strings always meet under the same hash.  Hashes
 that occur once in the corpus cannot repeat and are dropped.  The stretches
 of each remaining hash are gathered, and their suffix array brings equal
 strings next to each other.
+
+Under the hash of a common phrase many different stretches meet.  Such
+stretches are searched in the same way again, filed under longer runs.  The
+longest runs lack one byte of a whole string, so the stretches that share
+one differ in two bytes at most and stay few in a corpus of any size.
 """
 
 from __future__ import annotations
@@ -26,9 +31,10 @@ from subscription_mart.llm.suffixes import suffix_arrays
 from subscription_mart.llm.text import stored
 
 LENGTH = 200  # a multiple of 8
-# Strings that compete for the smallest hash, a power of two; also the most strings in a stretch.
-COMPETING = 128
-# Text handled at once.  Stretches are gathered by hash up to GATHERED different ones; beyond, strings are counted one by one.
+# Neighbouring runs that compete for the smallest hash, a power of two; also the most strings in a stretch.  Fewer mean
+# longer runs.  Each search takes the next number.
+COMPETING = (128, 16, 2)
+# Text handled at once, and how many different stretches of a hash are gathered before they are filed under longer runs.
 SLICE, GATHERED = 1 << 18, 32
 
 _BASE = 0x9E3779B97F4A7C15
@@ -53,50 +59,42 @@ def _prefix_sums(data: np.ndarray) -> np.ndarray:
     return sums
 
 
-def _run_hashes(data: np.ndarray, length: int) -> np.ndarray:
-    """Hash of each run of ``length`` bytes, wherever it starts."""
-    if len(data) < length:
-        return np.empty(0, dtype=np.uint64)
-    sums = _prefix_sums(data)
-    return mixed((sums[length:] - sums[:-length]) * _INVERSE_POWERS[:len(data) - length + 1])
-
-
-def _stretches(data: np.ndarray) -> tuple[np.ndarray, ...]:
+def _stretches(data: np.ndarray, competing: int) -> tuple[np.ndarray, ...]:
     """Of the stretches of a text: filing hash, identity, first string, number of strings, and 1 if it may repeat itself."""
     found = []
     for at in range(0, max(len(data) - LENGTH + 1, 0), SLICE):
         part = data[at:at + SLICE + LENGTH - 1]
-        sums, run = _prefix_sums(part), LENGTH - COMPETING + 1
+        sums, run = _prefix_sums(part), LENGTH - competing + 1
         hashes = smallest = mixed((sums[run:] - sums[:-run]) * _INVERSE_POWERS[:len(part) - run + 1])
         width = 1
-        while width < COMPETING:
+        while width < competing:
             smallest = np.minimum(smallest[:-width], smallest[width:])
             width *= 2
         starts = np.flatnonzero(np.append(True, smallest[1:] != smallest[:-1]))
         counts = np.diff(np.append(starts, len(smallest)))
-        if counts.max() > COMPETING:  # periodic text
-            pieces = -(-counts // COMPETING)
+        if counts.max() > competing:  # periodic text
+            pieces = -(-counts // competing)
             number = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
             stops = np.repeat(starts + counts, pieces)
-            starts = np.repeat(starts, pieces) + number * COMPETING
-            counts = np.minimum(stops - starts, COMPETING)
+            starts = np.repeat(starts, pieces) + number * competing
+            counts = np.minimum(stops - starts, competing)
         identity = mixed((sums[starts + counts + LENGTH - 1] - sums[starts]) * _INVERSE_POWERS[starts]
                          + counts.astype(np.uint64))
         again = np.zeros(len(starts), dtype=np.int64)
         if len(distinct(hashes)) < len(hashes):  # some run of bytes occurs twice, perhaps within one stretch
-            again[:] = [np.count_nonzero(hashes[s:s + n + COMPETING - 1] == smallest[s]) > 1 for s, n in zip(starts, counts)]
+            again[:] = [np.count_nonzero(hashes[s:s + n + competing - 1] == smallest[s]) > 1 for s, n in zip(starts, counts)]
         found.append((smallest[starts].astype(np.int64), identity.astype(np.int64), starts + at, counts, again))
     if not found:
         return (np.empty(0, dtype=np.int64),) * 5
     return tuple(np.concatenate(columns) for columns in zip(*found))
 
 
-def _filed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _filed(batches: Iterator[pa.RecordBatch], competing: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         columns: list[list[np.ndarray]] = [[], [], [], [], []]
         keys = []
         for key, text in zip(batch.column("text_key").to_pylist(), batch.column("text")):
-            found = _stretches(np.frombuffer((text.as_py() or "").encode(), dtype=np.uint8))
+            found = _stretches(np.frombuffer(text.as_py(), dtype=np.uint8), competing)
             for column, values in zip(columns, found):
                 column.append(values)
             keys.append(np.full(len(found[0]), key, dtype=np.int64))
@@ -111,7 +109,7 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
         for text, wanted in zip(batch.column("text"), batch.column("wanted")):
-            data = text.as_py().encode()
+            data = text.as_py()
             rows += [w | {"data": data[w["first"]:w["first"] + w["strings"] + LENGTH - 1]} for w in wanted.as_py()]
         yield pa.RecordBatch.from_arrays([
             pa.array([r["filed"] for r in rows], pa.int64()), pa.array([r["stretch"] for r in rows], pa.int64()),
@@ -174,24 +172,13 @@ def _matched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield solve()
 
 
-def _single_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for row in batch.to_pylist():
-            hashes = _run_hashes(np.frombuffer(row["data"], dtype=np.uint8), LENGTH).astype(np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(hashes), pa.array(np.full(len(hashes), row["stretch"])),
-                 pa.array(np.arange(len(hashes), dtype=np.int32)), pa.array(np.full(len(hashes), row["seen"], dtype=np.int32))],
-                names=["string", "stretch", "hit", "seen"])
-
+def _search(texts: DataFrame, competing: int, *fewer: int) -> DataFrame:
+    """(text_key, places) of the texts with repeats; ``texts`` holds (text_key, text) with one row for each copy."""
 
-def repeated_places(docs: DataFrame, text: str = "text") -> DataFrame:
-    """(text_key, places): for each text with repeats, where its repeated strings start, as (first, hits) structs.
+    def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _filed(batches, competing)
 
-    ``text_key`` is ``xxhash64`` of the text; a string starts at byte
-    ``first + hit``.  Copies of a text count as other places.
-    """
-    texts = docs.select(F.xxhash64(text).alias("text_key"), F.col(text).alias("text")).where(F.octet_length("text") >= LENGTH)
-    filed = (texts.mapInArrow(_filed, "filed long, stretch long, text_key long, first int, strings int, again int")
+    filed = (texts.mapInArrow(file, "filed long, stretch long, text_key long, first int, strings int, again int")
              .groupBy("filed", "stretch", "text_key", "first", "strings", "again").agg(F.count("*").alias("copies")))
     meeting = F.sum(F.col("copies") + F.col("again")).over(Window.partitionBy("filed"))
     shared = stored(filed.withColumn("meeting", meeting).where("meeting > 1").drop("meeting", "again"), "shared-stretches")
@@ -199,23 +186,36 @@ def repeated_places(docs: DataFrame, text: str = "text") -> DataFrame:
         F.least(F.sum("copies"), F.lit(2)).cast("int").alias("seen"), F.min(F.struct("text_key", "first", "strings")).alias("at"))
     sizes = different.groupBy("filed").agg(F.count("*").alias("different"))
     different = stored(different.join(sizes, "filed"), "different-stretches")
+    crowded = (F.col("different") > GATHERED) if fewer else F.lit(False)
     # All strings of a stretch with copies are repeated.  One that meets no other stretch needs no further search.
-    copied = different.where("seen > 1").select("stretch", F.sequence(F.lit(0), F.col("at.strings") - 1).alias("hits"))
+    copied = different.where((F.col("seen") > 1) & ~crowded).select(
+        "stretch", F.sequence(F.lit(0), F.col("at.strings") - 1).alias("hits"))
     wanted = different.where("seen = 1 or different > 1").groupBy("at.text_key").agg(
         F.collect_list(F.struct("filed", "stretch", "seen", "at.first", "at.strings", "different")).alias("wanted"))
     stretches = stored(texts.dropDuplicates(["text_key"]).join(wanted, "text_key").select("text", "wanted")
                        .mapInArrow(_cut_out, "filed long, stretch long, seen int, different long, data binary"), "stretches")
-    gathered = (stretches.where(F.col("different") <= GATHERED).repartition("filed")
-                .sortWithinPartitions("different", "filed").mapInArrow(_matched, "stretch long, hits array<int>"))
-    single = stretches.where(F.col("different") > GATHERED).mapInArrow(
-        _single_strings, "string long, stretch long, hit int, seen int")
-    again = single.groupBy("string").agg(F.sum("seen").alias("n")).where("n > 1").select("string")
-    counted = single.where("seen = 1").join(again, "string").groupBy("stretch").agg(F.collect_list("hit").alias("hits"))
-    gathered = gathered.union(counted).union(copied)
-    return (shared.join(gathered, "stretch").groupBy("text_key")
+    found = copied.union(stretches.where(~crowded).repartition("filed").sortWithinPartitions("different", "filed")
+                         .mapInArrow(_matched, "stretch long, hits array<int>"))
+    again = stretches.where(crowded)
+    if not again.isEmpty():
+        copies = again.select(F.col("stretch").alias("text_key"), F.col("data").alias("text"),
+                              F.explode(F.sequence(F.lit(1), "seen"))).drop("col")
+        hits = F.flatten(F.transform("places", lambda p: F.transform(p["hits"], lambda hit: hit + p["first"])))
+        found = found.union(_search(copies, *fewer).select("text_key", hits))
+    return (shared.join(found, "stretch").groupBy("text_key")
             .agg(F.collect_set(F.struct("first", "hits")).alias("places")))
 
 
+def repeated_places(docs: DataFrame, text: str = "text") -> DataFrame:
+    """(text_key, places): for each text with repeats, where its repeated strings start, as (first, hits) structs.
+
+    ``text_key`` is ``xxhash64`` of the text; a string starts at byte
+    ``first + hit``.  Copies of a text count as other places.
+    """
+    texts = docs.select(F.xxhash64(text).alias("text_key"), F.col(text).cast("binary").alias("text"))
+    return _search(texts.where(F.octet_length("text") >= LENGTH), *COMPETING)
+
+
 def remove_repeats(docs: DataFrame, text: str = "text", as_text: bool = False) -> DataFrame:
     """``docs`` with the columns ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept`` (the remaining bytes).
 

@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 from corpus_pipeline import keep_one_of_near_copies
 from subscription_mart.llm.bpe import BytePairVocabulary
 from subscription_mart.llm.components import connected_components
-from subscription_mart.llm import decontamination
+from subscription_mart.llm import decontamination, repeats
 from subscription_mart.llm.decontamination import ItemIndex, add_contained_items
 from subscription_mart.llm.language import UNKNOWN, fit_language_model
 from subscription_mart.llm.pages import PageModel, consistent_choice, fit_page_model
@@ -109,7 +109,8 @@ def test_one_of_near_copies_is_kept_when_files_are_split_anew(spark, texts, scra
         spark.conf.unset("spark.sql.files.minPartitionNum")
 
 
-def test_removed_passages_equal_brute_force(spark, texts):
+def assert_repeats_removed(spark, texts):
+    """Every byte inside a string that occurs twice is gone, and nothing else, by a count of all strings."""
     data = [(t or "").encode() for t in texts]
     seen = Counter(d[i:i + LENGTH] for d in data for i in range(len(d) - LENGTH + 1))
     got = {r.doc_id: r for r in remove_repeats(documents(spark, texts)).collect()}
@@ -121,15 +122,33 @@ def test_removed_passages_equal_brute_force(spark, texts):
         assert bytes(got[i].kept) == np.frombuffer(d, dtype=np.uint8)[~gone].tobytes()
         assert (got[i].n_bytes, got[i].n_removed) == (len(d), gone.sum())
         assert got[i].n_spans == np.count_nonzero(np.diff(gone, prepend=False) & gone)
+
+
+def test_removed_passages_equal_brute_force(spark, texts):
+    assert_repeats_removed(spark, texts)
     assert remove_repeats(documents(spark, texts).limit(0)).count() == 0
 
 
-def test_very_many_different_surroundings_of_one_passage(spark):
+def test_phrases_in_very_many_different_surroundings(spark):
+    """Phrases just below, at and above the length that counts, met by chance in longer common runs."""
     rng = random.Random(8)
-    passage = words(rng, 60)
-    texts = [f"{words(rng, 30)} {passage} {words(rng, 30)}" for _ in range(60)]
-    rows = remove_repeats(documents(spark, texts), as_text=True).collect()
-    assert all(passage not in r.kept and len(passage) <= r.n_removed <= len(passage) + 8 for r in rows)
+    near = [words(rng, 1) for _ in range(6)]
+    texts = []
+    for length in (90, 150, 188, 197, 199, 200, 260):
+        phrase = words(rng, 80)[:length]
+        texts += [f"{words(rng, 30)} {' '.join(rng.choices(near, k=2))} {phrase} {' '.join(rng.choices(near, k=2))} {words(rng, 30)}"
+                  for _ in range(60)]
+    assert_repeats_removed(spark, [*texts, texts[0], f"{texts[70]} {texts[70]}"])
+
+
+def test_repeats_are_found_through_the_order_of_suffixes(monkeypatch):
+    rng = random.Random(9)
+    shared = words(rng, 60).encode()
+    group = [b"a" + shared, b"b" + shared, words(rng, 60).encode()]
+    expected = [list(range(1, len(shared) - LENGTH + 2))] * 2 + [[]]
+    assert [list(found) for found in repeats.repeated_strings([group])[0]] == expected
+    monkeypatch.setattr(repeats, "suffix_arrays", lambda symbols: np.arange(len(symbols)))  # as they stand in the text
+    assert [list(found) for found in repeats.repeated_strings([group])[0]] != expected
 
 
 def test_suffix_arrays_equal_sorted_suffixes():
