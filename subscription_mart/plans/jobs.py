@@ -41,6 +41,7 @@ from subscription_mart.plans.marts import (
     published_counts,
 )
 from subscription_mart.plans.restatement import restate_monthly_revenue
+from subscription_mart.plans.updates import update_tables
 from subscription_mart.plans.warehouse import refresh_warehouse
 from subscription_mart.schemas import SALES_FEED_COLUMNS, SALES_FILE_PREFIX
 from subscription_mart.session import published_path
@@ -219,6 +220,12 @@ def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh_warehouse(read_landing_lines(spark, data_dir), published_path(spark, data_dir, "warehouse"))
 
 
+def incremental_warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add newly landed rows of both feeds to their clean and gold tables; return what each table gained per landing month."""
+    return update_tables(read_order_lines(spark, data_dir), read_subscriber_snapshot(spark, data_dir),
+                         published_path(spark, data_dir, "updated_warehouse"))
+
+
 def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_table(_sales(spark, data_dir).clean_sales, published_path(spark, data_dir, "sales_mart/clean_sales"))
 
