@@ -122,6 +122,11 @@ def test_revenue_cube(raw, lines):
     assert revenue_cube(raw.limit(0)).count() == 0
 
 
+def test_revenue_cube_repeats_no_ids_for_subtotals(raw):
+    plan = revenue_cube(raw)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Expand" not in plan
+
+
 def test_revenue_forecast(spark, raw, lines):
     actual = defaultdict(int)
     for r in lines:
