@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 from corpus_pipeline import keep_one_of_near_copies
 from subscription_mart.llm.bpe import BytePairVocabulary
 from subscription_mart.llm.components import connected_components
-from subscription_mart.llm import decontamination, repeats
+from subscription_mart.llm import decontamination, repeats, toxicity
 from subscription_mart.llm.decontamination import ItemIndex, add_contained_items
 from subscription_mart.llm.language import UNKNOWN, fit_language_model
 from subscription_mart.llm.pages import PageModel, consistent_choice, fit_page_model
@@ -26,7 +26,7 @@ from subscription_mart.llm.repeats import LENGTH, remove_repeats
 from subscription_mart.llm.sharding import assign_shards
 from subscription_mart.llm.similarity_join import similar_groups
 from subscription_mart.llm.suffixes import suffix_arrays
-from subscription_mart.llm.toxicity import fit_toxicity_model
+from subscription_mart.llm.toxicity import fit_toxicity_model, word_buckets
 from subscription_mart.llm.vectors import near_copies
 
 DOCS = "doc_id long, text string, n long, size string, component string"
@@ -291,17 +291,27 @@ def test_toxicity_model_finds_insults_in_held_out_texts(spark):
     model = fit_toxicity_model(learning, learning.select("doc_id", "toxic"), fit_language_model(learning))
     held = docs.where("doc_id % 5 = 0").select("toxic", model.score(F.col("text")).alias("s")).collect()
     assert np.mean([(r.s >= 0.3) == (r.toxic == 1) for r in held]) > 0.95 and all(0 <= r.s <= 1 for r in held)
-    # One very long text is left out, and the rest of the sample stays within its bytes.
-    long = spark.createDataFrame([(1001, "zonkhead " * 5000, "xx", 1)], docs.schema)
-    size = 8 * 41 * 100
-    small = fit_toxicity_model(learning.union(long), learning.union(long).select("doc_id", "toxic"), model.languages, max_bytes=size)
-    first = fit_toxicity_model(learning, learning.select("doc_id", "toxic"), model.languages, max_bytes=size)
-    assert np.array_equal(small.network.embeddings, first.network.embeddings)
-    assert not np.array_equal(small.network.embeddings, model.network.embeddings)
+    # One very long text counts like all others, and so does a text more.
+    long = spark.createDataFrame([(1001, "zonkhead " * 5000 + "grumbleton", "xx", 1)], docs.schema)
+    more = fit_toxicity_model(learning.union(long), learning.union(long).select("doc_id", "toxic"), model.languages)
+    row = word_buckets("grumbleton")[0, 0]
+    assert more.network.embeddings[row, 0] > model.network.embeddings[row, 0]
     none = fit_toxicity_model(learning.limit(0), learning.select("doc_id", "toxic").limit(0), fit_language_model(learning))
     assert docs.select(none.score(F.col("text")).alias("s")).agg(F.max("s")).first()[0] == 0
 
 
+def test_toxicity_model_learns_from_every_labelled_text(spark, monkeypatch):
+    """Each of 13,000 short texts has a word of its own, and all of the training texts' words are learned."""
+    monkeypatch.setattr(toxicity, "EPOCHS", 1)
+    docs = spark.range(13_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("w"), "id").alias("text"), F.lit("xx").alias("lang"),
+                                      (F.col("id") % 2).cast("int").alias("toxic"))
+    model = fit_toxicity_model(docs, docs.select("doc_id", "toxic"), fit_language_model(docs.limit(100)))
+    training = [r.text for r in docs.where("pmod(xxhash64(doc_id), 4) != 0").collect()]
+    untrained = toxicity.Network.start(np.zeros(toxicity.BUCKETS), seed=5).embeddings
+    rows = np.array([word_buckets(t)[0, 0] for t in training])
+    assert len(rows) > 9_500 and (model.network.embeddings[rows] != untrained[rows]).any(axis=1).all()
+
+
 PAGE = """<html><head><title>t</title><script>var a = "</p>";</script></head><body><nav><a href=/>Home</a></nav>
 <div class="ad">Buy &amp; save</div><article><h1>News {n}</h1><p>First   <b>bold</b>&nbsp;words, and more of them.<br>Next
 <p>Second &lt;part&gt; with a longer sentence, which goes on.</article><div class="comments"><p>Nice one</div><footer>&copy; x</footer>"""
