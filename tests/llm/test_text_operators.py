@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 from corpus_pipeline import keep_one_of_near_copies
 from subscription_mart.llm.bpe import BytePairVocabulary
 from subscription_mart.llm.components import connected_components
-from subscription_mart.llm import decontamination, repeats, toxicity
+from subscription_mart.llm import decontamination, repeats, similarity_join, toxicity
 from subscription_mart.llm.decontamination import ItemIndex, add_contained_items
 from subscription_mart.llm.language import UNKNOWN, fit_language_model
 from subscription_mart.llm.pages import PageModel, consistent_choice, fit_page_model
@@ -99,6 +99,23 @@ def test_similar_groups_among_many_edits_of_a_few_texts(spark):
     assert got == {i: root(i) for i in range(len(edits))} and len(set(got.values())) > 10
 
 
+def test_sets_of_long_texts_that_are_far_from_similar_are_not_read(spark, monkeypatch):
+    rng = random.Random(5)
+    passage = words(rng, 3000)
+    texts = [f"{passage} {words(rng, 1000)}" for _ in range(2)]  # 60 % of their shingles are shared
+    counted, store = [], similarity_join.stored
+
+    def watched(df, name):
+        table = store(df, name)
+        if name == "shingle-fragments":
+            counted.append(table.count())
+        return table
+
+    monkeypatch.setattr(similarity_join, "stored", watched)
+    assert sorted(r.component_id for r in similar_groups(documents(spark, texts)).collect()) == [0, 1]
+    assert counted and not any(counted)
+
+
 def test_one_of_near_copies_is_kept_when_files_are_split_anew(spark, texts, scratch):
     documents(spark, [*texts[:12], *texts[:12]]).repartition(6, "doc_id").write.parquet(f"{scratch}/documents")
     kept = keep_one_of_near_copies(spark, spark.read.parquet(f"{scratch}/documents"), scratch)
