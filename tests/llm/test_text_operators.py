@@ -99,6 +99,16 @@ def test_similar_groups_among_many_edits_of_a_few_texts(spark):
     assert got == {i: root(i) for i in range(len(edits))} and len(set(got.values())) > 10
 
 
+def test_leading_shingles_are_shuffled_in_packs(spark):
+    rng = random.Random(8)
+    docs = documents(spark, [words(rng, 404) for _ in range(150)]).coalesce(1)
+    leading = similarity_join._leading_shingles(docs, np.ones(similarity_join.COUNTERS), 75)
+    rows, shingles, first = leading.select(
+        F.size("entries").alias("n"), F.expr("size(filter(entries, e -> e % 2 != 0))").alias("first")).agg(
+        F.count("*"), F.sum("n"), F.sum("first")).first()
+    assert (shingles, first) == (150 * 125, 150 * 101) and rows <= 1 << similarity_join.BUCKET_BITS
+
+
 def test_sets_of_long_texts_that_are_far_from_similar_are_not_read(spark, monkeypatch):
     rng = random.Random(5)
     passage = words(rng, 3000)
